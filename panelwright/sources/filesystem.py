@@ -1,0 +1,88 @@
+"""Small-file work on whatever file system Spark writes to: local disk, HDFS or an object store."""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+COPY_BUFFER_BYTES = 1 << 20
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        with self._create(path) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def concatenate(self, opening: str, origin: "FileSystem", parts: Iterable[str], path: str) -> None:
+        """Create a file, whole or not at all, from an opening text and the bytes of ``parts`` on ``origin``."""
+        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
+        with self._create(path) as target:
+            target.write(bytearray(opening.encode()))
+            for part in parts:
+                stream = origin._fs.open(self._path(part))
+                try:
+                    copy(stream, target, COPY_BUFFER_BYTES, False)
+                finally:
+                    stream.close()
+
+    @contextmanager
+    def draft(self, path: str) -> Iterator[str]:
+        """Yield a hidden path beside ``path``, and give it that name once the block has filled it.
+
+        Nothing is ever replaced: ``path`` must not exist yet.
+        """
+        if self.exists(path):
+            raise FileExistsError(path)
+        hidden = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        yield hidden
+        if not self._fs.rename(self._path(hidden), self._path(path)):
+            raise OSError(f"Could not create {path}")
+
+    def temporary_folder(self, parent: str) -> str:
+        """Make a new folder inside ``parent`` that goes away when the application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def _create(self, path: str):
+        with self.draft(path) as hidden:
+            stream = self._fs.create(self._path(hidden), False)
+            try:
+                yield stream
+            finally:
+                stream.close()
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -1,0 +1,23 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelwright.session import shared_folder
+from panelwright.sources.filesystem import FileSystem
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder; whatever is written there lasts until the application ends."""
+    parent = f"{shared_folder(spark)}/panelwright"
+    return f"{FileSystem(spark, parent).temporary_folder(parent)}/rows"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage.
+
+    They are stored as Parquet, so each later reader scans only the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
