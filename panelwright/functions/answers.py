@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelwright.functions.columns import ColumnOrName, all_of, as_column, is_true
+from panelwright.functions.columns import ColumnOrName, any_of, as_column, is_true
 from panelwright.functions.recode import ANY, decision_table, first_match, regroup, yes_no
-from panelwright.functions.rowwise import any_is, any_known, count_true, is_one_of, is_yes
+from panelwright.functions.rowwise import all_known, any_is, count_true, is_one_of, is_yes
 
 # Whether each cohort is asked for (a swab, blood).
 SAMPLES_BY_COHORT = {"Swab Only": (True, False), "Blood and Swab": (True, True), "Questionnaire Only": (False, False)}
@@ -38,6 +38,14 @@ MERGE_TYPE_TABLE = (
     ("New", False, False, "Permanent Orphan"),
 )
 
+# Whether the form was sent, whether it was started, the state of its window, and how far it got.
+FORM_PROGRESS_TABLE = (
+    (True, ANY, ANY, "Submitted"),
+    (False, True, "Closed", "Completed"),
+    (False, True, ("New", "Open"), "In progress"),
+    (False, False, "Open", "New"),
+)
+
 
 def any_yes(answers: Iterable[ColumnOrName]) -> Column:
     """Yes if any answer is Yes, else No if any is No, else null."""
@@ -45,9 +53,11 @@ def any_yes(answers: Iterable[ColumnOrName]) -> Column:
     return first_match((any_is(answers, "Yes"), "Yes"), (any_is(answers, "No"), "No"))
 
 
-def any_ticked(lists: Iterable[ColumnOrName], none_of_these: Iterable[Column]) -> Column:
-    """For a question over several pages: No if every page says "none of these", else Yes if any list was filled in."""
-    return first_match((all_of(none_of_these), "No"), (any_known(lists), "Yes"))
+def any_ticked(pages: Iterable[ColumnOrName], none_of_these: str = "None of these") -> Column:
+    """For a list question over several pages: Yes if a real option is ticked, else No if every page was answered."""
+    pages = [as_column(page) for page in pages]
+    ticked = any_of(F.exists(page, lambda option: ~option.startswith(none_of_these)) for page in pages)
+    return first_match((ticked, "Yes"), (all_known(pages), "No"))
 
 
 def who_in_household(own_answer: ColumnOrName, others_answer: ColumnOrName) -> Column:
@@ -72,8 +82,8 @@ def social_care_role(sector: ColumnOrName, care_home_work: ColumnOrName, direct_
     return first_match((in_social_care, _with_facing(place, direct_contact)), (~in_social_care, "No"))
 
 
-def health_care_role(area: ColumnOrName, direct_contact: ColumnOrName) -> Column:
-    """A health care worker's area and whether they face patients; No without an area."""
+def care_role(area: ColumnOrName, direct_contact: ColumnOrName) -> Column:
+    """A care worker's area and whether they work face to face; No without an area."""
     return F.coalesce(_with_facing(as_column(area), direct_contact), F.lit("No"))
 
 
@@ -97,14 +107,10 @@ def form_outcome(completed_at: ColumnOrName, flushed: ColumnOrName, identity_con
     )
 
 
-def form_progress(started_at: ColumnOrName, submitted_at: ColumnOrName, last_answer: ColumnOrName) -> Column:
-    """How far a web form got: ``Submitted``, ``Completed`` but not sent, ``In progress`` or ``New``."""
-    return first_match(
-        (as_column(submitted_at).isNotNull(), "Submitted"),
-        (as_column(started_at).isNull(), "New"),
-        (as_column(last_answer).isNotNull(), "Completed"),
-        otherwise="In progress",
-    )
+def form_progress(started_at: ColumnOrName, submitted_at: ColumnOrName, window_state: Column) -> Column:
+    """How far a web form got. One that was started but never sent counts as completed once its window has closed."""
+    facts = [as_column(submitted_at).isNotNull(), as_column(started_at).isNotNull(), window_state]
+    return decision_table(facts, FORM_PROGRESS_TABLE)
 
 
 def window_status(start: ColumnOrName, end: ColumnOrName, today: Column) -> Column:

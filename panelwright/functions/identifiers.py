@@ -21,6 +21,12 @@ def plain_barcode(barcode: ColumnOrName) -> Column:
     return null_if_empty(upper_alphanumeric(barcode))
 
 
+def without_blank_serial(barcode: ColumnOrName) -> Column:
+    """Null for a barcode with nothing but zeros after its three-character prefix, which means "no kit"."""
+    barcode = as_column(barcode)
+    return F.when(~barcode.rlike(r"^.{3}0+\z"), barcode)
+
+
 def home_visit_barcode(barcode: ColumnOrName) -> Column:
     """A hand-written kit barcode as a known prefix and an eight-digit serial; null if no serial can be read.
 

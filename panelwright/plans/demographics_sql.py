@@ -66,3 +66,18 @@ FROM (
     FROM {aged(VISITS)}
 )
 """
+
+DERIVE_REPORTING_BANDS = f"""
+SELECT row_id,
+       CASE WHEN age >= 70 THEN '70+' WHEN age >= 50 THEN '50-69' WHEN age >= 20 THEN '20-49'
+            WHEN age >= 12 THEN '12-19' WHEN age >= 2 THEN '2-11' END AS age_group_broad,
+       CASE WHEN age >= 70 THEN '70+' WHEN age >= 50 THEN '50-69' WHEN age >= 16 THEN '16-49' END AS age_group_adult,
+       CASE WHEN age >= 90 THEN '90+' WHEN age >= 5 THEN (age // 5 * 5) || '-' || (age // 5 * 5 + 4)
+            WHEN age >= 2 THEN '2-4' END AS age_group_five_years,
+       if(country IN ('England', 'Wales'), school_year, NULL) AS school_year_england_wales,
+       if(country = 'Scotland', school_year, NULL) AS school_year_scotland,
+       if(country = 'Northern Ireland', school_year, NULL) AS school_year_northern_ireland,
+       if(work_status IN ('Self-employed', 'Furloughed'), 'Employed', coalesce(work_status, 'Unknown'))
+           AS work_status_group
+FROM {aged(VISITS)}
+"""

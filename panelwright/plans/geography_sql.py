@@ -25,3 +25,9 @@ SELECT household_id, cleaned AS postcode, replace(cleaned[:4], ' ', '') AS outwa
        if(sample_type IN ('AB', 'AB-Trial'), 1, 0) AS address_based, {SAMPLE_AGE} AS sample_age
 FROM (SELECT *, {_CLEANED} AS cleaned FROM household_samples) h LEFT JOIN {_DIRECTORY} d USING (cleaned)
 """
+
+REFRESH_SAMPLE_AREAS = f"""
+SELECT household_id, h.area_code AS previous_area_code, coalesce(d.area_code, h.area_code) AS area_code,
+       d.area_code IS NOT NULL AND d.area_code IS DISTINCT FROM h.area_code AS area_changed
+FROM (SELECT *, {_CLEANED} AS cleaned FROM household_samples) h LEFT JOIN {_DIRECTORY} d USING (cleaned)
+"""

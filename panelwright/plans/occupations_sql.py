@@ -48,3 +48,21 @@ SELECT job_title, job_role, sectors, if(len(sectors) = 1, sectors[1], 'Don''t kn
             WHEN 'social_work' IN sectors THEN 'Other' END AS social_care_area
 FROM jobs LEFT JOIN hits USING (text)
 """
+
+DERIVE_CARE_ROLES = f"""
+WITH derived AS (
+    SELECT row_id, coalesce(r.job_title, r.job_role) IS NULL AS no_text, social_care_area,
+           if(no_text, r.health_care_area, j.health_care_area) AS area,
+           if(no_text, care_home_work, if('residential_care' IN sectors, 'Yes', 'No')) AS care_home,
+           CASE WHEN no_text OR (r.health_care_area = j.health_care_area AND patient_contact IS NOT NULL)
+                THEN patient_contact
+                WHEN coalesce(area, social_care_area) IS NULL OR list_has_any(sectors, ['health_admin', 'domestic'])
+                THEN 'No' ELSE 'Yes' END AS contact,
+           if(contact = 'Yes', ', facing', ', non-facing') AS facing
+    FROM survey_responses r LEFT JOIN ({BUILD_JOB_SECTOR_LOOKUP}) j
+      ON upper(r.job_title) IS NOT DISTINCT FROM j.job_title AND upper(r.job_role) IS NOT DISTINCT FROM j.job_role
+)
+SELECT row_id, care_home AS care_home_work, contact AS patient_contact, coalesce(area || facing, 'No') AS health_care,
+       coalesce(social_care_area || facing, 'No') AS social_care
+FROM derived
+"""

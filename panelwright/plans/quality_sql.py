@@ -49,3 +49,20 @@ FROM (
     FROM lab_results l
 )
 """
+
+AUDIT_RESPONSE_CONSISTENCY = """
+SELECT survey_version, count(*) AS responses, rule_name, count(*) FILTER (broken) AS failing,
+       failing / responses AS failure_rate
+FROM (
+    SELECT survey_version,
+           unnest(['visit_after_delivery', 'vaccination_incomplete', 'trip_denied_but_described',
+                   'contact_denied_but_described']) AS rule_name,
+           unnest([visit_datetime > file_date + INTERVAL 48 HOUR AND coalesce(swab_barcode, blood_barcode) IS NULL,
+                   vaccine_date IS NOT NULL AND (vaccine_type IS NULL OR vaccine_doses IS NULL),
+                   been_abroad = 'No' AND (travel_country IS NOT NULL OR return_date IS NOT NULL),
+                   known_contact = 'No' AND (known_contact_date IS NOT NULL OR known_contact_type IS NOT NULL)
+           ]) AS broken
+    FROM survey_responses
+)
+GROUP BY survey_version, rule_name
+"""

@@ -21,8 +21,10 @@ from panelwright.sources.warehouse import Warehouse
 READINGS = {"swab": "cq_value", "blood": "antibody_value"}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# The standard error of the estimated counts, and the error of the quartiles' positions, as shares.
-COUNT_ERROR = 0.01
+# Distinct counts are exact up to 2 to the power of this, and have a standard error of 0.8% beyond.
+SKETCH_BITS = 14
+
+# How far a quartile's position may be off, as a share of the readings.
 RANK_ERROR = 0.0005
 
 
@@ -80,14 +82,27 @@ def aggregate_over_window(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def approx_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, in one pass, how many different participants and households answered per month, per version and in all."""
-    month = F.coalesce(F.date_format(month_of("visit_datetime"), "yyyy-MM"), F.lit("unknown"))
-    scopes = F.create_map(F.lit("month"), month, F.lit("version"), F.col("survey_version").cast("string"), F.lit("all"), F.lit("all"))
-    scoped = Tables(spark, data_dir).responses.select("participant_id", "household_id", F.explode(scopes).alias("scope", "scope_value"))
-    return scoped.groupBy("scope", "scope_value").agg(
+    """Estimate how many different participants and households answered per month, per version and in all.
+
+    One pass sketches each combination of month and version, and the sketches are merged for the three scopes. They
+    keep the smallest hashes seen, so neither the order of the rows nor their repetition moves an estimate.
+    """
+    ids = {"participants": "participant_id", "households": "household_id"}
+    responses = Tables(spark, data_dir).responses
+    cells = responses.groupBy(month_of("visit_datetime").alias("month"), "survey_version").agg(
         F.count("*").alias("responses"),
-        F.approx_count_distinct("participant_id", COUNT_ERROR).alias("participants"),
-        F.approx_count_distinct("household_id", COUNT_ERROR).alias("households"),
+        *(F.theta_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in ids.items()),
+    )
+    scopes = {
+        "month": F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown")),
+        "version": F.col("survey_version").cast("string"),
+        "all": F.lit("all"),
+    }
+    by_scope = F.map_from_arrays(F.lit(list(scopes)), F.array(*scopes.values()))
+    scoped = cells.select("*", F.explode(by_scope).alias("scope", "scope_value"))
+    return scoped.groupBy("scope", "scope_value").agg(
+        F.sum("responses").alias("responses"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in ids),
     )
 
 

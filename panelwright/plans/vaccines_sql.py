@@ -97,3 +97,21 @@ _SCORED = f"""(
 TRANSFORM_VACCINE_DOSES = f"""
 SELECT participant_id, dose_group, vaccine_date, vaccine_type, first_dose, gap_days, valid_order FROM {_SCORED}
 """
+
+RESCORE_VACCINE_DOSES = f"""
+WITH doses AS (
+    SELECT *, vaccine_date - gap_days AS first_date,
+           CASE WHEN vaccine_type IN ('Pfizer', 'Trial', 'Don''t know type') THEN DATE '2020-12-08'
+                WHEN vaccine_type = 'AstraZeneca' THEN DATE '2021-01-04' ELSE DATE '2021-04-15' END AS rollout
+    FROM {_SCORED}
+),
+second_doses AS (
+    SELECT participant_id, vaccine_date AS second_date, vaccine_type AS second_type FROM doses
+    QUALIFY row_number() OVER (PARTITION BY participant_id ORDER BY turn) = 2
+)
+SELECT participant_id, dose_group, vaccine_date, vaccine_type, valid_order,
+       if(valid_order >= 7 AND doses < 3 AND abs(second_date - first_date) <= 60,
+          least(valid_order, {_interval_score("(vaccine_date - second_date)", "second_type")}), valid_order)::DOUBLE
+       + CASE WHEN vaccine_date < rollout THEN 0.25 WHEN first_date < rollout THEN 0.5 ELSE 0 END AS refined_order
+FROM doses LEFT JOIN second_doses USING (participant_id)
+"""

@@ -60,3 +60,18 @@ SELECT row_id,
             WHEN missing = 0 THEN NULL WHEN missing = required THEN 'TNR' ELSE 'FNR' END AS reason_code
 FROM r
 """
+
+SUMMARISE_WEB_FORMS = f"""
+SELECT row_id,
+       CASE WHEN completed_datetime IS NOT NULL THEN 'Submitted'
+            WHEN form_start_datetime IS NULL THEN if(window_status = 'Open', 'New', NULL)
+            WHEN window_status = 'Closed' THEN 'Completed'
+            WHEN window_status IS NOT NULL THEN 'In progress' END AS form_progress,
+       list_max(list_filter(
+           [symptom_fever, symptom_cough, symptom_smell, symptom_taste, symptom_fatigue, symptom_headache],
+           lambda answer: answer IN ('Yes', 'No')
+       )) AS any_symptom_now,
+       CASE WHEN len(list_filter(had_symptoms, lambda entry: entry NOT LIKE 'None of these%')) > 0 THEN 'Yes'
+            WHEN had_symptoms IS NOT NULL THEN 'No' END AS any_past_symptom
+FROM survey_responses JOIN ({CLASSIFY_RESPONSE_STATUS}) USING (row_id)
+"""

@@ -23,6 +23,9 @@ PREFERRED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Wide tables give generated methods that are too long for the JVM to compile; Spark then splits them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -49,7 +49,7 @@ class Layout:
     def records(self, lines: DataFrame) -> DataFrame:
         """One row per record, with its fields as text."""
         pieces = lines.where(is_record()).select(*LINE_KEY, _pieces().alias("pieces"))
-        fields = (_field_text(F.get("pieces", i)).alias(field.name) for i, field in enumerate(self.fields))
+        fields = (_field_text(f"get(pieces, {i})").alias(field.name) for i, field in enumerate(self.fields))
         return pieces.select(*LINE_KEY, *fields)
 
     def typed(self, records: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def is_record() -> Column:
 
 def fields_of_line() -> Column:
     """The fields of ``line`` as an array."""
-    return F.transform(_pieces(), _field_text)
+    return F.expr(f"transform({_PIECES}, piece -> {_unquoted('piece')})")
 
 
 def check_files(lines: DataFrame, headings: Column) -> DataFrame:
@@ -158,28 +158,35 @@ class LooseLayout:
     def records(self, lines: DataFrame) -> DataFrame:
         """The wanted columns of each line below the header that is as wide as it; lines carry their file's verdict."""
         below = lines.where(F.col("line_no") > F.col("header_line")).withColumn("pieces", _pieces())
-        wanted = (_field_text(F.get("pieces", F.col("positions")[name] - 1)).alias(name) for name in self.heading_patterns)
+        wanted = (_field_text(f"get(pieces, positions.{name} - 1)").alias(name) for name in self.heading_patterns)
         return below.where(F.size("pieces") == F.col("width")).select(*LINE_KEY, *wanted)
 
     def _meaning(self, heading: Column) -> Column:
         return first_match(*((heading.rlike(pattern), name) for name, pattern in self.heading_patterns.items()))
 
 
-def _pieces() -> Column:
-    """``line`` cut at its file's separator, with quotes and spaces still in place."""
-    return F.when(F.col("file_path").endswith(".txt"), _cut("|")).otherwise(_cut(","))
-
-
-def _cut(separator: str) -> Column:
-    line, mark = F.col("line"), re.escape(separator)
+def _cut(separator: str) -> str:
+    mark = re.escape(separator)
     # Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
     field = rf'{mark}( *+"(?:[^"]++|"")*+" *+(?={mark}|\z)|[^{mark}]*+)'
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
+    with_quotes = f"regexp_extract_all('{separator}' || line, r'{field}')"
+    return f"""if(contains(line, '"'), {with_quotes}, split(line, r'{mark}'))"""
+
+
+# These are SQL text rather than column objects because a layout may repeat them for hundreds of fields.
+_PIECES = f"if(endswith(file_path, '.txt'), {_cut('|')}, {_cut(',')})"
+
+
+def _unquoted(piece: str) -> str:
+    text = f"trim({piece})"
+    inside = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
+    return f"""CASE WHEN {text} IN ('', '""') THEN NULL WHEN {text} LIKE '"%"' THEN {inside} ELSE {text} END"""
+
+
+def _pieces() -> Column:
+    """``line`` cut at its file's separator, with quotes and spaces still in place."""
+    return F.expr(_PIECES)
 
 
-def _field_text(piece: Column) -> Column:
-    text = F.trim(piece)
-    is_quoted = text.like('"%"')
-    unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~text.isin("", '""'), F.when(is_quoted, unquoted).otherwise(text))
+def _field_text(piece: str) -> Column:
+    return F.expr(_unquoted(piece))

@@ -31,6 +31,10 @@ class FileSystem:
         """The bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -29,6 +29,12 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def versions(self) -> dict[str, int]:
+        """When each table was last changed, by path."""
+        files = FileSystem(self.spark, self.data_dir)
+        paths = (f"{self.data_dir}/{name}" for name in files.names(self.data_dir) if name.endswith(".parquet"))
+        return {path: files.modified_at(path) for path in paths}
+
     @property
     def responses(self) -> DataFrame:
         return self["survey_responses"]
