@@ -125,8 +125,10 @@ def merge_type(status: ColumnOrName, started_at: ColumnOrName, window_end: Colum
     return decision_table(facts, MERGE_TYPE_TABLE)
 
 
-def outstanding_reason(cohort: ColumnOrName, completed_at: ColumnOrName, swab: ColumnOrName, blood: ColumnOrName) -> Column:
-    """What was not returned: only the tests (``TNR``), only the questionnaire (``QNR``) or some other part (``FNR``)."""
+def outstanding_reason(
+    cohort: ColumnOrName, completed_at: ColumnOrName, swab: ColumnOrName, blood: ColumnOrName
+) -> Column:
+    """What was not returned: only the tests (``TNR``), only the form (``QNR``) or some other part (``FNR``)."""
     form_returned = as_column(completed_at).isNotNull()
 
     def reason(wanted: tuple[bool, bool]) -> Column:

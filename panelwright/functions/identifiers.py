@@ -7,7 +7,8 @@ from panelwright.functions.columns import ColumnOrName, as_column
 from panelwright.functions.recode import recode
 from panelwright.functions.text import null_if_empty, upper_alphanumeric
 
-# Home-visit kits carry one of these prefixes, the first being the usual one, and a serial with one of these first digits.
+# Home-visit kits carry one of these prefixes, the first being the usual one, and a serial with one of these first
+# digits.
 KIT_PREFIXES = ("OKS", "OKW", "OKC", "OKN")
 SERIAL_FIRST_DIGITS = "027"
 SERIAL_LENGTH = 8

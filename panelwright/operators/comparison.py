@@ -26,7 +26,9 @@ def differing_cells(base: DataFrame, revised: DataFrame, keys: Sequence[str]) ->
         before, after = F.col("_base")[name], F.col("_revised")[name]
         cells.append(F.when(differs(before, after), before.isNotNull()))
     changed = _pairs(base, revised, keys, columns).where(differs("_base", "_revised"))
-    listed = changed.select(joined_id(*keys).alias("record_id"), F.posexplode(F.array(*cells)).alias("_i", "base_was_known"))
+    listed = changed.select(
+        joined_id(*keys).alias("record_id"), F.posexplode(F.array(*cells)).alias("_i", "base_was_known")
+    )
     column_name = F.get(F.lit(columns), F.col("_i")).alias("column_name")
     return listed.where(F.col("base_was_known").isNotNull()).select(column_name, "record_id", "base_was_known")
 

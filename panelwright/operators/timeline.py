@@ -86,7 +86,9 @@ class Timeline:
 
         carried = summaries.select(group, piece, *(from_other_slices(i, term) for i, term in enumerate(terms)))
         own = {f"_own_{i}": term.over([*self.keys, piece], self.order) for i, term in enumerate(terms)}
-        scanned = attach(sliced.withColumns(own), F.broadcast(carried), {"_group": _as_struct(self.keys), "_slice": piece})
+        scanned = attach(
+            sliced.withColumns(own), F.broadcast(carried), {"_group": _as_struct(self.keys), "_slice": piece}
+        )
         return scanned, [term.fold.merge(F.col(f"_own_{i}"), F.col(f"_other_{i}")) for i, term in enumerate(terms)]
 
 
@@ -133,7 +135,9 @@ def _slice_number(rows: DataFrame, fingerprint: Column, order: list[Column]) ->
     every = min(_SAMPLED_ROWS_PER_CUT, slice_rows)
     sample = rows.where(is_oversized).select(place.alias("place")).sample(every / slice_rows, seed=1)
     in_order = F.sort_array(F.collect_list("place"))
-    cuts = sample.limit(2 * every * MAX_SLICES).agg(F.filter(in_order, lambda _, i: i % every == every - 1).alias("cuts"))
+    cuts = sample.limit(2 * every * MAX_SLICES).agg(
+        F.filter(in_order, lambda _, i: i % every == every - 1).alias("cuts")
+    )
     text, cut_count = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
     known_cuts = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES))
 

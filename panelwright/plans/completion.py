@@ -35,9 +35,14 @@ def daily_counts_by_window(responses: DataFrame, participants: DataFrame, days:
         (elapsed("window_start", VISITS.day) + 1).alias("day"),
     ).agg(*_tallies())
     segments = F.explode(F.array_compact(F.array(F.lit("all"), "preferred", "submitted")))
-    long = daily.withColumn("segment", segments).unpivot(["segment", *window, "day", "invited"], list(MEASURES), "measure", "forms")
+    long = daily.withColumn("segment", segments).unpivot(
+        ["segment", *window, "day", "invited"], list(MEASURES), "measure", "forms"
+    )
     wide = long.groupBy("segment", *window, "measure").agg(
-        *(F.sum(F.when(F.col("day") == day, F.col("forms")).otherwise(0)).alias(f"day_{day}") for day in range(1, days + 1)),
+        *(
+            F.sum(F.when(F.col("day") == day, F.col("forms")).otherwise(0)).alias(f"day_{day}")
+            for day in range(1, days + 1)
+        ),
         F.sum("forms").alias("total"),
         F.sum("invited").alias("invited"),
     )
@@ -67,7 +72,9 @@ def daily_counts_by_period(responses: DataFrame, days: int = PERIOD_DAYS) -> Dat
 def completion_by_window(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the daily counts and rates of completion in each window, for everybody and for Welsh speakers."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    counts = warehouse.overwrite("report_window_counts", daily_counts_by_window(tables.responses, tables["participants"]))
+    counts = warehouse.overwrite(
+        "report_window_counts", daily_counts_by_window(tables.responses, tables["participants"])
+    )
     rates = {name: F.try_divide(name, "invited") for name in counts.columns if name.startswith("day_")}
     warehouse.overwrite("report_window_rates", counts.withColumns(rates).drop("total"))
     return counts
@@ -78,7 +85,9 @@ def completion_by_period(spark: SparkSession, data_dir: str, warehouse_dir: str
     report = materialise(daily_counts_by_period(Tables(spark, data_dir).responses))
     Warehouse(spark, warehouse_dir).overwrite_all(
         {
-            f"report_period_{kind}s": report.select("period_start", "day_number", *(f"{name}_{kind}" for name in MEASURES))
+            f"report_period_{kind}s": report.select(
+                "period_start", "day_number", *(f"{name}_{kind}" for name in MEASURES)
+            )
             for kind in ("count", "rate")
         }
     )

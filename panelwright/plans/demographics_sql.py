@@ -12,7 +12,8 @@ WITH newest AS (
                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ),
 worded AS (
-    SELECT * EXCLUDE (stated), if(stated IS NULL, 'Other-Any', {recoded("ethnicity", "stated")}) AS ethnicity FROM newest
+    SELECT * EXCLUDE (stated), if(stated IS NULL, 'Other-Any', {recoded("ethnicity", "stated")}) AS ethnicity
+    FROM newest
 )
 SELECT *, CASE WHEN ethnic_group = 'White' THEN 'White' WHEN ethnic_group <> 'White' THEN 'Non-White' END
           AS ethnicity_white

@@ -48,25 +48,36 @@ def blend_projections(projections: DataFrame, month: int) -> DataFrame:
     keys = ["area_code", "sex", "age"]
     before = projected_people(projections, "previous").select(*keys, F.col("people").alias("people_before"))
     blended = (float(12 - months_on) * F.col("people_before") + float(months_on) * F.col("people")) / 12
-    return attach(projected_people(projections, "current"), before, keys).select(*keys, "region_code", blended.alias("population"))
+    return attach(
+        projected_people(projections, "current"), before, keys
+    ).select(*keys, "region_code", blended.alias("population"))
 
 
 def calibrate(participants: DataFrame, household_samples: DataFrame, projections: DataFrame, passes: int) -> DataFrame:
     """Add a ``start_weight``, and the ``weight`` raked to the totals by sex and age group and then by region."""
-    people = projected_people(projections, "current").withColumns({"sex": recode("sex", SEXES), "age_group": age_band_number("age")})
+    people = projected_people(projections, "current").withColumns(
+        {"sex": recode("sex", SEXES), "age_group": age_band_number("age")}
+    )
     people = people.dropna(subset="age_group")
-    margins = [Margin(keys, people.groupBy(*keys).agg(F.sum("people").alias("target"))) for keys in (["sex", "age_group"], ["region_code"])]
+    margins = [
+        Margin(keys, people.groupBy(*keys).agg(F.sum("people").alias("target")))
+        for keys in (["sex", "age_group"], ["region_code"])
+    ]
 
     grouped = participants.withColumn("age_group", age_band_number(age_on("date_of_birth", F.lit(CALIBRATION_DAY))))
-    covered = with_keys(grouped.where(F.col("age_group").isNotNull() & F.col("sex").isin(*SEXES.values())), people, "region_code")
+    covered = with_keys(
+        grouped.where(F.col("age_group").isNotNull() & F.col("sex").isin(*SEXES.values())), people, "region_code"
+    )
     design = F.col("previous_swab_weight")
-    usable = household_samples.where((design > 0) & (design < float("inf"))).select("household_id", design.alias("start_weight"))
+    usable = household_samples.where((design > 0) & (design < float("inf"))).select(
+        "household_id", design.alias("start_weight")
+    )
     started = attach(covered, usable, "household_id").fillna({"start_weight": 1.0})
     return rake(started, "start_weight", margins, passes=passes, name="weight")
 
 
 def swab_tests(responses: DataFrame, lab_results: DataFrame) -> DataFrame:
-    """One row per barcode with a clear result, positive if any test of it is, under the first response that names it."""
+    """One row per barcode with a clear result, positive if any test of it is, under its first response."""
     result = F.col("swab_result")
     clear = results_of(lab_results, "swab").where(result.isin("Positive", "Negative"))
     outcomes = clear.groupBy("barcode").agg(F.bool_or(result == "Positive").alias("is_positive"))
@@ -102,7 +113,9 @@ def population_totals(spark: SparkSession, data_dir: str, month: int = 3) -> Dat
 def calibrate_weights(spark: SparkSession, data_dir: str, passes: int = RAKING_PASSES) -> DataFrame:
     """Adjust participants' weights until they reproduce the projected population."""
     tables = Tables(spark, data_dir)
-    calibrated = calibrate(tables["participants"], tables["household_samples"], tables["population_projections"], passes)
+    calibrated = calibrate(
+        tables["participants"], tables["household_samples"], tables["population_projections"], passes
+    )
     return calibrated.select("participant_id", "start_weight", "weight")
 
 

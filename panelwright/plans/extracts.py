@@ -25,7 +25,9 @@ from panelwright.sources.warehouse import Warehouse
 REVIEW_FILES = 4
 
 
-def coded_extract(rows: DataFrame, columns: Sequence[Mapping[str, Any]], rules: CodingRules, *, skip_missing: bool = False) -> DataFrame:
+def coded_extract(
+    rows: DataFrame, columns: Sequence[Mapping[str, Any]], rules: CodingRules, *, skip_missing: bool = False
+) -> DataFrame:
     """Select, rename and encode columns. Text loses its line breaks, so that each row takes one line of a file.
 
     An entry names its ``source`` and may give a new ``name``, a ``date_format``, or the rule set of its integer
@@ -55,13 +57,17 @@ def write_review_files(warehouse: Warehouse, name: str, sample: DataFrame, files
     folder = warehouse.new_export_folder(name)
 
     def write(number: int) -> str:
-        return write_delimited(stored.where(F.col("file_number") == number).drop("file_number"), f"{folder}/{name}_{number}.csv")
+        return write_delimited(
+            stored.where(F.col("file_number") == number).drop("file_number"), f"{folder}/{name}_{number}.csv"
+        )
 
     run_together(warehouse.spark, *(partial(write, number) for number in range(1, files + 1)))
     return stored
 
 
-def export_coded_extract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None) -> DataFrame:
+def export_coded_extract(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None
+) -> DataFrame:
     """Write the configured extract as one delimited file, and return the rows that the file holds."""
     tables, settings = Tables(spark, data_dir), load_config(config, "coded_extract")
     chosen = apply_filters(tables[settings["input"]], settings.get("filters", ()))
@@ -77,14 +83,20 @@ def stratified_review_sample(
     """Draw equally many responses of every version and work status, so that rare kinds get checked too."""
     strata = ["survey_version", "work_status"]
     responses = Tables(spark, data_dir).responses.select("row_id", *strata, "job_title")
-    sample = stratified_sample(responses, strata, size, identity="row_id", seed=seed).withColumn("work_status_decision", F.lit(0))
-    return write_review_files(Warehouse(spark, warehouse_dir), "work_status_review", sample, REVIEW_FILES, seed).drop("file_number")
+    sample = stratified_sample(
+        responses, strata, size, identity="row_id", seed=seed
+    ).withColumn("work_status_decision", F.lit(0))
+    return write_review_files(
+        Warehouse(spark, warehouse_dir), "work_status_review", sample, REVIEW_FILES, seed
+    ).drop("file_number")
 
 
 def random_review_sample(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, size: int = 200, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw job answers at random, so that somebody can check whether the sector fits the title."""
-    jobs = Tables(spark, data_dir).responses.where(F.col("job_title").isNotNull()).select("row_id", "job_title", "work_sector")
+    jobs = Tables(spark, data_dir).responses.where(F.col("job_title").isNotNull()).select(
+        "row_id", "job_title", "work_sector"
+    )
     sample = random_sample(jobs, size, identity="row_id", seed=seed).withColumn("work_sector_decision", F.lit(0))
     return write_review_files(Warehouse(spark, warehouse_dir), "work_sector_review", sample, REVIEW_FILES, seed)

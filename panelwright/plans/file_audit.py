@@ -75,7 +75,9 @@ def validate_input_files(spark: SparkSession, data_dir: str, warehouse_dir: str
     run_id = len(warehouse.batches("file_checks")) + 1
     verdicts = warehouse.overwrite("file_checks", check_files(lines, first_match(*headings)), batch=run_id)
     warehouse.append(ERROR_TABLE, error_entries(verdicts, run_id))
-    return verdicts.select("file_path", dataset_of().alias("dataset"), "header_ok", "record_count", "bad_records", "is_valid")
+    return verdicts.select(
+        "file_path", dataset_of().alias("dataset"), "header_ok", "record_count", "bad_records", "is_valid"
+    )
 
 
 def reconcile_processed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

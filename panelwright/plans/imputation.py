@@ -29,7 +29,10 @@ BIRTH_DATE_DONORS = Similarity({"region_code": 1, "size_group": 1, "work_group":
 def with_donor_profile(participants: DataFrame) -> DataFrame:
     """Add the coarser household size and work status by which donors are matched."""
     return participants.withColumns(
-        {"size_group": capped("household_size", LARGE_HOUSEHOLD), "work_group": regroup("work_status", {"Employed": WITH_A_JOB})}
+        {
+            "size_group": capped("household_size", LARGE_HOUSEHOLD),
+            "work_group": regroup("work_status", {"Employed": WITH_A_JOB}),
+        }
     )
 
 
@@ -49,7 +52,9 @@ def impute_sex_by_distribution(spark: SparkSession, data_dir: str, seed: int = D
     """Draw missing sex by the share of women among participants of the same region and broad ethnic group."""
     target = Target("sex", "method", "participant_id", seed=seed)
     people = Tables(spark, data_dir)["participants"].withColumn("ethnicity_white", white_or_not("ethnic_group"))
-    filled = impute_by_distribution(people, target, ["region_code", "ethnicity_white"], "Female", "Male", share="female_share")
+    filled = impute_by_distribution(
+        people, target, ["region_code", "ethnicity_white"], "Female", "Male", share="female_share"
+    )
     return filled.select("participant_id", "female_share", "sex", target.is_imputed.alias("is_imputed"))
 
 
@@ -67,20 +72,20 @@ def impute_by_nearest_donors(
     people = with_donor_profile(Tables(spark, data_dir)["participants"])
     pools = materialise(donor_pools(people, target.column, ETHNICITY_DONORS))
     filled = impute_from_donors(people, target, ETHNICITY_DONORS, pools=pools)
-    stored, _ = Warehouse(spark, warehouse_dir).overwrite_all(
-        {
-            "participant_ethnic_groups": filled.select("participant_id", target.column, target.is_imputed.alias("is_imputed")),
-            "report_profiles_without_donors": pools.where(F.col("donors") == 0).select(*ETHNICITY_DONORS.columns, "recipients"),
-        }
-    )
-    if (after := stored.count()) != (before := people.count()):
-        raise ValueError(f"Imputation turned {before} participants into {after} rows; are their ids unique?")
-    return stored
+    flagged = filled.select("participant_id", target.column, target.is_imputed.alias("is_imputed"))
+    without_donors = pools.where(F.col("donors") == 0).select(*ETHNICITY_DONORS.columns, "recipients")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.overwrite("report_profiles_without_donors", without_donors)
+    return warehouse.overwrite("participant_ethnic_groups", flagged, expected_rows=people.count())
 
 
 def impute_birth_dates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill missing birth dates with the years and months of the most similar participants."""
     target = Target("date_of_birth", "method", "participant_id", seed=seed)
-    filled = impute_date_from_donors(with_donor_profile(Tables(spark, data_dir)["participants"]), target, BIRTH_DATE_DONORS)
+    filled = impute_date_from_donors(
+        with_donor_profile(Tables(spark, data_dir)["participants"]), target, BIRTH_DATE_DONORS
+    )
     pool_size = F.when(F.col("date_of_birth").isNull(), 0).otherwise(F.col("pool_size"))
-    return filled.select("participant_id", "date_of_birth", target.is_imputed.alias("is_imputed"), pool_size.alias("pool_size"))
+    return filled.select(
+        "participant_id", "date_of_birth", target.is_imputed.alias("is_imputed"), pool_size.alias("pool_size")
+    )

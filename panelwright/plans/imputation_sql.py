@@ -36,6 +36,7 @@ pools AS (
     SELECT area_code, size_group, work_status, ethnic_group, distance, recipients, coalesce(sum(n), 0)::BIGINT AS donors
     FROM nearest GROUP BY ALL
 )
-SELECT *, recipients * donors / nullif(sum(donors) OVER (PARTITION BY area_code, size_group, work_status), 0) AS expected
+SELECT *,
+       recipients * donors / nullif(sum(donors) OVER (PARTITION BY area_code, size_group, work_status), 0) AS expected
 FROM pools
 """

@@ -8,7 +8,8 @@ WITH r AS (
            try_cast(year(day) || strftime(given, '-%m-%d') AS DATE) AS this_year,
            if(month(given) >= 8, try_cast(strftime(given, '2019-%m-%d') AS DATE), NULL) AS in_2019,
            CASE WHEN given > day
-                THEN [(given - INTERVAL 1 MONTH)::DATE, if(year(given) >= 2021, (given - INTERVAL 12 MONTH)::DATE, NULL),
+                THEN [(given - INTERVAL 1 MONTH)::DATE,
+                      if(year(given) >= 2021, (given - INTERVAL 12 MONTH)::DATE, NULL),
                       this_year, in_2019]
                 WHEN given < DATE '2019-11-17' THEN [this_year, in_2019, (given + INTERVAL 1 MONTH)::DATE]
            END AS candidates
@@ -48,7 +49,8 @@ s2 AS (
     FROM s0
 ),
 s3 AS (
-    SELECT * REPLACE (if(other_test_result IS NOT NULL AND (evidence OR (admitted = 'Yes' AND contacted_doctor = 'Yes')),
+    SELECT * REPLACE (if(other_test_result IS NOT NULL
+                         AND (evidence OR (admitted = 'Yes' AND contacted_doctor = 'Yes')),
                          'Yes', other_test) AS other_test) FROM s2
 ),
 judged AS (
@@ -66,7 +68,8 @@ FROM judged
 
 DERIVE_SYMPTOM_FLAGS = f"""
 WITH r AS (
-    SELECT *, [symptom_fever, symptom_cough, symptom_smell, symptom_taste, symptom_fatigue, symptom_headache] AS answers,
+    SELECT *,
+           [symptom_fever, symptom_cough, symptom_smell, symptom_taste, symptom_fatigue, symptom_headache] AS answers,
            len(list_filter(answers, lambda a: a = 'Yes'))::INT AS symptom_count,
            if(symptom_count > 0 OR think_have_covid = 'Yes', 'Yes', 'No') AS any_symptom,
            if(list_contains(answers[:4], 'Yes'), 'Yes', 'No') AS core_symptom,

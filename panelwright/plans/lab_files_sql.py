@@ -21,7 +21,8 @@ WHERE file_path NOT IN (
 
 INGEST_MULTIPLEX_RESULTS = f"""
 SELECT file_path, line_no, f[1] AS plate_id, f[2] AS well_id, nullif({alphanumeric("f[3]")}, '') AS barcode,
-       ct[1] AS flu_ct, ct[2] AS rsv_ct, ct[3] AS c19_ct, len(list_filter(ct, lambda x: x > 0))::INT AS targets_detected,
+       ct[1] AS flu_ct, ct[2] AS rsv_ct, ct[3] AS c19_ct,
+       len(list_filter(ct, lambda x: x > 0))::INT AS targets_detected,
        list_sum(ct) / nullif(targets_detected, 0) AS mean_ct, list_min(ct) AS lowest_ct
 FROM (
     SELECT *, list_transform(try_cast(f[4:6] AS DOUBLE[]), lambda x: CASE WHEN isfinite(x) THEN x END) AS ct

@@ -147,7 +147,9 @@ class Questionnaire:
     def process(self, records: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
         """Correct raw records while they are still text. Returns the harmonised ones and the withdrawn ones."""
         corrections = tables.corrections(self.layout.dataset)
-        kept, extracted = split_extracted(apply_corrections(records, corrections, "visit_id", self.layout.names_by_heading))
+        kept, extracted = split_extracted(
+            apply_corrections(records, corrections, "visit_id", self.layout.names_by_heading)
+        )
         return self.harmonise(self.layout.typed(kept), tables.rules), extracted
 
     def ingest(self, tables: Tables, warehouse: Warehouse) -> DataFrame:

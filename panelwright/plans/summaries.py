@@ -28,7 +28,9 @@ SKETCH_BITS = 14
 RANK_ERROR = 0.0005
 
 
-def report_sections(verdicts: DataFrame, responses: DataFrame, lab_results: DataFrame, file_log: DataFrame) -> dict[str, DataFrame]:
+def report_sections(
+    verdicts: DataFrame, responses: DataFrame, lab_results: DataFrame, file_log: DataFrame
+) -> dict[str, DataFrame]:
     """The sections of the run report, each as rows of ``item`` and ``row_count``."""
     is_valid = F.col("is_valid")
     errors_by_run = file_log.groupBy("run_id").agg(F.count_if(F.col("outcome") == "error").alias("errors"))
@@ -64,14 +66,20 @@ def run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return union_all(stored)
 
 
-def aggregate_by_group(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None) -> DataFrame:
+def aggregate_by_group(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None
+) -> DataFrame:
     """Write the configured statistics of a table per group; by default, the monthly workload of each laboratory."""
     settings = load_config(config, "group_summary")
-    summary = summarise(Tables(spark, data_dir)[settings["input"]], settings["groups"], _statistics(settings["statistics"]))
+    summary = summarise(
+        Tables(spark, data_dir)[settings["input"]], settings["groups"], _statistics(settings["statistics"])
+    )
     return Warehouse(spark, warehouse_dir).overwrite(settings["output"], summary)
 
 
-def aggregate_over_window(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None) -> DataFrame:
+def aggregate_over_window(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None
+) -> DataFrame:
     """Write the configured running and whole-group statistics for every row; by default, those of the household."""
     settings = load_config(config, "window_summary")
     so_far, whole = _statistics(settings.get("so_far", ())), _statistics(settings.get("whole", ()))
@@ -109,7 +117,9 @@ def approx_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each laboratory's readings: exact count, range and mean, and quartiles from a sketch."""
     reading = first_match(*((F.col("test_type") == test_type, F.col(name)) for test_type, name in READINGS.items()))
-    readings = Tables(spark, data_dir)["lab_results"].withColumn("reading", nan_to_null(reading)).dropna(subset="reading")
+    readings = Tables(spark, data_dir)["lab_results"].withColumn(
+        "reading", nan_to_null(reading)
+    ).dropna(subset="reading")
     quartiles = F.percentile_approx("reading", list(QUARTILES.values()), int(1 / RANK_ERROR))
     return readings.groupBy("test_type", "lab_id").agg(
         F.count("*").alias("reading_count"),

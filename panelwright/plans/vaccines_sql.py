@@ -31,7 +31,8 @@ _MAIN = "('Pfizer', 'AstraZeneca', 'Moderna')"
 def _grouped(source: str) -> str:
     return f"""(
         SELECT *,
-               if(max(doses) OVER (PARTITION BY participant_id, dose_group ORDER BY turn) >= 3, 'Yes', 'No') AS max_doses,
+               if(max(doses) OVER (PARTITION BY participant_id, dose_group ORDER BY turn) >= 3, 'Yes', 'No')
+                   AS max_doses,
                min(doses) OVER (history ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < 3 AS fewer_later,
                if(doses < 3 OR fewer_later OR coalesce(max(doses) OVER history, 0) < 3, 'Yes', 'No') AS poss_1_2
         FROM (
@@ -39,7 +40,8 @@ def _grouped(source: str) -> str:
             FROM (
                 SELECT row_id, participant_id, vaccine_date, visit_datetime, turn,
                        coalesce(nullif(vaccine_type, 'Other / specify'), 'Don''t know type') AS vaccine_type,
-                       {label("dose_count", "vaccine_doses")}::INT AS doses, day(vaccine_date) IN (1, 15) AS default_date,
+                       {label("dose_count", "vaccine_doses")}::INT AS doses,
+                       day(vaccine_date) IN (1, 15) AS default_date,
                        (vaccine_date - min(vaccine_date) OVER (PARTITION BY participant_id)) // 16 AS span
                 FROM {source} WHERE participant_id IS NOT NULL AND vaccine_date >= DATE '2020-12-01'
             )

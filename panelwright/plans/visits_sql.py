@@ -22,7 +22,8 @@ FILL_TRAVEL_FROM_LAST_CHANGE = f"""
 WITH r AS (
     SELECT row_id, visit_datetime, last_value(CASE
         WHEN visit_datetime IS NULL OR return_date < DATE '2020-04-01' THEN NULL
-        WHEN travel_country IS NOT NULL OR return_date IS NOT NULL THEN row_id END IGNORE NULLS) OVER ({HISTORY}) AS trip
+        WHEN travel_country IS NOT NULL OR return_date IS NOT NULL THEN row_id
+    END IGNORE NULLS) OVER ({HISTORY}) AS trip
     FROM survey_responses
 )
 SELECT r.row_id, CASE WHEN trip IS NOT NULL THEN 'Yes' WHEN r.visit_datetime IS NOT NULL THEN 'No' END AS been_abroad,

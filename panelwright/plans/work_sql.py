@@ -62,7 +62,8 @@ WITH filled AS (
           FROM survey_responses o WHERE o.participant_id = r.participant_id AND o.work_location <> 'Not applicable'
       )
 )
-SELECT row_id, coalesce(r.work_status, status) AS work_status, r.work_status IS NULL AND status IS NOT NULL AS was_filled
+SELECT row_id, coalesce(r.work_status, status) AS work_status,
+       r.work_status IS NULL AND status IS NOT NULL AS was_filled
 FROM survey_responses r LEFT JOIN filled USING (row_id)
 """
 
@@ -139,7 +140,8 @@ SELECT row_id,
        END AS face_covering
 FROM (
     SELECT *, if(patient_contact = 'Yes', ', facing', ', non-facing') AS facing,
-           covering_work IN ('Sometimes', 'Always') AS at_work, covering_enclosed IN ('Sometimes', 'Always') AS elsewhere,
+           covering_work IN ('Sometimes', 'Always') AS at_work,
+           covering_enclosed IN ('Sometimes', 'Always') AS elsewhere,
            'Already covered' IN (covering_work, covering_enclosed) AS covered
     FROM survey_responses
 )

@@ -139,12 +139,19 @@ class LooseLayout:
             *LINE_KEY, F.when(F.col("line_no").between(1, self.opening_lines), fields_of_line()).alias("fields")
         )
         could_be_header = F.size(F.array_compact(fields)) >= len(self.heading_patterns)
-        files = opening.groupBy("file_path").agg(F.min(F.when(could_be_header, F.struct("line_no", fields))).alias("header"))
+        files = opening.groupBy("file_path").agg(
+            F.min(F.when(could_be_header, F.struct("line_no", fields))).alias("header")
+        )
         meanings = F.transform("header.fields", self._meaning)
-        positions = {name: F.nullif(F.array_position(meanings, name), F.lit(0)).cast("int") for name in self.heading_patterns}
+        positions = {
+            name: F.nullif(F.array_position(meanings, name), F.lit(0)).cast("int") for name in self.heading_patterns
+        }
         reason = first_match(
             (F.col("header").isNull(), "no header found"),
-            (~all_known(positions.values()), F.concat(F.lit("unrecognised header: "), F.array_join("header.fields", ", "))),
+            (
+                ~all_known(positions.values()),
+                F.concat(F.lit("unrecognised header: "), F.array_join("header.fields", ", ")),
+            ),
         )
         return files.select(
             "file_path",

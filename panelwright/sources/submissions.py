@@ -29,7 +29,9 @@ class SubmissionFormat:
         forms = lines.select("file_path", F.array_size(_forms()).alias("forms"))
         files = forms.groupBy("file_path").agg(F.max("forms").alias("record_count"))
         is_valid = F.col("record_count").isNotNull()
-        return files.withColumns({"is_valid": is_valid, "reason": F.when(~is_valid, "not a complete JSON array of forms")})
+        return files.withColumns(
+            {"is_valid": is_valid, "reason": F.when(~is_valid, "not a complete JSON array of forms")}
+        )
 
     def records(self, lines: DataFrame) -> DataFrame:
         """One row per form. ``answers`` lists each answer's code and text, a list being joined by ``;``."""
@@ -65,7 +67,9 @@ def answer_to(code: str) -> Column:
 
 def single_answers(forms: DataFrame) -> DataFrame:
     """One row per answer of every form, numbered from 1 within the form."""
-    answers = forms.select("file_path", "form_no", "participant_id", F.posexplode("answers").alias("position", "answer"))
+    answers = forms.select(
+        "file_path", "form_no", "participant_id", F.posexplode("answers").alias("position", "answer")
+    )
     return answers.select(
         "file_path",
         "form_no",

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelwright.functions.columns import quoted
 from panelwright.operators.unions import require_same_types, union_all
 from panelwright.session import new_shared_path, prepare, run_together
 from panelwright.sources.filesystem import FileSystem
@@ -76,10 +77,16 @@ class Warehouse:
         return self._load(writes)
 
     def overwrite(
-        self, table: str, rows: DataFrame, *, batch: str | int | None = None, archive: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        batch: str | int | None = None,
+        archive: bool = False,
+        expected_rows: int | None = None,
     ) -> DataFrame:
-        """Replace a table's rows and return them as stored."""
-        stored = self._write(table, rows, OVERWRITE, batch)
+        """Replace a table's rows and return them as stored. With a wrong number of rows, the table stays as it was."""
+        stored = self._write(table, rows, OVERWRITE, batch, expected_rows)
         if archive:
             self.archive(table)
         return stored
@@ -95,7 +102,7 @@ class Warehouse:
             if differing := set(stored.columns) ^ set(rows.columns):
                 raise ValueError(f"Cannot append to {table}: only one side has the columns {sorted(differing)}")
             require_same_types([stored, rows])
-            rows = rows.to(stored.schema)
+            rows = rows.select(*map(quoted, stored.columns))
         return self._write(table, rows, APPEND, batch)
 
     def extend(
@@ -150,7 +157,9 @@ class Warehouse:
         receipt = json.loads(self.files.read_text(f"{writes[-1].folder}.json"))
         return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(*(w.folder for w in writes))
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batch: str | int | None) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, batch: str | int | None, expected_rows: int | None = None
+    ) -> DataFrame:
         batch = None if batch is None else _plain(str(batch))
         if batch is not None and batch in self.batches(table):
             return self.read_batch(table, batch)
@@ -158,6 +167,9 @@ class Warehouse:
         number = max(taken, default=0) + 1
         folder = f"{self._folder(table)}/{number:08d}-{mode}" + ("" if batch is None else f"-{batch}")
         rows.write.parquet(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        if expected_rows is not None and (written := stored.count()) != expected_rows:
+            raise ValueError(f"Refusing to replace {table}: it should get {expected_rows} rows, not {written}")
         receipt = {
             "table_name": table,
             "write_number": number,
@@ -167,7 +179,7 @@ class Warehouse:
             "schema": rows.schema.jsonValue(),
         }
         self.files.write_text(f"{folder}.json", json.dumps(receipt))
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return stored
 
 
 def _current(writes: list[_Write]) -> list[_Write]:

@@ -13,8 +13,13 @@ from panelwright.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_BATCH = 1000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never expired, so it is kept on disk rather than on the heap, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_rows(
@@ -42,16 +47,17 @@ def start(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``: at an interval such as ``"5 minutes"``, or else until the input is used up.
 
-    State is never expired, so unless the session names a state store, it is kept on disk rather than on the heap.
+    The query gets the ``STATE_SETTINGS`` that the session does not set itself.
     """
     conf = stream.sparkSession.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
     writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
-    if conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+    for key, value in defaults.items():
+        conf.set(key, value)
     try:
         return writer.start()
     finally:
-        conf.unset(_STATE_STORE_SETTING)
+        for key in defaults:
+            conf.unset(key)

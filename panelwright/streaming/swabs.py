@@ -23,14 +23,23 @@ _SAMPLE_COLUMNS = ("row_id", "participant_id", "barcode", "samples_taken_datetim
 _RESULT_COLUMNS = ("barcode", "received_at", "swab_result")
 
 
-def follow_swabs(responses: DataFrame, lab_results: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
+def follow_swabs(
+    responses: DataFrame, lab_results: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
     """Append to ``swab_matches`` each pair of a sample and a result received within its shelf life, exactly once."""
     samples = responses.withColumnRenamed("swab_barcode", "barcode").select(*_SAMPLE_COLUMNS)
     results = results_of(lab_results, "swab").select(*_RESULT_COLUMNS)
-    arrivals = union_all([samples.dropna(subset=["barcode", "samples_taken_datetime"]), results.dropna(subset=["barcode", "received_at"])])
+    arrivals = union_all(
+        [
+            samples.dropna(subset=["barcode", "samples_taken_datetime"]),
+            results.dropna(subset=["barcode", "received_at"]),
+        ]
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = warehouse.append(ARRIVALS_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=batch_id)
+        new = warehouse.append(
+            ARRIVALS_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=batch_id
+        )
         so_far = warehouse.read(ARRIVALS_TABLE)
         earlier = so_far.where(F.col("batch_id") < batch_id)
         warehouse.append(MATCHES_TABLE, _pairs(new, so_far).unionByName(_pairs(earlier, new)), batch=batch_id)

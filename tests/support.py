@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def day(text: str) -> date:
@@ -19,6 +21,13 @@ def moment(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def table_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares each use of it a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def rows_of(frame: DataFrame, *columns) -> list[tuple]:
     """The rows as sorted tuples of plain values, with times in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -78,6 +87,13 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+def assert_cases(spark: SparkSession, schema: str, expression: Column, cases: list[tuple]) -> None:
+    """Check an expression on rows whose last value is the expected result and whose others fit ``schema``."""
+    rows = table_of(spark, f"_case int, {schema}", [(n, *case[:-1]) for n, case in enumerate(cases)])
+    found = by_key(rows.withColumn("_result", expression), "_case", "_result")
+    assert [(*case[:-1], found[n]) for n, case in enumerate(cases)] == cases
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
