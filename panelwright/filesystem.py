@@ -24,17 +24,16 @@ class FileSystem:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        # Joined inside the JVM: a call per entry would make long-lived tables slow to open.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        """The time of the last change, in milliseconds since 1970."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,9 +1,12 @@
-"""Repeatable random samples of an exact size."""
+"""Repeatable random samples of an exact size.
+
+Every row gets a draw and those with the lowest are taken. Only the few whose draw stands a chance are ever sorted.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.draws import DEFAULT_SEED, uniform
@@ -12,24 +15,26 @@ from panelwright.operators.joins import with_group_totals
 
 
 def random_sample(rows: DataFrame, size: int, *, identity: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``size`` rows, each with the same chance, or all if there are no more. Each task passes on only its best."""
-    return rows.orderBy(uniform(seed, "sample", identity), identity).limit(size)
+    """``size`` rows, each with the same chance, or all if there are no more."""
+    draw = uniform(seed, "sample", identity)
+    return rows.where(_stands_a_chance(draw, F.lit(rows.count()), size)).orderBy(draw, identity).limit(size)
 
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], size: int, *, identity: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``size`` rows of every stratum, or all of a smaller one, with the ``stratum_size`` added.
-
-    The rows with the lowest draws are taken. Only draws low enough to stand a chance are ranked; the margin is over
-    ten standard deviations wide.
-    """
+    """``size`` rows of every stratum, or all of a smaller one, with the ``stratum_size`` added."""
     draw = uniform(seed, "sample", identity)
     sized = with_group_totals(rows, strata, stratum_size=F.count("*"))
-    contenders = sized.where(draw * F.col("stratum_size") < size + 10 * math.sqrt(size) + 100)
+    contenders = sized.where(_stands_a_chance(draw, F.col("stratum_size"), size))
     return keep_first(contenders, strata, [draw, identity], size)
 
 
 def deal_into(rows: DataFrame, piles: int, *, identity: str, name: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each row a random pile number from 1."""
     return rows.withColumn(name, F.ceil(uniform(seed, "pile", identity) * piles).cast("int"))
+
+
+def _stands_a_chance(draw: Column, population: Column, size: int) -> Column:
+    """Whether a draw could be among the lowest. The margin is over ten standard deviations wide."""
+    return draw * population < size + 10 * math.sqrt(size) + 100

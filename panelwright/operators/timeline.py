@@ -18,7 +18,7 @@ from panelwright.functions.dates import day_of
 from panelwright.operators import running
 from panelwright.operators.joins import attach
 from panelwright.operators.running import Measure, Term
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 
 # A key with fewer rows than this is never cut.
 MIN_SLICE_ROWS_SETTING = "spark.panelwright.minSliceRows"
@@ -31,6 +31,7 @@ SLICES_PER_PARTITION = 8
 _SAMPLED_ROWS_PER_SMALLEST_SLICE = 100
 _SAMPLED_ROWS_PER_CUT = 10
 _UNCUT = -1
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -156,7 +157,8 @@ def _oversized_keys(rows: DataFrame, fingerprint: Column) -> tuple[list[int], in
     sample = rows.select(fingerprint.alias("key")).sample(rate, seed=0)
     sizes = sample.rollup("key").agg((F.count("*") / rate).alias("rows")).where(F.col("rows") > smallest)
     rows_by_key = dict(sizes.orderBy(F.desc("rows")).take(MAX_SLICES + 1))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    partitions = conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(partitions))
     slice_rows = max(smallest, int(rows_by_key.pop(None, 0) / slices))
     return [key for key, size in rows_by_key.items() if size > slice_rows], slice_rows
 

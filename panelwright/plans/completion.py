@@ -8,7 +8,7 @@ from panelwright.functions.rowwise import all_known
 from panelwright.operators.aggregates import overall
 from panelwright.operators.joins import attach
 from panelwright.operators.timeline import VISITS
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
 

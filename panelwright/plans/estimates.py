@@ -17,7 +17,7 @@ from panelwright.operators.weighting import Margin, rake
 from panelwright.plans.design_weights import households_by_place, weigh_for_swabs
 from panelwright.plans.laboratory import results_of
 from panelwright.plans.study import LARGE_HOUSEHOLD
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 from panelwright.sources.tables import Tables
 
 SEXES = {"m": "Male", "f": "Female"}

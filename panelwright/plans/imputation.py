@@ -17,7 +17,7 @@ from panelwright.operators.imputation import (
     imputed_values,
 )
 from panelwright.plans.study import LARGE_HOUSEHOLD
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
 

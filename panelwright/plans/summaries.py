@@ -13,7 +13,7 @@ from panelwright.operators.aggregates import Statistic, summarise, with_statisti
 from panelwright.operators.unions import union_all
 from panelwright.plans.quality import judge_responses
 from panelwright.plans.study import UNKNOWN_VACCINE
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
 

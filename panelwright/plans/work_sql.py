@@ -1,6 +1,6 @@
 """What the jobs about work return, in plain SQL."""
 
-from panelwright.plans.common_sql import HISTORY, age, yes_no
+from panelwright.plans.common_sql import HISTORY, yes_no
 
 
 def _cleaned(column: str) -> str:
@@ -86,48 +86,6 @@ SELECT participant_id,
 FROM survey_responses WHERE participant_id IS NOT NULL GROUP BY participant_id
 """
 
-RECLASSIFY_WORK_STATUS = f"""
-WITH hinted AS (
-    SELECT row_id, list(label) AS labels
-    FROM (FROM survey_responses WHERE coalesce(job_title, job_role) IS NOT NULL)
-    JOIN (FROM coding_rules WHERE rule_set = 'work_hint' AND label IS NOT NULL)
-      ON (regexp_matches(upper(job_title), match_text) OR regexp_matches(upper(job_role), match_text))
-     AND (regexp_matches(upper(job_title), unless_text) OR regexp_matches(upper(job_role), unless_text)) IS NOT TRUE
-    GROUP BY row_id
-),
-s0 AS (
-    SELECT row_id, r.work_status AS status, work_location AS place, coalesce(labels, []) AS hints,
-           {age("p.date_of_birth", "visit_datetime::DATE")} AS age
-    FROM survey_responses r LEFT JOIN participants p USING (participant_id) LEFT JOIN hinted USING (row_id)
-),
-s1 AS (
-    SELECT * REPLACE (CASE WHEN status IN ('Furloughed', 'Not working', 'Student') OR age < 16 THEN place
-                           WHEN 'home' IN hints THEN coalesce(place, 'Home') ELSE place END AS place) FROM s0
-),
-s2 AS (
-    SELECT * REPLACE (if('self_employed' IN hints AND coalesce(status = 'Employed', true), 'Self-employed', status)
-                      AS status) FROM s1
-),
-s3 AS (
-    SELECT * REPLACE (if(age BETWEEN 5 AND 15
-                         OR ('university' IN hints AND (age BETWEEN 17 AND 21 OR (idle AND age >= 17)))
-                         OR ('college' IN hints AND (age IN (17, 18) OR (idle AND age >= 16))), 'Student', status)
-                      AS status)
-    FROM (SELECT *, coalesce(status IN ('Furloughed', 'Not working'), true) AS idle FROM s2)
-),
-s4 AS (SELECT * REPLACE (if('retired' IN hints, 'Not working', status) AS status) FROM s3),
-s5 AS (
-    SELECT * REPLACE (if('not_working' IN hints AND 'home' NOT IN hints AND status IN ('Employed', 'Self-employed'),
-                         'Not working', status) AS status) FROM s4
-),
-s6 AS (
-    SELECT * REPLACE (if('furlough' IN hints AND status IN ('Employed', 'Self-employed', 'Not working'),
-                         'Furloughed', status) AS status) FROM s5
-)
-SELECT row_id, status AS work_status, if(status = 'Student' OR age < 16, 'Not applicable', place) AS work_location
-FROM s6
-"""
-
 DERIVE_EXPOSURE_CATEGORIES = """
 SELECT row_id,
        CASE WHEN work_sector <> 'Social care' THEN 'No'

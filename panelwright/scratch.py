@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwright.filesystem import FileSystem
 from panelwright.session import shared_folder
-from panelwright.sources.filesystem import FileSystem
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -17,32 +17,46 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Chosen for speed or convenience; results do not depend on them.
+# These only affect speed, and yield to whatever a session sets itself.
 PREFERRED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Filters on times can then skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Wide tables give generated methods that are too long for the JVM to compile; Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# These can be chosen only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
-    options = {**PREFERRED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
     builder = SparkSession.builder.appName("panelwright").config(map=options)
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that somebody else started."""
+    """Give a session, whoever started it, the settings that the jobs need."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    set_defaults(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session does not have yet, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as ``spark.checkpoint.dir`` names it.
 

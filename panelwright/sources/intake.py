@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelwright.operators.joins import attach, without_keys
 from panelwright.session import run_together
-from panelwright.sources.warehouse import Warehouse
+from panelwright.sources.warehouse import OVERWRITE, Warehouse
 
 LEDGER_TABLE = "file_ledger"
 ERROR_TABLE = "file_errors"
@@ -78,14 +78,13 @@ class Intake:
         ``store`` writes a delivery onward under its batch name. ``offered`` narrows the run to the lines of some files,
         ``retry_rejected`` looks again at files refused earlier, and run numbers continue after ``after_run``.
         """
-        booked = set(self._warehouse.batches(LEDGER_TABLE))
-        due = [run_id for run_id in self._run_ids() if _batch_name(self._dataset, run_id) not in booked]
+        due = self._unfinished_runs()
         offered = self._lines if offered is None else offered
         seen = self._warehouse.read_if_exists(self._verdict_table)
         if seen is not None:
             offered = without_keys(offered, seen.where("is_valid") if retry_rejected else seen, "file_path")
         if seen is None or not offered.isEmpty():
-            due.append(self._open_run(offered, after_run))
+            due.append(self._open_run(offered, after_run, self._warehouse.append))
 
         deliveries = []
         for run_id in due:
@@ -98,7 +97,8 @@ class Intake:
 
     def reload_all(self, store: Callable[[Delivery], object], *, after_run: int = 0) -> Delivery:
         """Load every file afresh in place of the earlier loads, whose ledger entries are marked as not current."""
-        delivery = self._receive(self._open_run(self._lines, after_run), self._warehouse.overwrite)
+        overwrite = self._warehouse.overwrite
+        delivery = self._receive(self._open_run(self._lines, after_run, overwrite), overwrite)
         store(delivery)
         entries = delivery.ledger_entries()
         if (ledger := self._warehouse.read_if_exists(LEDGER_TABLE)) is not None:
@@ -106,12 +106,20 @@ class Intake:
         self._warehouse.overwrite(LEDGER_TABLE, entries, batch=delivery.batch)
         return delivery
 
-    def _run_ids(self) -> list[int]:
-        return [int(batch) for batch in self._warehouse.batches(self._verdict_table)]
-
-    def _open_run(self, lines: DataFrame, after_run: int) -> int:
-        run_id = max([after_run, *self._run_ids()]) + 1
-        self._warehouse.append(self._verdict_table, self._format.check(lines), batch=run_id)
+    def _unfinished_runs(self) -> list[int]:
+        """The runs since the last one that reached the ledger."""
+        booked, unfinished = set(self._warehouse.batches(LEDGER_TABLE)), []
+        for write in reversed(self._warehouse.writes(self._verdict_table)):
+            if _batch_name(self._dataset, int(write.batch)) in booked:
+                break
+            if write.mode == OVERWRITE:
+                raise RuntimeError(f"A full reload of {self._dataset} was stopped; repeat it before adding files")
+            unfinished.insert(0, int(write.batch))
+        return unfinished
+
+    def _open_run(self, lines: DataFrame, after_run: int, write: Callable[..., DataFrame]) -> int:
+        run_id = max([after_run, *map(int, self._warehouse.batches(self._verdict_table))]) + 1
+        write(self._verdict_table, self._format.check(lines), batch=run_id)
         return run_id
 
     def _receive(self, run_id: int, write: Callable[..., DataFrame]) -> Delivery:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column
 from panelwright.operators.joins import attach
-from panelwright.sources.scratch import materialise
+from panelwright.scratch import materialise
 
 # Deliveries whose name carries no date are booked on this day.
 UNDATED_FILE_TIME = "2022-10-03 00:00:00"

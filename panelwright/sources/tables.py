@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwright.filesystem import FileSystem
 from panelwright.session import prepare
-from panelwright.sources.filesystem import FileSystem
 from panelwright.sources.landing import in_dataset, list_landed_files, read_landed_lines
 from panelwright.sources.rules import CodingRules
 
@@ -29,11 +29,9 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
-    def versions(self) -> dict[str, int]:
-        """When each table was last changed, by path."""
-        files = FileSystem(self.spark, self.data_dir)
-        paths = (f"{self.data_dir}/{name}" for name in files.names(self.data_dir) if name.endswith(".parquet"))
-        return {path: files.modified_at(path) for path in paths}
+    def size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        return FileSystem(self.spark, self.data_dir).size(self.path(name))
 
     @property
     def responses(self) -> DataFrame:

@@ -16,10 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelwright.filesystem import FileSystem
 from panelwright.functions.columns import quoted
 from panelwright.operators.unions import require_same_types, union_all
 from panelwright.session import new_shared_path, prepare, run_together
-from panelwright.sources.filesystem import FileSystem
 
 OVERWRITE, APPEND = "overwrite", "append"
 WRITE_LOG_SCHEMA = "table_name string, write_number int, mode string, batch string, written_at timestamp"
@@ -28,7 +28,9 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
 _RECEIPT = re.compile(rf"(\d+-({OVERWRITE}|{APPEND})(?:-(.+))?)\.json")
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """Where one write's files are, whether it replaced the table or added to it, and its batch name if any."""
+
     folder: str
     mode: str
     batch: str | None
@@ -54,14 +56,20 @@ class Warehouse:
         return [name for name in self.files.names(self.path("tables")) if self.exists(name)]
 
     def exists(self, table: str) -> bool:
-        return bool(self._writes(table))
+        return bool(self.writes(table))
+
+    def writes(self, table: str) -> list[Write]:
+        """Every finished write to a table, oldest first."""
+        folder = self._folder(table)
+        receipts = filter(None, map(_RECEIPT.fullmatch, self.files.names(folder)))
+        return [Write(f"{folder}/{receipt[1]}", receipt[2], receipt[3]) for receipt in receipts]
 
     def batches(self, table: str) -> list[str]:
         """The names of the batches ever written to a table, oldest first."""
-        return [write.batch for write in self._writes(table) if write.batch is not None]
+        return [write.batch for write in self.writes(table) if write.batch is not None]
 
     def read(self, table: str) -> DataFrame:
-        writes = _current(self._writes(table))
+        writes = _current(self.writes(table))
         if not writes:
             raise LookupError(f"There is no table {table} in {self.root}")
         return self._load(writes)
@@ -71,7 +79,7 @@ class Warehouse:
 
     def read_batch(self, table: str, batch: str | int) -> DataFrame:
         """The rows that were written under one batch name."""
-        writes = [write for write in self._writes(table) if write.batch == str(batch)]
+        writes = [write for write in self.writes(table) if write.batch == str(batch)]
         if not writes:
             raise LookupError(f"Table {table} has no batch {batch}")
         return self._load(writes)
@@ -97,14 +105,19 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, *, batch: str | int | None = None) -> DataFrame:
         """Add rows that have the table's columns, and return the added rows as stored."""
-        stored = self.read_if_exists(table)
-        if stored is not None:
+        if writes := self.writes(table):
+            stored = self._load(writes[-1:])
             if differing := set(stored.columns) ^ set(rows.columns):
                 raise ValueError(f"Cannot append to {table}: only one side has the columns {sorted(differing)}")
             require_same_types([stored, rows])
             rows = rows.select(*map(quoted, stored.columns))
         return self._write(table, rows, APPEND, batch)
 
+    def append_all(self, tables: Mapping[str, DataFrame], *, batch: str | int | None = None) -> list[DataFrame]:
+        """Append to several tables side by side, and return the added rows as stored."""
+        appends = (partial(self.append, table, rows, batch=batch) for table, rows in tables.items())
+        return run_together(self.spark, *appends)
+
     def extend(
         self, table: str, rows: DataFrame, *, allow_differing_columns: bool = False, archive: bool = False
     ) -> DataFrame:
@@ -138,7 +151,7 @@ class Warehouse:
 
     def superseded(self, table: str) -> list[str]:
         """The folders whose rows a later overwrite has replaced."""
-        writes = self._writes(table)
+        writes = self.writes(table)
         return [write.folder for write in writes[: len(writes) - len(_current(writes))]]
 
     def write_log(self) -> DataFrame:
@@ -148,12 +161,7 @@ class Warehouse:
     def _folder(self, table: str) -> str:
         return self.path("tables", _plain(table))
 
-    def _writes(self, table: str) -> list[_Write]:
-        folder = self._folder(table)
-        receipts = filter(None, map(_RECEIPT.fullmatch, self.files.names(folder)))
-        return [_Write(f"{folder}/{receipt[1]}", receipt[2], receipt[3]) for receipt in receipts]
-
-    def _load(self, writes: list[_Write]) -> DataFrame:
+    def _load(self, writes: list[Write]) -> DataFrame:
         receipt = json.loads(self.files.read_text(f"{writes[-1].folder}.json"))
         return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(*(w.folder for w in writes))
 
@@ -182,7 +190,7 @@ class Warehouse:
         return stored
 
 
-def _current(writes: list[_Write]) -> list[_Write]:
+def _current(writes: list[Write]) -> list[Write]:
     last_overwrite = max((i for i, write in enumerate(writes) if write.mode == OVERWRITE), default=0)
     return writes[last_overwrite:]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from panelwright.session import prepare
+from panelwright.session import prepare, set_defaults
 from panelwright.sources.landing import landed_path
 from panelwright.sources.warehouse import Warehouse
 
@@ -47,17 +47,17 @@ def start(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``: at an interval such as ``"5 minutes"``, or else until the input is used up.
 
-    The query gets the ``STATE_SETTINGS`` that the session does not set itself.
+    The query gets the ``STATE_SETTINGS`` that the session does not set itself. Its state has one partition per core
+    unless ``spark.sql.shuffle.partitions`` is set when it first starts.
     """
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
     writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
+    cores = str(spark.sparkContext.defaultParallelism)
+    borrowed = set_defaults(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores})
     try:
         return writer.start()
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for key in borrowed:
+            spark.conf.unset(key)

@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelwright.session import run_together
 from panelwright.sources.intake import ERROR_TABLE, LEDGER_TABLE, error_entries, ledger_entries
 from panelwright.sources.submissions import SUBMISSIONS, single_answers
 from panelwright.sources.warehouse import Warehouse
 from panelwright.streaming.batches import start
 
 ANSWERS_TABLE = "submission_answers"
+FILES_TABLE = "submission_answers_files"
 
 
 def follow_submissions(lines: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Append every answer of every arriving form to ``submission_answers``, and log each file as loaded or invalid."""
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        batch, verdicts = f"{ANSWERS_TABLE}-{batch_id}", SUBMISSIONS.check(files)
-        answers, _ = run_together(
-            files.sparkSession,
-            lambda: warehouse.append(ANSWERS_TABLE, single_answers(SUBMISSIONS.records(files)), batch=batch),
-            lambda: warehouse.append(ERROR_TABLE, error_entries(verdicts, batch_id), batch=batch),
-        )
-        warehouse.append(LEDGER_TABLE, ledger_entries(verdicts, answers, ANSWERS_TABLE, batch_id), batch=batch)
+        batch = f"{ANSWERS_TABLE}-{batch_id}"
+        decoded = {ANSWERS_TABLE: single_answers(SUBMISSIONS.records(files)), FILES_TABLE: SUBMISSIONS.check(files)}
+        answers, verdicts = warehouse.append_all(decoded, batch=batch)
+        logs = {
+            LEDGER_TABLE: ledger_entries(verdicts, answers, ANSWERS_TABLE, batch_id),
+            ERROR_TABLE: error_entries(verdicts, batch_id),
+        }
+        warehouse.append_all(logs, batch=batch)
 
     return start(lines, warehouse, ANSWERS_TABLE, handle, every=every)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelwright.functions.dates import plus_days
+from panelwright.functions.columns import any_of
+from panelwright.functions.dates import day_of, plus_days
+from panelwright.operators.aggregates import overall
 from panelwright.operators.joins import attach
 from panelwright.operators.unions import union_all
 from panelwright.plans.laboratory import SHELF_LIFE_DAYS, results_of
@@ -21,6 +23,7 @@ MATCHES_TABLE = "swab_matches"
 
 _SAMPLE_COLUMNS = ("row_id", "participant_id", "barcode", "samples_taken_datetime")
 _RESULT_COLUMNS = ("barcode", "received_at", "swab_result")
+_TIMES = ("samples_taken_datetime", "received_at")
 
 
 def follow_swabs(
@@ -40,13 +43,20 @@ def follow_swabs(
         new = warehouse.append(
             ARRIVALS_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=batch_id
         )
-        so_far = warehouse.read(ARRIVALS_TABLE)
+        so_far = _within_reach(warehouse.read(ARRIVALS_TABLE), new)
         earlier = so_far.where(F.col("batch_id") < batch_id)
         warehouse.append(MATCHES_TABLE, _pairs(new, so_far).unionByName(_pairs(earlier, new)), batch=batch_id)
 
     return start(arrivals, warehouse, MATCHES_TABLE, handle, every=every)
 
 
+def _within_reach(arrivals: DataFrame, new: DataFrame) -> DataFrame:
+    """The arrivals near enough in time to pair with a new one. The scan can skip the files of all other periods."""
+    day, reach = day_of(F.coalesce(*_TIMES)), SHELF_LIFE_DAYS["swab"] + 1
+    first, last = overall(new, F.date_sub(F.min(day), reach), F.date_add(F.max(day), reach))
+    return arrivals.where(any_of(F.col(time).between(first, last) for time in _TIMES))
+
+
 def _pairs(with_samples: DataFrame, with_results: DataFrame) -> DataFrame:
     taken, received = F.col("samples_taken_datetime"), F.col("received_at")
     samples = with_samples.where(taken.isNotNull()).select(*_SAMPLE_COLUMNS)

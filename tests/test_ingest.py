@@ -73,6 +73,19 @@ def test_a_stopped_load_is_completed_by_the_next(spark, warehouse, make_study, m
     ] == [3, 3, 2]
 
 
+def test_a_stopped_reload_must_be_repeated_before_files_are_added(spark, warehouse, make_study):
+    def interrupted(_delivery):
+        raise ConnectionError("stopped")
+
+    intake = Intake(warehouse, MULTIPLEX_RESULTS, Tables(spark, make_study(PLATES)).lines())
+    with pytest.raises(ConnectionError):
+        intake.reload_all(interrupted)
+    with pytest.raises(RuntimeError, match="repeat it"):
+        intake.load_new()
+    intake.reload_all(lambda delivery: None)
+    assert (intake.load_new(), intake.all_records().count()) == ([], 2)
+
+
 def test_a_mended_file_can_be_tried_again(spark, warehouse, make_study):
     mended = PLATES | {"multiplex_results/short.csv": [PLATE_HEADER, "P2,A1,x,1,1,1"]}
     for files, retry, expected in ((PLATES, False, 2), (mended, False, 2), (mended, True, 3)):

@@ -1,11 +1,11 @@
-"""Lookups that grow with new texts, and the model of occupation groups."""
+"""Lookups that grow with new texts, hints in job texts, and the model of occupation groups."""
 
 from collections import Counter, defaultdict
 
 import pytest
 
-from panelwright.plans import occupations, vaccines
-from tests.support import by_key, moment, read_records, records_of, rows_of, table_of
+from panelwright.plans import occupations, vaccines, work_status
+from tests.support import by_key, day, moment, read_records, records_of, rows_of, table_of
 
 
 def test_an_update_classifies_only_unseen_jobs(spark, warehouse, make_study):
@@ -27,6 +27,27 @@ def test_stored_vaccine_labels_are_not_worked_out_again(spark, warehouse, make_s
     assert by_key(lookup, "vaccine_text", "labels") == {"OXFORD": ["kept"], "SPIKEVAX": ["Moderna"], "": None}
 
 
+def test_school_and_child_care_are_told_apart_by_the_school_year(spark, make_study):
+    hints = [
+        {"rule_id": n, "rule_set": "work_hint", "match_text": pattern, "label": label, "priority": 1}
+        for n, (pattern, label) in enumerate([("SCHOOL", "school"), ("NURSERY", "childcare")])
+    ]
+    people = {"pre-school": 2018, "at nursery": 2019, "at school": 2005, "school cook": 1980, None: 1940}
+    data_dir = make_study(
+        coding_rules=hints,
+        participants=[
+            {"participant_id": str(year), "date_of_birth": day(f"{year}-01-01"), "country": "England"}
+            for year in people.values()
+        ],
+        survey_responses=[
+            {"participant_id": str(year), "job_title": title, "visit_datetime": moment("2022-02-01")}
+            for title, year in people.items()
+        ],
+    )
+    found = by_key(work_status.detail_work_status(spark, data_dir), "row_id", "status_detail")
+    assert list(found.values()) == ["In child care", "In child care", "At school", None, "Retired"]
+
+
 def test_predicted_groups_beat_the_commonest_on_held_out_jobs(spark, warehouse, sample_dir):
     rows = records_of(occupations.predict_occupation_group(spark, sample_dir, warehouse.root))
     votes = defaultdict(Counter)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.plans.visits import HISTORY_COLUMNS, combine_with_history
+from panelwright.scratch import materialise
 from panelwright.session import shared_folder
-from panelwright.sources.scratch import materialise
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, by_key, day, rows_of, table_of
