@@ -71,10 +71,13 @@ class FileSystem:
         if not self._fs.rename(self._path(hidden), self._path(path)):
             raise OSError(f"Could not create {path}")
 
+    def make_folder(self, folder: str) -> str:
+        self._fs.mkdirs(self._path(folder))
+        return folder
+
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder inside ``parent`` that goes away when the application ends."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder = self.make_folder(f"{parent}/scratch-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._path(folder))
         return folder
 

@@ -21,6 +21,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def as_struct(columns: Iterable[ColumnOrName]) -> Column:
+    """Several columns as one value that sorts and compares like the list of them, nulls first."""
+    return F.struct(*(as_column(column).alias(f"part_{i}") for i, column in enumerate(columns)))
+
+
 def as_names(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 

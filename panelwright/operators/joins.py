@@ -2,7 +2,7 @@
 
 Spark splits a skewed join partition only if both sides were shuffled by the join itself. A side that was just grouped
 by the same key reuses its partitioning, and then the hot key stays in one task; a full outer join is never split at
-all. The operators here avoid both shapes. None forces a broadcast: Spark picks one from the sizes it measures.
+all. The operators here keep hot keys out of both shapes. None forces a broadcast: Spark picks one by measured size.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, all_of, as_column, as_names
-from panelwright.functions.recode import replace_where
+from panelwright.functions.recode import first_match, replace_where
 from panelwright.functions.rowwise import all_known, all_missing
+from panelwright.operators.skew import find_oversized_keys
 from panelwright.operators.unions import union_all
 
 # Column names that both sides share, or a map from the lookup's column to the rows' column or expression.
@@ -118,16 +119,23 @@ def join_on_mixed_keys(
 def link_both_ways(left: DataFrame, right: DataFrame, key: str, *, side: str = "side") -> DataFrame:
     """A full outer join on one key, with a column that says where each row is from: ``both``, ``left`` or ``right``.
 
-    It is put together from an inner join and two anti joins, which can all be split and which share their shuffles.
-    Rows without a key are not shuffled at all.
+    Rows without a key are not shuffled at all. If either side has an oversized key, the rest is put together from an
+    inner join and two anti joins, all of which can be split.
     """
     has_key = as_column(key).isNotNull()
-    keyed = {"left": left.where(has_key), "right": right.where(has_key)}
-    parts = [attach(keyed["left"], keyed["right"], key, how="inner").withColumn(side, F.lit("both"))]
-    for name, rows, other in (("left", left, "right"), ("right", right, "left")):
-        alone = without_keys(keyed[name], keyed[other], key).unionByName(rows.where(~has_key))
-        parts.append(alone.withColumn(side, F.lit(name)))
-    return union_all(parts)
+    left, right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
+    keyed_left, keyed_right = left.where(has_key), right.where(has_key)
+    if find_oversized_keys(keyed_left.select(key).union(keyed_right.select(key)), [key]):
+        linked = [
+            attach(keyed_left, keyed_right, key, how="inner"),
+            without_keys(keyed_left, keyed_right, key),
+            without_keys(keyed_right, keyed_left, key),
+        ]
+    else:
+        linked = [keyed_left.join(keyed_right, key, "full")]
+    origin = first_match((F.col("_right").isNull(), "left"), (F.col("_left").isNull(), "right"), otherwise="both")
+    everything = union_all([*linked, left.where(~has_key), right.where(~has_key)])
+    return everything.withColumn(side, origin).drop("_left", "_right")
 
 
 def repeated_keys(lookup: DataFrame, keys: Iterable[str]) -> DataFrame:

@@ -25,11 +25,28 @@ _NO_INFORMATION = 1e-11
 def fit_logistic(rows: DataFrame, features: Sequence[str], *, trials: str, successes: str) -> list[float] | None:
     """The intercept and coefficients of the maximum-likelihood fit, or None if they would be infinite.
 
-    Features that are constant or copy each other are harmless. ``rows`` is read once per step, so it should be stored.
+    Features that are constant or copy each other are harmless. Rows with equal features are summed up first, so the
+    steps pass over one row per combination.
     """
+    cells = rows.groupBy(*features).agg(F.sum(trials).alias("_trials"), F.sum(successes).alias("_successes")).persist()
+    try:
+        return _newton(cells, features)
+    finally:
+        cells.unpersist()
+
+
+def chance(features: Sequence[str], coefficients: Sequence[float] | None) -> Column:
+    """The fitted chance of success; null without a fit."""
+    if coefficients is None:
+        return F.lit(None).cast("double")
+    log_odds = reduce(add, (term * float(weight) for term, weight in zip(_terms(features), coefficients, strict=True)))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _newton(cells: DataFrame, features: Sequence[str]) -> list[float] | None:
     coefficients, basis = np.zeros(len(features) + 1), None
     for _ in range(MAX_STEPS):
-        gradient, information = _derivatives(rows, features, coefficients, as_column(trials), as_column(successes))
+        gradient, information = _derivatives(cells, features, coefficients)
         if basis is None:
             if not information[0, 0] > 0:
                 return None
@@ -44,25 +61,15 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], *, trials: str, succe
     return None
 
 
-def chance(features: Sequence[str], coefficients: Sequence[float] | None) -> Column:
-    """The fitted chance of success; null without a fit."""
-    if coefficients is None:
-        return F.lit(None).cast("double")
-    log_odds = reduce(add, (term * float(weight) for term, weight in zip(_terms(features), coefficients, strict=True)))
-    return 1 / (1 + F.exp(-log_odds))
-
-
 def _terms(features: Sequence[str]) -> list[Column]:
     return [F.lit(1.0), *(as_column(name).cast("double") for name in features)]
 
 
-def _derivatives(
-    rows: DataFrame, features: Sequence[str], coefficients: np.ndarray, trials: Column, successes: Column
-) -> tuple[np.ndarray, np.ndarray]:
+def _derivatives(cells: DataFrame, features: Sequence[str], coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the log-likelihood and the information matrix."""
     terms, fitted = _terms(features), chance(features, coefficients)
-    upper = np.triu_indices(len(terms))
-    scored = rows.withColumns({"_residual": successes - trials * fitted, "_variance": trials * fitted * (1 - fitted)})
+    trials, successes, upper = F.col("_trials"), F.col("_successes"), np.triu_indices(len(terms))
+    scored = cells.withColumns({"_residual": successes - trials * fitted, "_variance": trials * fitted * (1 - fitted)})
     sums = scored.agg(
         *(F.sum(F.col("_residual") * term) for term in terms),
         *(F.sum(F.col("_variance") * terms[i] * terms[j]) for i, j in zip(*upper, strict=True)),

@@ -13,27 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.columns import ColumnOrName, as_column
+from panelwright.functions.columns import ColumnOrName, as_column, as_struct
 from panelwright.functions.dates import day_of
-from panelwright.operators import running
+from panelwright.operators import running, skew
 from panelwright.operators.joins import attach
 from panelwright.operators.running import Measure, Term
 from panelwright.scratch import materialise
 
-# A key with fewer rows than this is never cut.
-MIN_SLICE_ROWS_SETTING = "spark.panelwright.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-
-# Bounds the oversized keys, the cuts and the slice summaries, whatever the size of the data.
-MAX_SLICES = 32_768
-SLICES_PER_PARTITION = 8
-
-_SAMPLED_ROWS_PER_SMALLEST_SLICE = 100
-_SAMPLED_ROWS_PER_CUT = 10
-_UNCUT = -1
-_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -47,7 +33,8 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> "Timeline":
         """Size up the groups of ``rows``. The order should leave no ties: tied rows cannot be cut apart."""
         keys, order = [as_column(key) for key in keys], [as_column(column) for column in order]
-        return cls(keys, order, _slice_number(rows, F.xxhash64(*keys), order))
+        oversized = skew.find_oversized_keys(rows, keys)
+        return cls(keys, order, skew.slice_number(rows, oversized, order) if oversized else None)
 
     def reordered(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> "Timeline":
         """The same groups in another order. The data is looked at again only if some group needs cutting."""
@@ -75,9 +62,9 @@ class Timeline:
         group, piece = F.col("_group"), F.col("_slice")
         sliced = rows.withColumn("_slice", self.slice_number)
         summaries = (
-            sliced.where(piece != _UNCUT)
-            .groupBy(_as_struct(self.keys).alias("_group"), piece)
-            .agg(*(term.summary(_as_struct(self.order)).alias(f"_summary_{i}") for i, term in enumerate(terms)))
+            sliced.where(piece != skew.UNCUT)
+            .groupBy(as_struct(self.keys).alias("_group"), piece)
+            .agg(*(term.summary(as_struct(self.order)).alias(f"_summary_{i}") for i, term in enumerate(terms)))
         )
 
         def from_other_slices(i: int, term: Term) -> Column:
@@ -87,9 +74,9 @@ class Timeline:
 
         carried = summaries.select(group, piece, *(from_other_slices(i, term) for i, term in enumerate(terms)))
         own = {f"_own_{i}": term.over([*self.keys, piece], self.order) for i, term in enumerate(terms)}
-        scanned = attach(
-            sliced.withColumns(own), F.broadcast(carried), {"_group": _as_struct(self.keys), "_slice": piece}
-        )
+        # One row per slice, of which there is a bounded number.
+        from_elsewhere = F.broadcast(carried)
+        scanned = attach(sliced.withColumns(own), from_elsewhere, {"_group": as_struct(self.keys), "_slice": piece})
         return scanned, [term.fold.merge(F.col(f"_own_{i}"), F.col(f"_other_{i}")) for i, term in enumerate(terms)]
 
 
@@ -124,44 +111,3 @@ VISITS = Panel()
 def dense_ids(distinct_rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The table is one group, which is cut like any other when it is large."""
     return Timeline.of(distinct_rows, [F.lit("all")], order).scan(distinct_rows, **{name: running.position()})
-
-
-def _slice_number(rows: DataFrame, fingerprint: Column, order: list[Column]) -> Column | None:
-    """The slice of each row, rising along the order within an oversized key; None if no key is oversized."""
-    oversized, slice_rows = _oversized_keys(rows, fingerprint)
-    if not oversized:
-        return None
-    is_oversized, place = fingerprint.isin(oversized), _as_struct([fingerprint, *order])
-
-    every = min(_SAMPLED_ROWS_PER_CUT, slice_rows)
-    sample = rows.where(is_oversized).select(place.alias("place")).sample(every / slice_rows, seed=1)
-    in_order = F.sort_array(F.collect_list("place"))
-    cuts = sample.limit(2 * every * MAX_SLICES).agg(
-        F.filter(in_order, lambda _, i: i % every == every - 1).alias("cuts")
-    )
-    text, cut_count = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    known_cuts = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(known_cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([1 << bit for bit in range(cut_count.bit_length(), -1, -1)])
-    return F.when(is_oversized, F.aggregate(halving_steps, F.lit(0), advance)).otherwise(_UNCUT)
-
-
-def _oversized_keys(rows: DataFrame, fingerprint: Column) -> tuple[list[int], int]:
-    """The fingerprints of the keys that exceed a slice, and the number of rows that a slice should hold."""
-    conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    rate = min(1.0, _SAMPLED_ROWS_PER_SMALLEST_SLICE / smallest)
-    sample = rows.select(fingerprint.alias("key")).sample(rate, seed=0)
-    sizes = sample.rollup("key").agg((F.count("*") / rate).alias("rows")).where(F.col("rows") > smallest)
-    rows_by_key = dict(sizes.orderBy(F.desc("rows")).take(MAX_SLICES + 1))
-    partitions = conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(partitions))
-    slice_rows = max(smallest, int(rows_by_key.pop(None, 0) / slices))
-    return [key for key, size in rows_by_key.items() if size > slice_rows], slice_rows
-
-
-def _as_struct(columns: Sequence[Column]) -> Column:
-    return F.struct(*(column.alias(f"part_{i}") for i, column in enumerate(columns)))

@@ -51,10 +51,11 @@ def daily_counts_by_window(responses: DataFrame, participants: DataFrame, days:
 
 def daily_counts_by_period(responses: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """One row per day of each period that has responses. Periods run on from the earliest window."""
-    forms = invitations(responses)
-    (anchor,) = overall(forms, F.min("window_start"))
-    daily = forms.dropna(subset="visit_datetime").groupBy(VISITS.day.alias("day")).agg(*_tallies())
-    periods = daily.groupBy(period_start("day", anchor, days).alias("period_start")).agg(
+    by_day = invitations(responses).groupBy(VISITS.day.alias("day"))
+    daily = materialise(by_day.agg(*_tallies(), F.min("window_start").alias("first_window")))
+    (anchor,) = overall(daily, F.min("first_window"))
+    dated = daily.dropna(subset="day")
+    periods = dated.groupBy(period_start("day", anchor, days).alias("period_start")).agg(
         F.map_from_entries(F.collect_list(F.struct("day", F.struct(*MEASURES)))).alias("by_day"),
         F.sum("invited").alias("invited"),
     )
@@ -82,7 +83,7 @@ def completion_by_window(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def completion_by_period(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the daily counts and rates of completion in consecutive four-week periods."""
-    report = materialise(daily_counts_by_period(Tables(spark, data_dir).responses))
+    report = daily_counts_by_period(Tables(spark, data_dir).responses)
     Warehouse(spark, warehouse_dir).overwrite_all(
         {
             f"report_period_{kind}s": report.select(

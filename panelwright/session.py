@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Wide tables give generated methods that are too long for the JVM to compile; Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows can then be split between two tables without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # These can be chosen only when a session starts.

@@ -8,12 +8,14 @@ files are never deleted; ``superseded`` lists the ones that housekeeping may tak
 
 import json
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.filesystem import FileSystem
@@ -29,9 +31,9 @@ _RECEIPT = re.compile(rf"(\d+-({OVERWRITE}|{APPEND})(?:-(.+))?)\.json")
 
 
 class Write(NamedTuple):
-    """Where one write's files are, whether it replaced the table or added to it, and its batch name if any."""
+    """One write: the path of its receipt without ``.json``, whether it replaced the table, and its batch name."""
 
-    folder: str
+    path: str
     mode: str
     batch: str | None
 
@@ -103,6 +105,20 @@ class Warehouse:
         """Replace several tables side by side, and return them as stored."""
         return run_together(self.spark, *(partial(self.overwrite, table, rows) for table, rows in tables.items()))
 
+    def overwrite_split(
+        self, rows: DataFrame, condition: Column, matching: str, others: str, *, batch: str | int | None = None
+    ) -> list[DataFrame]:
+        """Replace one table by the rows that meet a condition and another by the rest, computing the rows once."""
+        parts = self.path("splits", uuid.uuid4().hex)
+        routed = rows.withColumn("for_table", F.when(condition, _plain(matching)).otherwise(_plain(others)))
+        routed.write.partitionBy("for_table").parquet(parts)
+
+        def adopt(table: str) -> DataFrame:
+            location = self.files.make_folder(f"{parts}/for_table={table}")
+            return self._commit(table, OVERWRITE, batch, rows.schema, lambda _own_folder: location)
+
+        return [adopt(matching), adopt(others)]
+
     def append(self, table: str, rows: DataFrame, *, batch: str | int | None = None) -> DataFrame:
         """Add rows that have the table's columns, and return the added rows as stored."""
         if writes := self.writes(table):
@@ -152,7 +168,7 @@ class Warehouse:
     def superseded(self, table: str) -> list[str]:
         """The folders whose rows a later overwrite has replaced."""
         writes = self.writes(table)
-        return [write.folder for write in writes[: len(writes) - len(_current(writes))]]
+        return [self._location(write) for write in writes[: len(writes) - len(_current(writes))]]
 
     def write_log(self) -> DataFrame:
         """One row for every finished write to any table."""
@@ -161,33 +177,50 @@ class Warehouse:
     def _folder(self, table: str) -> str:
         return self.path("tables", _plain(table))
 
+    def _receipt(self, write: Write) -> dict:
+        return json.loads(self.files.read_text(f"{write.path}.json"))
+
+    def _location(self, write: Write) -> str:
+        """Where a write's files are. Only half of a split lies elsewhere than beside its receipt."""
+        return self.path(self._receipt(write)["location"]) if write.mode == OVERWRITE else write.path
+
     def _load(self, writes: list[Write]) -> DataFrame:
-        receipt = json.loads(self.files.read_text(f"{writes[-1].folder}.json"))
-        return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(*(w.folder for w in writes))
+        schema = StructType.fromJson(self._receipt(writes[-1])["schema"])
+        return self.spark.read.schema(schema).parquet(*map(self._location, writes))
 
     def _write(
         self, table: str, rows: DataFrame, mode: str, batch: str | int | None, expected_rows: int | None = None
     ) -> DataFrame:
+        def fill(folder: str) -> str:
+            rows.write.parquet(folder)
+            if expected_rows is not None and (written := self.spark.read.parquet(folder).count()) != expected_rows:
+                raise ValueError(f"Refusing to replace {table}: it should get {expected_rows} rows, not {written}")
+            return folder
+
+        return self._commit(table, mode, batch, rows.schema, fill)
+
+    def _commit(
+        self, table: str, mode: str, batch: str | int | None, schema: StructType, fill: Callable[[str], str]
+    ) -> DataFrame:
+        """Offer ``fill`` the table's next folder, and write a receipt for the location that it returns."""
         batch = None if batch is None else _plain(str(batch))
         if batch is not None and batch in self.batches(table):
             return self.read_batch(table, batch)
         taken = [int(name.partition("-")[0]) for name in self.files.names(self._folder(table))]
         number = max(taken, default=0) + 1
-        folder = f"{self._folder(table)}/{number:08d}-{mode}" + ("" if batch is None else f"-{batch}")
-        rows.write.parquet(folder)
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
-        if expected_rows is not None and (written := stored.count()) != expected_rows:
-            raise ValueError(f"Refusing to replace {table}: it should get {expected_rows} rows, not {written}")
+        path = f"{self._folder(table)}/{number:08d}-{mode}" + ("" if batch is None else f"-{batch}")
+        location = fill(path)
         receipt = {
             "table_name": table,
             "write_number": number,
             "mode": mode,
             "batch": batch,
             "written_at": datetime.now(UTC).isoformat(),
-            "schema": rows.schema.jsonValue(),
+            "location": location.removeprefix(f"{self.root}/"),
+            "schema": schema.jsonValue(),
         }
-        self.files.write_text(f"{folder}.json", json.dumps(receipt))
-        return stored
+        self.files.write_text(f"{path}.json", json.dumps(receipt))
+        return self.spark.read.schema(schema).parquet(location)
 
 
 def _current(writes: list[Write]) -> list[Write]:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from panelwright.operators.timeline import MIN_SLICE_ROWS_SETTING
+from panelwright.operators.skew import MIN_SLICE_ROWS_SETTING
 from panelwright.session import build_session
 from panelwright.sources.warehouse import Warehouse
 from tests.support import read_records, write_table

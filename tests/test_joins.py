@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import joins, unions
 from panelwright.operators.joins import Precedence
+from panelwright.operators.skew import MIN_SLICE_ROWS_SETTING
 from tests.support import assert_same_rows, by_key, rows_of, table_of
 
 
@@ -70,6 +71,7 @@ def test_adaptive_execution_splits_a_hot_key(spark, capsys, operator):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "1000")
     rows = session.range(0, 60_000, numPartitions=4).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.md5(
             F.col("id").cast("string")

@@ -28,6 +28,15 @@ def test_a_batch_is_written_once(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
+def test_a_split_fills_two_tables_even_if_one_gets_no_rows(spark, warehouse):
+    warehouse.overwrite_split(spark.range(3), F.when(F.col("id") > 0, F.col("id") == 1), "chosen", "others")
+    warehouse.append("chosen", spark.range(7, 8))
+    assert [rows_of(warehouse.read(table)) for table in ("chosen", "others")] == [[(1,), (7,)], [(0,), (2,)]]
+    chosen, others = warehouse.overwrite_split(warehouse.read("others"), F.lit(False), "chosen", "others")
+    assert (chosen.columns, chosen.count(), others.count()) == (["id"], 0, 2)
+    assert [spark.read.parquet(folder).count() for folder in warehouse.superseded("chosen")] == [1, 1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.overwrite("numbers", spark.range(2))
     failing = spark.range(0, 4, numPartitions=1).select(
