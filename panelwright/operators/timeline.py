@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import ColumnOrName, as_column, as_struct
 from panelwright.functions.dates import day_of
-from panelwright.operators import running, skew
+from panelwright.operators import skew
 from panelwright.operators.joins import attach
 from panelwright.operators.running import Measure, Term
 from panelwright.scratch import materialise
@@ -106,8 +106,3 @@ class Panel:
 
 
 VISITS = Panel()
-
-
-def dense_ids(distinct_rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The table is one group, which is cut like any other when it is large."""
-    return Timeline.of(distinct_rows, [F.lit("all")], order).scan(distinct_rows, **{name: running.position()})

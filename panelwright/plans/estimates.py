@@ -48,9 +48,8 @@ def blend_projections(projections: DataFrame, month: int) -> DataFrame:
     keys = ["area_code", "sex", "age"]
     before = projected_people(projections, "previous").select(*keys, F.col("people").alias("people_before"))
     blended = (float(12 - months_on) * F.col("people_before") + float(months_on) * F.col("people")) / 12
-    return attach(
-        projected_people(projections, "current"), before, keys
-    ).select(*keys, "region_code", blended.alias("population"))
+    both = attach(projected_people(projections, "current"), before, keys)
+    return both.select(*keys, "region_code", blended.alias("population"))
 
 
 def calibrate(participants: DataFrame, household_samples: DataFrame, projections: DataFrame, passes: int) -> DataFrame:

@@ -83,12 +83,10 @@ def stratified_review_sample(
     """Draw equally many responses of every version and work status, so that rare kinds get checked too."""
     strata = ["survey_version", "work_status"]
     responses = Tables(spark, data_dir).responses.select("row_id", *strata, "job_title")
-    sample = stratified_sample(
-        responses, strata, size, identity="row_id", seed=seed
-    ).withColumn("work_status_decision", F.lit(0))
-    return write_review_files(
-        Warehouse(spark, warehouse_dir), "work_status_review", sample, REVIEW_FILES, seed
-    ).drop("file_number")
+    sample = stratified_sample(responses, strata, size, identity="row_id", seed=seed)
+    undecided = sample.withColumn("work_status_decision", F.lit(0))
+    stored = write_review_files(Warehouse(spark, warehouse_dir), "work_status_review", undecided, REVIEW_FILES, seed)
+    return stored.drop("file_number")
 
 
 def random_review_sample(

@@ -117,9 +117,8 @@ def approx_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each laboratory's readings: exact count, range and mean, and quartiles from a sketch."""
     reading = first_match(*((F.col("test_type") == test_type, F.col(name)) for test_type, name in READINGS.items()))
-    readings = Tables(spark, data_dir)["lab_results"].withColumn(
-        "reading", nan_to_null(reading)
-    ).dropna(subset="reading")
+    lab_results = Tables(spark, data_dir)["lab_results"]
+    readings = lab_results.withColumn("reading", nan_to_null(reading)).dropna(subset="reading")
     quartiles = F.percentile_approx("reading", list(QUARTILES.values()), int(1 / RANK_ERROR))
     return readings.groupBy("test_type", "lab_id").agg(
         F.count("*").alias("reading_count"),

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.operators import fills, running
+from panelwright.operators.numbering import dense_ids
 from panelwright.operators.running import Span
-from panelwright.operators.timeline import Panel, Timeline, dense_ids
+from panelwright.operators.timeline import Panel, Timeline
 from tests.support import by_key, rows_of, table_of
 
 
@@ -68,9 +69,11 @@ def test_a_key_with_a_third_of_all_rows_at_one_moment_is_spread(spark):
     assert max(sizes) < 60_000
 
 
-def test_dense_ids_have_no_gaps_across_slices(slicing_spark):
+def test_dense_ids_have_no_gaps_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = random.Random(2).sample(range(10**6), 500)
-    numbered = dense_ids(table_of(slicing_spark, "v int", [(v,) for v in values]), ["v"], "n")
+    numbered = dense_ids(table_of(session, "v int", [(v,) for v in values]), ["v"], "n")
     assert by_key(numbered, "v", "n") == {v: n for n, v in enumerate(sorted(values), 1)}
 
 
