@@ -5,7 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "run":
-        if options.config and "config" not in inspect.signature(jobs[options.job]).parameters:
-            parser.error(f"{options.job} takes no configuration")
-        _run(build_session(options.master), jobs[options.job], options)
+        arguments = dict(options.set) | ({"config": options.config} if options.config else {})
+        if unknown := set(arguments) - set(inspect.signature(jobs[options.job]).parameters):
+            parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
+        _run(build_session(options.master), jobs[options.job], arguments, options)
     elif options.command == "follow":
         if len(options.folders) != len(expected := STREAMS[options.stream][1]):
             parser.error(f"{options.stream} needs one folder for each of: {', '.join(expected)}")
@@ -62,12 +65,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         Warehouse(build_session(options.master), options.warehouse).read(options.table).show(options.rows)
 
 
-def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
-    offered = {"warehouse_dir": options.warehouse, "config": options.config}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options.data, **taken)
-    if options.warehouse and "warehouse_dir" not in taken:
-        result = Warehouse(spark, options.warehouse).overwrite(job.__name__, result)
+def _run(spark: SparkSession, job: Job, arguments: dict[str, Any], options: argparse.Namespace) -> None:
+    if "warehouse_dir" in inspect.signature(job).parameters:
+        result = job(spark, options.data, options.warehouse, **arguments)
+    else:
+        result = job(spark, options.data, **arguments)
+        if options.warehouse:
+            result = Warehouse(spark, options.warehouse).overwrite(job.__name__, result)
     result.show(options.rows)
 
 
@@ -82,6 +86,12 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     follow(*streams, Warehouse(spark, options.warehouse), every=options.every).awaitTermination()
 
 
+def _setting(text: str) -> tuple[str, Any]:
+    """``name=value``, with the value written as in TOML."""
+    (pair,) = tomllib.loads(text).items()
+    return pair
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelwright", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not left to spark-submit")
@@ -93,6 +103,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--warehouse", help="where tables are stored; a job that writes none is stored under its name")
     run.add_argument("--config", help="a TOML file in place of the job's default configuration")
+    run.add_argument("--set", action="append", default=[], type=_setting, help="a job parameter, such as month=6")
 
     follow = commands.add_parser("follow", help="run a streaming job on arriving files")
     follow.add_argument("stream", choices=STREAMS)

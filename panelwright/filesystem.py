@@ -1,14 +1,19 @@
 """Small-file work on whatever file system Spark writes to: local disk, HDFS or an object store."""
 
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
 
+def parent_of(path: str) -> str:
+    return posixpath.dirname(path) or "."
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -35,60 +40,52 @@ class FileSystem:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
         with self._create(path) as stream:
             stream.write(bytearray(text.encode()))
 
-    def concatenate(self, opening: str, origin: "FileSystem", parts: Iterable[str], path: str) -> None:
-        """Create a file, whole or not at all, from an opening text and the bytes of ``parts`` on ``origin``."""
+    def join_headed_files(self, parts: Iterable[str], path: str) -> None:
+        """Create a file, whole or not at all, from text files that start with the same line, which it gets once."""
         copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
         with self._create(path) as target:
-            target.write(bytearray(opening.encode()))
-            for part in parts:
-                stream = origin._fs.open(self._path(part))
-                try:
-                    copy(stream, target, COPY_BUFFER_BYTES, False)
-                finally:
-                    stream.close()
+            for number, part in enumerate(parts):
+                with closing(self._fs.open(self._path(part))) as source:
+                    if number > 0:
+                        source.readLine()
+                    copy(source, target, COPY_BUFFER_BYTES, False)
+
+    def publish(self, finished: str, path: str) -> None:
+        """Give a finished file or folder its final name. Nothing is ever replaced: ``path`` must not exist yet."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        if not self._fs.rename(self._path(finished), self._path(path)):
+            raise OSError(f"Could not create {path}")
 
     @contextmanager
     def draft(self, path: str) -> Iterator[str]:
-        """Yield a hidden path beside ``path``, and give it that name once the block has filled it.
-
-        Nothing is ever replaced: ``path`` must not exist yet.
-        """
-        if self.exists(path):
-            raise FileExistsError(path)
-        hidden = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        """Yield a hidden path beside ``path``, and publish it there once the block has filled it."""
+        hidden = f"{parent_of(path)}/.draft-{uuid.uuid4().hex}"
         yield hidden
-        if not self._fs.rename(self._path(hidden), self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.publish(hidden, path)
 
     def make_folder(self, folder: str) -> str:
         self._fs.mkdirs(self._path(folder))
         return folder
 
     def temporary_folder(self, parent: str) -> str:
-        """Make a new folder inside ``parent`` that goes away when the application ends."""
-        folder = self.make_folder(f"{parent}/scratch-{uuid.uuid4().hex}")
+        """Make a new hidden folder inside ``parent`` that goes away when the application ends."""
+        folder = self.make_folder(f"{parent}/.scratch-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def _create(self, path: str):
-        with self.draft(path) as hidden:
-            stream = self._fs.create(self._path(hidden), False)
-            try:
-                yield stream
-            finally:
-                stream.close()
+        with self.draft(path) as hidden, closing(self._fs.create(self._path(hidden), False)) as stream:
+            yield stream
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)

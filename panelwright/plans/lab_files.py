@@ -64,10 +64,10 @@ def ingest_swab_results(
 ) -> DataFrame:
     """Append the swab files that are not loaded yet, oldest instalment first, and return the whole results table."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    lines, store = tables.lines(SWAB_RESULTS.dataset), _appending(warehouse, SWAB_RESULTS, tidy_swab_results)
-    intake = Intake(warehouse, SWAB_RESULTS, lines)
+    store = _appending(warehouse, SWAB_RESULTS, tidy_swab_results)
+    intake = Intake(warehouse, SWAB_RESULTS, tables)
     for last_day in sorted(instalments):
-        intake.load_new(store, offered=lines.where(date_in_name() <= last_day))
+        intake.load_new(store, choose=lambda files, last_day=last_day: files.where(date_in_name() <= last_day))
     intake.load_new(store)
     return warehouse.read(SWAB_RESULTS.dataset)
 
@@ -78,11 +78,11 @@ def ingest_blood_results(spark: SparkSession, data_dir: str, warehouse_dir: str
     Returns the rows that this run added.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    lines, file_log = tables.lines(BLOOD_RESULTS.dataset), tables["file_log"]
+    file_log = tables["file_log"]
     settled = file_states(file_log).where(F.col("errored") | F.col("loaded"))
-    deliveries = Intake(warehouse, BLOOD_RESULTS, lines).load_new(
+    deliveries = Intake(warehouse, BLOOD_RESULTS, tables).load_new(
         _appending(warehouse, BLOOD_RESULTS),
-        offered=without_keys(lines, settled, "file_path"),
+        choose=lambda files: without_keys(files, settled, "file_path"),
         after_run=last_run_id(file_log),
     )
     added = [warehouse.read_batch(BLOOD_RESULTS.dataset, delivery.batch) for delivery in deliveries]
@@ -92,7 +92,7 @@ def ingest_blood_results(spark: SparkSession, data_dir: str, warehouse_dir: str
 def ingest_multiplex_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the three-virus plate files that are not loaded yet, and return the whole results table."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    intake = Intake(warehouse, MULTIPLEX_RESULTS, tables.lines(MULTIPLEX_RESULTS.dataset))
+    intake = Intake(warehouse, MULTIPLEX_RESULTS, tables)
     intake.load_new(_appending(warehouse, MULTIPLEX_RESULTS, summarise_wells))
     return warehouse.read(MULTIPLEX_RESULTS.dataset)
 
@@ -109,7 +109,7 @@ def reload_historical_blood(spark: SparkSession, data_dir: str, warehouse_dir: s
         results = blank_insufficient_samples(HISTORICAL_BLOOD.typed(delivery.records))
         warehouse.overwrite(dataset, results, batch=delivery.batch, archive=True)
 
-    intake = Intake(warehouse, HISTORICAL_BLOOD, tables.lines(dataset))
+    intake = Intake(warehouse, HISTORICAL_BLOOD, tables)
     run_id = intake.reload_all(store, after_run=last_run_id(file_log)).run_id
     processed = file_log.where(F.col("outcome") == "processed")
     earlier = retire_entries(processed.select("file_path", "run_id", "dataset_name", "currently_processed"), dataset)

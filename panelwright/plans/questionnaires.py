@@ -155,7 +155,7 @@ class Questionnaire:
     def ingest(self, tables: Tables, warehouse: Warehouse) -> DataFrame:
         """Load new files, then rewrite the tables ``<dataset>`` and ``<dataset>_extracted``."""
         dataset = self.layout.dataset
-        intake = Intake(warehouse, self.layout, tables.lines(dataset))
+        intake = Intake(warehouse, self.layout, tables)
         intake.load_new()
         harmonised, extracted = self.process(intake.all_records(), tables)
         return warehouse.overwrite_all({dataset: harmonised, f"{dataset}_extracted": extracted})[0]
@@ -197,7 +197,7 @@ def ingest_digital_responses(spark: SparkSession, data_dir: str, warehouse_dir:
 def ingest_json_submissions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the JSON web questionnaire and rewrite the table of flat responses from all forms loaded so far."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    intake = Intake(warehouse, SUBMISSIONS, tables.lines(SUBMISSIONS.dataset))
+    intake = Intake(warehouse, SUBMISSIONS, tables)
     intake.load_new()
     return warehouse.overwrite(SUBMISSIONS.dataset, harmonise_submissions(intake.all_records(), tables.rules))
 

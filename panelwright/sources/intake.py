@@ -7,13 +7,15 @@ stopped is completed by the next one without doubling a row.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.operators.joins import attach, without_keys
+from panelwright.operators.joins import attach, with_keys, without_keys
 from panelwright.session import run_together
+from panelwright.sources.tables import FileChoice, Tables, all_files
 from panelwright.sources.warehouse import OVERWRITE, Warehouse
 
 LEDGER_TABLE = "file_ledger"
@@ -53,10 +55,10 @@ class Delivery:
 class Intake:
     """Takes one dataset's files into the tables ``<dataset>_files`` (verdicts) and ``<dataset>_raw`` (records)."""
 
-    def __init__(self, warehouse: Warehouse, file_format: FileFormat, lines: DataFrame):
+    def __init__(self, warehouse: Warehouse, file_format: FileFormat, tables: Tables):
         self._warehouse = warehouse
         self._format = file_format
-        self._lines = lines
+        self._lines = partial(tables.lines, file_format.dataset)
         self._dataset = file_format.dataset
         self._verdict_table = f"{self._dataset}_files"
         self._raw_table = f"{self._dataset}_raw"
@@ -69,36 +71,37 @@ class Intake:
         self,
         store: Callable[[Delivery], object] | None = None,
         *,
-        offered: DataFrame | None = None,
+        choose: FileChoice = all_files,
         retry_rejected: bool = False,
         after_run: int = 0,
     ) -> list[Delivery]:
         """Load the files that no earlier run has covered, and return the deliveries that this call completed.
 
-        ``store`` writes a delivery onward under its batch name. ``offered`` narrows the run to the lines of some files,
+        ``store`` writes a delivery onward under its batch name. ``choose`` narrows the run to some files,
         ``retry_rejected`` looks again at files refused earlier, and run numbers continue after ``after_run``.
         """
-        due = self._unfinished_runs()
-        offered = self._lines if offered is None else offered
-        seen = self._warehouse.read_if_exists(self._verdict_table)
-        if seen is not None:
-            offered = without_keys(offered, seen.where("is_valid") if retry_rejected else seen, "file_path")
-        if seen is None or not offered.isEmpty():
-            due.append(self._open_run(offered, after_run, self._warehouse.append))
-
-        deliveries = []
-        for run_id in due:
-            delivery = self._receive(run_id, self._warehouse.append)
+        append, seen = self._warehouse.append, self._warehouse.read_if_exists(self._verdict_table)
+
+        def complete(run_id: int, lines: DataFrame) -> Delivery:
+            delivery = self._receive(run_id, lines, append)
             if store:
                 store(delivery)
-            self._warehouse.append(LEDGER_TABLE, delivery.ledger_entries(), batch=delivery.batch)
-            deliveries.append(delivery)
+            append(LEDGER_TABLE, delivery.ledger_entries(), batch=delivery.batch)
+            return delivery
+
+        def unseen(files: DataFrame) -> DataFrame:
+            return without_keys(choose(files), seen.where("is_valid") if retry_rejected else seen, "file_path")
+
+        deliveries = [complete(run_id, self._lines_of_run(run_id)) for run_id in self._unfinished_runs()]
+        new_lines = self._lines(choose if seen is None else unseen)
+        if seen is None or not new_lines.isEmpty():
+            deliveries.append(complete(self._open_run(new_lines, after_run, append), new_lines))
         return deliveries
 
     def reload_all(self, store: Callable[[Delivery], object], *, after_run: int = 0) -> Delivery:
         """Load every file afresh in place of the earlier loads, whose ledger entries are marked as not current."""
-        overwrite = self._warehouse.overwrite
-        delivery = self._receive(self._open_run(self._lines, after_run, overwrite), overwrite)
+        lines, overwrite = self._lines(), self._warehouse.overwrite
+        delivery = self._receive(self._open_run(lines, after_run, overwrite), lines, overwrite)
         store(delivery)
         entries = delivery.ledger_entries()
         if (ledger := self._warehouse.read_if_exists(LEDGER_TABLE)) is not None:
@@ -117,15 +120,19 @@ class Intake:
             unfinished.insert(0, int(write.batch))
         return unfinished
 
+    def _lines_of_run(self, run_id: int) -> DataFrame:
+        covered = self._warehouse.read_batch(self._verdict_table, run_id)
+        return self._lines(lambda files: with_keys(files, covered, "file_path"))
+
     def _open_run(self, lines: DataFrame, after_run: int, write: Callable[..., DataFrame]) -> int:
         run_id = max([after_run, *map(int, self._warehouse.batches(self._verdict_table))]) + 1
         write(self._verdict_table, self._format.check(lines), batch=run_id)
         return run_id
 
-    def _receive(self, run_id: int, write: Callable[..., DataFrame]) -> Delivery:
+    def _receive(self, run_id: int, lines: DataFrame, write: Callable[..., DataFrame]) -> Delivery:
         batch = _batch_name(self._dataset, run_id)
         verdicts = self._warehouse.read_batch(self._verdict_table, run_id)
-        accepted = attach(self._lines, verdicts.where("is_valid"), "file_path", how="inner")
+        accepted = attach(lines, verdicts.where("is_valid"), "file_path", how="inner")
         records, _ = run_together(
             self._warehouse.spark,
             lambda: write(self._raw_table, self._format.records(accepted), batch=batch),

@@ -3,9 +3,12 @@
 Working on lines lets one scan check and load any number of files, and lets a large file spread over many tasks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwright.filesystem import FileSystem
 from panelwright.functions.columns import ColumnOrName, as_column
 from panelwright.operators.joins import attach
 from panelwright.scratch import materialise
@@ -14,6 +17,7 @@ from panelwright.scratch import materialise
 UNDATED_FILE_TIME = "2022-10-03 00:00:00"
 
 _NAME_STAMP = r"_(\d{8}|\d{8}_\d{6}|\d{4}-\d{2}-\d{2}T\d{6})\.(?:csv|txt|json)\z"
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
 def dataset_of(path: ColumnOrName = "file_path") -> Column:
@@ -46,24 +50,31 @@ def landed_path(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -2), F.lit("+"), F.lit("%2B")))
 
 
-def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root/<dataset>/``, with its size and times. No content is read."""
-    files = spark.read.format("binaryFile").load(f"{root}/*")
-    return files.select(
+def list_landed_files(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """One row per file under ``root/<dataset>/``, with its ``location``, size and times. No content is read."""
+    has_folder = dataset is not None and FileSystem(spark, root).exists(f"{root}/{dataset}")
+    files = spark.read.load(f"{root}/{dataset}" if has_folder else root, "binaryFile", recursiveFileLookup=True)
+    listing = files.select(
         landed_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("path").alias("location"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     ).withColumn("upload_date", date_in_name())
+    return listing if dataset is None else listing.where(in_dataset(dataset))
 
 
-def read_landed_lines(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
-    """Read the text files under ``root/<dataset>/`` into numbered lines.
+def read_landed_lines(listing: DataFrame) -> DataFrame:
+    """Read the text files of a listing into numbered lines. Files left out of the listing are never opened.
 
     Large files are read in parallel blocks. Lines are counted within their block, and each block is then offset by
     the lines of the blocks before it, so no file has to pass through one task.
     """
+    # Spark holds the names of the files of any scan in one place, so fetching them adds no new limit.
+    locations = [_WILDCARD.sub(r"\\\g<0>", row.location) for row in listing.select("location").collect()]
+    if not locations:
+        return listing.select("file_path", F.lit(0).alias("line_no"), F.lit("").alias("line")).limit(0)
     lines = materialise(
-        spark.read.text(f"{root}/{dataset or '*'}").select(
+        listing.sparkSession.read.text(locations).select(
             landed_path(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),

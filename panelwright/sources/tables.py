@@ -1,5 +1,6 @@
 """The input tables of a study: one Parquet file or folder each, side by side in a data folder."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,13 @@ from panelwright.session import prepare
 from panelwright.sources.landing import in_dataset, list_landed_files, read_landed_lines
 from panelwright.sources.rules import CodingRules
 
+# Keeps the rows of some files, in any table that has a ``file_path``.
+FileChoice = Callable[[DataFrame], DataFrame]
+
+
+def all_files(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Tables:
     """Reads ``<data_dir>/<name>.parquet`` on first use: ``tables["participants"]``."""
@@ -41,15 +49,15 @@ class Tables:
     def rules(self) -> CodingRules:
         return CodingRules.from_table(self["coding_rules"])
 
-    def lines(self, dataset: str | None = None) -> DataFrame:
-        """The lines of the landed files, of one dataset or of all.
+    def lines(self, dataset: str | None = None, choose: FileChoice = all_files) -> DataFrame:
+        """The lines of the chosen landed files, of one dataset or of all.
 
         They come from the table ``inbox_lines``, or else straight from the files in ``<data_dir>/inbox``.
         """
         if "inbox_lines" not in self:
-            return read_landed_lines(self.spark, f"{self.data_dir}/inbox", dataset)
+            return read_landed_lines(choose(list_landed_files(self.spark, f"{self.data_dir}/inbox", dataset)))
         lines = self["inbox_lines"]
-        return lines if dataset is None else lines.where(in_dataset(dataset))
+        return choose(lines if dataset is None else lines.where(in_dataset(dataset)))
 
     def files(self) -> DataFrame:
         """One row per landed ``file_path``."""

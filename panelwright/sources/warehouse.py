@@ -7,6 +7,7 @@ files are never deleted; ``superseded`` lists the ones that housekeeping may tak
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -23,6 +24,8 @@ from panelwright.functions.columns import quoted
 from panelwright.operators.unions import require_same_types, union_all
 from panelwright.session import new_shared_path, prepare, run_together
 
+log = logging.getLogger(__name__)
+
 OVERWRITE, APPEND = "overwrite", "append"
 WRITE_LOG_SCHEMA = "table_name string, write_number int, mode string, batch string, written_at timestamp"
 
@@ -206,8 +209,9 @@ class Warehouse:
         batch = None if batch is None else _plain(str(batch))
         if batch is not None and batch in self.batches(table):
             return self.read_batch(table, batch)
-        taken = [int(name.partition("-")[0]) for name in self.files.names(self._folder(table))]
-        number = max(taken, default=0) + 1
+        # Folders of failed writes have no receipt, but their numbers are taken.
+        taken = filter(str.isdigit, (name.partition("-")[0] for name in self.files.names(self._folder(table))))
+        number = max(map(int, taken), default=0) + 1
         path = f"{self._folder(table)}/{number:08d}-{mode}" + ("" if batch is None else f"-{batch}")
         location = fill(path)
         receipt = {
@@ -220,6 +224,7 @@ class Warehouse:
             "schema": schema.jsonValue(),
         }
         self.files.write_text(f"{path}.json", json.dumps(receipt))
+        log.info("Wrote %s to %s", table, location)
         return self.spark.read.schema(schema).parquet(location)
 
 

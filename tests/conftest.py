@@ -4,13 +4,14 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from panelwright.operators.skew import MIN_SLICE_ROWS_SETTING
 from panelwright.session import build_session
 from panelwright.sources.warehouse import Warehouse
-from tests.support import read_records, write_table
+from tests.support import day, moment, read_records, write_table
 
 FIXED_TABLES = ("coding_rules", "postcode_areas", "population_projections")
 
@@ -28,6 +29,21 @@ NEVER_NULL = {
 }
 
 
+def edge_values(data_type: pa.DataType) -> list:
+    """Made-up values at the edges of a type, or of the study's cut-off dates."""
+    if pa.types.is_string(data_type):
+        return ["", " ", "yes", "N/A", 'a|b"c', "two\r\nlines", "\xe9\xa0\U0001f489", "0O0O"]
+    if pa.types.is_date(data_type):
+        return [
+            day(text) for text in ("1900-01-01", "2019-11-16", "2019-11-17", "2020-02-29", "2020-12-01", "2099-12-31")
+        ]
+    if pa.types.is_timestamp(data_type):
+        return [moment(text) for text in ("2020-12-01", "2021-08-31 23:59:59.999", "2022-05-20 21:30", "2023-04-11")]
+    if pa.types.is_floating(data_type):
+        return [float("nan"), 0.0, -1.0, 43.0]
+    return [[], [None]] if pa.types.is_list(data_type) else [None]
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -95,7 +111,7 @@ def empty_dir(make_study) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(make_study, small_dir) -> str:
-    """The small tables made awkward: nulls wherever allowed, repeated rows, and a third of rows under one key."""
+    """The small tables made awkward: nulls, edge values, repeated rows, and a third of rows under one key."""
     chance = random.Random(7)
     hot = {
         "survey_responses": ("participant_id", "household_id"),
@@ -107,10 +123,13 @@ def awkward_dir(make_study, small_dir) -> str:
     for table, kept in NEVER_NULL.items():
         records = read_records(small_dir, table)
         model = dict(records[len(records) // 2])
+        free = [field for field in pq.read_schema(f"{small_dir}/{table}.parquet") if field.name not in kept]
         for record in records:
             if chance.random() < 1 / 3:
                 record.update({name: model[name] for name in hot.get(table, ())})
-            record.update({name: None for name in record if name not in kept and chance.random() < 0.08})
+            for field in free:
+                if chance.random() < 0.14:
+                    record[field.name] = chance.choice([None, chance.choice(edge_values(field.type))])
         copies = chance.sample(records, len(records) // 10)
         if table == "survey_responses":
             records += [{**record, "row_id": 10**12 + n} for n, record in enumerate(copies + copies[:1] * 40)]

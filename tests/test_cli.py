@@ -17,6 +17,11 @@ def test_a_job_that_stores_nothing_is_stored_under_its_name(warehouse, small_dir
     assert "people_count" in capsys.readouterr().out
 
 
+def test_job_parameters_can_be_set(warehouse, small_dir):
+    main(["run", "random_review_sample", "--data", small_dir, "--warehouse", warehouse.root, "--set", "size=7"])
+    assert warehouse.read("work_sector_review").count() == 7
+
+
 def test_a_job_takes_its_configuration_from_a_file(warehouse, small_dir, tmp_path):
     config = tmp_path / "totals.toml"
     config.write_text(

@@ -29,11 +29,13 @@ def test_raking_gives_the_same_in_memory_and_on_the_cluster(spark):
     assert (weights[1] + weights[3], weights[2], weights[4]) == pytest.approx((70, 30, 0))
 
 
-def test_propensities_maximise_the_likelihood(spark, sample_dir):
-    rows = records_of(estimates.response_propensity(spark, sample_dir))
-    people = {person["participant_id"]: person for person in read_records(sample_dir, "participants")}
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_propensities_maximise_the_likelihood(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = records_of(estimates.response_propensity(spark, data_dir))
+    people = {person["participant_id"]: person for person in read_records(data_dir, "participants")}
     outcomes = defaultdict(list)
-    for response in read_records(sample_dir, "survey_responses"):
+    for response in read_records(data_dir, "survey_responses"):
         person = people.get(response["participant_id"], {})
         is_described = person.get("date_of_birth") and person["household_size"] is not None
         if is_described and person["sex"] in ("Female", "Male") and response["completion_status"] is not None:

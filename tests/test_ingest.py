@@ -9,7 +9,7 @@ import pytest
 from panelwright.plans import file_audit, lab_files, questionnaires, register_files
 from panelwright.sources.delimited import fields_of_line
 from panelwright.sources.intake import ERROR_TABLE, LEDGER_TABLE, Intake
-from panelwright.sources.landing import read_landed_lines
+from panelwright.sources.landing import list_landed_files, read_landed_lines
 from panelwright.sources.layouts import MULTIPLEX_RESULTS, PARTICIPANT_EXTRACT, SURVEY_V1
 from panelwright.sources.submissions import SUBMISSIONS, single_answers
 from panelwright.sources.tables import Tables
@@ -77,7 +77,7 @@ def test_a_stopped_reload_must_be_repeated_before_files_are_added(spark, warehou
     def interrupted(_delivery):
         raise ConnectionError("stopped")
 
-    intake = Intake(warehouse, MULTIPLEX_RESULTS, Tables(spark, make_study(PLATES)).lines())
+    intake = Intake(warehouse, MULTIPLEX_RESULTS, Tables(spark, make_study(PLATES)))
     with pytest.raises(ConnectionError):
         intake.reload_all(interrupted)
     with pytest.raises(RuntimeError, match="repeat it"):
@@ -89,7 +89,7 @@ def test_a_stopped_reload_must_be_repeated_before_files_are_added(spark, warehou
 def test_a_mended_file_can_be_tried_again(spark, warehouse, make_study):
     mended = PLATES | {"multiplex_results/short.csv": [PLATE_HEADER, "P2,A1,x,1,1,1"]}
     for files, retry, expected in ((PLATES, False, 2), (mended, False, 2), (mended, True, 3)):
-        intake = Intake(warehouse, MULTIPLEX_RESULTS, Tables(spark, make_study(files)).lines())
+        intake = Intake(warehouse, MULTIPLEX_RESULTS, Tables(spark, make_study(files)))
         intake.load_new(retry_rejected=retry)
         assert intake.all_records().count() == expected
 
@@ -192,11 +192,29 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     (tmp_path / "notes").mkdir()
-    (tmp_path / "notes" / "a b+c.txt").write_text("".join(f"line {n}\n" for n in range(1, 2001)))
+    (tmp_path / "notes" / "a b+c[1].txt").write_text("".join(f"line {n}\n" for n in range(1, 2001)))
     (tmp_path / "notes" / "small.txt").write_text("line 1\n\nline 3")
-    expected = [("notes/a b+c.txt", n, f"line {n}") for n in range(1, 2001)]
+    expected = [("notes/a b+c[1].txt", n, f"line {n}") for n in range(1, 2001)]
     expected += [("notes/small.txt", 1, "line 1"), ("notes/small.txt", 2, ""), ("notes/small.txt", 3, "line 3")]
-    assert rows_of(read_landed_lines(session, str(tmp_path))) == expected
+    assert rows_of(read_landed_lines(list_landed_files(session, str(tmp_path)))) == expected
+
+
+def test_only_new_files_of_a_real_folder_are_opened(spark, warehouse, tmp_path, monkeypatch):
+    opened = []
+
+    def read(listing):
+        opened.append({path for (path,) in rows_of(listing, "file_path")})
+        return read_landed_lines(listing)
+
+    monkeypatch.setattr("panelwright.sources.tables.read_landed_lines", read)
+    (tmp_path / "inbox").mkdir()
+    deliveries = [{}, PLATES, {}, LATE_PLATE]
+    for files, expected in zip(deliveries, (0, 2, 2, 3), strict=True):
+        for path, lines in files.items():
+            (tmp_path / "inbox" / path).parent.mkdir(exist_ok=True)
+            (tmp_path / "inbox" / path).write_text("\r\n".join(lines))
+        assert lab_files.ingest_multiplex_results(spark, str(tmp_path), warehouse.root).count() == expected
+    assert opened == [set(files) for files in deliveries]
 
 
 def test_real_files_give_the_same_as_their_table_of_lines(spark, small_dir, tmp_path):
