@@ -52,27 +52,30 @@ def blend_projections(projections: DataFrame, month: int) -> DataFrame:
     return both.select(*keys, "region_code", blended.alias("population"))
 
 
+def population_margins(projections: DataFrame) -> tuple[Margin, Margin]:
+    """The current edition's totals of the ages that the study covers: by sex and age group, and by region."""
+    labels = {"sex": recode("sex", SEXES), "age_group": age_band_number("age")}
+    people = projected_people(projections, "current").withColumns(labels).dropna(subset="age_group")
+
+    def margin(*keys: str) -> Margin:
+        return Margin(keys, people.groupBy(*keys).agg(F.sum("people").alias("target")))
+
+    return margin("sex", "age_group"), margin("region_code")
+
+
 def calibrate(participants: DataFrame, household_samples: DataFrame, projections: DataFrame, passes: int) -> DataFrame:
-    """Add a ``start_weight``, and the ``weight`` raked to the totals by sex and age group and then by region."""
-    people = projected_people(projections, "current").withColumns(
-        {"sex": recode("sex", SEXES), "age_group": age_band_number("age")}
-    )
-    people = people.dropna(subset="age_group")
-    margins = [
-        Margin(keys, people.groupBy(*keys).agg(F.sum("people").alias("target")))
-        for keys in (["sex", "age_group"], ["region_code"])
-    ]
-
-    grouped = participants.withColumn("age_group", age_band_number(age_on("date_of_birth", F.lit(CALIBRATION_DAY))))
-    covered = with_keys(
-        grouped.where(F.col("age_group").isNotNull() & F.col("sex").isin(*SEXES.values())), people, "region_code"
-    )
+    """Give those whom the totals cover their household's ``start_weight``, else 1, and a raked ``weight``."""
+    by_kind, by_region = population_margins(projections)
+    age_group = age_band_number(age_on("date_of_birth", F.lit(CALIBRATION_DAY)))
+    described = participants.withColumn("age_group", age_group).dropna(subset="age_group")
+    covered = with_keys(described.where(F.col("sex").isin(*SEXES.values())), by_region.targets, "region_code")
+
     design = F.col("previous_swab_weight")
-    usable = household_samples.where((design > 0) & (design < float("inf"))).select(
-        "household_id", design.alias("start_weight")
+    usable = household_samples.where((design > 0) & (design < float("inf")))
+    started = attach(covered, usable.select("household_id", design.alias("start_weight")), "household_id")
+    return rake(
+        started.fillna({"start_weight": 1.0}), "start_weight", [by_kind, by_region], passes=passes, name="weight"
     )
-    started = attach(covered, usable, "household_id").fillna({"start_weight": 1.0})
-    return rake(started, "start_weight", margins, passes=passes, name="weight")
 
 
 def swab_tests(responses: DataFrame, lab_results: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
 from panelwright.functions.recode import first_match
-from panelwright.functions.rowwise import all_known
+from panelwright.functions.rowwise import any_missing
 from panelwright.operators.joins import attach
 from panelwright.operators.reshape import distinct_values
 
@@ -146,13 +146,8 @@ class LooseLayout:
         positions = {
             name: F.nullif(F.array_position(meanings, name), F.lit(0)).cast("int") for name in self.heading_patterns
         }
-        reason = first_match(
-            (F.col("header").isNull(), "no header found"),
-            (
-                ~all_known(positions.values()),
-                F.concat(F.lit("unrecognised header: "), F.array_join("header.fields", ", ")),
-            ),
-        )
+        unrecognised = F.concat(F.lit("unrecognised header: "), F.array_join("header.fields", ", "))
+        reason = F.when(any_missing(positions.values()), F.coalesce(unrecognised, F.lit("no header found")))
         return files.select(
             "file_path",
             F.col("header.line_no").alias("header_line"),

@@ -94,6 +94,8 @@ def test_the_analysis_table_brings_all_steps_together(spark, warehouse, make_stu
         }
 
     first = visit("P1-a", "2021-09-01", job_title="ward nurse!", sex="Male", swab_barcode="oks-2345", ethnicity="Irish")
+    first["samples_taken_datetime"] = first["visit_datetime"]
+    sample = {"sample_date": day("2020-01-01"), "batch_number": 1, "area_code": "A"}
     data_dir = make_study(
         survey_responses=[
             first,
@@ -107,6 +109,13 @@ def test_the_analysis_table_brings_all_steps_together(spark, warehouse, make_stu
         ],
         participants=[{"participant_id": "P1", "date_of_birth": day("1980-01-01"), "country": "Wales"}],
         occupation_codes=[{"job_title": "Ward Nurse!", "code": "2231", "origin": "coder"}],
+        lab_results=[
+            {"barcode": "OKS00002345", "test_type": "swab", "received_at": moment(when), "swab_result": result}
+            for when, result in (("2021-09-02", "Void"), ("2021-09-03", "Positive"))
+        ],
+        household_samples=[{"household_id": n, **sample} for n in (1, 2)],
+        addresses=[{"address_id": n, "postcode": "ZZ1 1ZZ"} for n in range(8)],
+        postcode_areas=[{"postcode": "ZZ1 1ZZ", "area_code": "A"}],
     )
     table = stages.build_analysis_table(spark, data_dir, warehouse.root)
     per_visit = ("duplicate_count", "visit_order", "visit_number", "swab_barcode", "had_covid", "onset_date_text")
@@ -114,8 +123,8 @@ def test_the_analysis_table_brings_all_steps_together(spark, warehouse, make_stu
         1: (2, 1, 1, "OKS00002345", None, None),
         3: (1, 2, 4, None, "Yes", "20sep2021"),
     }
-    per_person = ("sex", "ethnicity_white", "job_title", "occupation_code", "age_group")
-    assert set(rows_of(table, *per_person)) == {("Female", "White", "WARD NURSE", "2231", "35-49")}
-    assert [
-        rows_of(warehouse.read(f"analysis_{name}"), "row_id") for name in ("withdrawn", "invalid")
-    ] == [[(4,)], [(5,)]]
+    assert by_key(table, "row_id", "swab_match_result") == {1: "Positive", 3: None}
+    per_person = ("sex", "ethnicity_white", "job_title", "occupation_code", "age_group", "swab_weight")
+    assert set(rows_of(table, *per_person)) == {("Female", "White", "WARD NURSE", "2231", "35-49", 4.0)}
+    assert rows_of(warehouse.read("analysis_withdrawn"), "row_id") == [(4,)]
+    assert rows_of(warehouse.read("analysis_invalid"), "row_id") == [(5,)]

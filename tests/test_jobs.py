@@ -1,14 +1,22 @@
-"""Every job, on the sample tables, on awkward ones and on empty ones; against its plain SQL where it has some."""
+"""Every job on the sample tables, on awkward ones and on empty ones.
+
+It must return what its plain SQL gives, where it has some, and write exactly the tables that it is documented to.
+"""
 
 import importlib
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from panelwright.cli import find_jobs
+from panelwright.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of
 
 JOBS = find_jobs()
+CATALOGUE = Path(__file__).parents[1] / "JOBS.md"
 INPUTS = ("sample", "awkward", "empty")
 
 
@@ -16,12 +24,20 @@ def plain_sql(name: str) -> str | None:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
 
 
+def documented_tables(name: str) -> set[str]:
+    """The tables that the catalogue of jobs lists in its last column."""
+    (row,) = (line for line in CATALOGUE.read_text().splitlines() if line.startswith(f"| `{name}` |"))
+    return set(re.findall(r"`([^`]+)`", row.split("|")[-2]))
+
+
 def check(spark, data_dir: str, name: str) -> None:
-    result = JOBS[name](spark, data_dir)
+    job, warehouse = JOBS[name], Warehouse(spark)
+    result = job(spark, data_dir, *([warehouse.root] if "warehouse_dir" in inspect.signature(job).parameters else []))
     if sql := plain_sql(name):
         assert_matches_sql(result, data_dir, sql)
     else:
         rows_of(result)
+    assert {re.sub(r"\d{8}_\d{6}$", "<time>", table) for table in warehouse.tables()} == documented_tables(name)
 
 
 @pytest.fixture(scope="module")
