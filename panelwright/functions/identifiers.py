@@ -33,14 +33,17 @@ def home_visit_barcode(barcode: ColumnOrName) -> Column:
 
     Look-alike characters are put right on both sides: 0 and Q for O in the prefix, O and I for 0 and 1 in the serial.
     """
+    barcode, known = as_column(barcode), "|".join(KIT_PREFIXES)
     text = upper_alphanumeric(barcode)
     ending = rf"[0-9OI]{{{SHORTEST_SERIAL},{SERIAL_LENGTH}}}\z"
     typed_serial = F.regexp_extract(text, ending, 0)
     typed_prefix = F.translate(F.regexp_replace(text, ending, ""), "0Q", "OO")
-    prefix = F.regexp_replace(typed_prefix, rf"^(?!(?:{'|'.join(KIT_PREFIXES)})\z).*", KIT_PREFIXES[0])
+    prefix = F.regexp_replace(typed_prefix, rf"^(?!(?:{known})\z).*", KIT_PREFIXES[0])
     digits = F.lpad(F.translate(typed_serial, "OI", "01"), SERIAL_LENGTH, "0")
     serial = F.regexp_replace(digits, f"^[^{SERIAL_FIRST_DIGITS}]", "0")
-    return F.when(typed_serial.rlike("[^0]"), F.concat(prefix, serial))
+    # Most barcodes need no repair, and one match settles them.
+    flawless = rf"^(?:{known})(?!0+\z)[{SERIAL_FIRST_DIGITS}][0-9]{{{SERIAL_LENGTH - 1}}}\z"
+    return F.when(barcode.rlike(flawless), barcode).when(typed_serial.rlike("[^0]"), F.concat(prefix, serial))
 
 
 def confirmed_barcode(issued: ColumnOrName, is_correct: ColumnOrName, entered: ColumnOrName) -> Column:
@@ -52,7 +55,9 @@ def clean_postcode(postcode: ColumnOrName) -> Column:
     """A postcode in seven characters: the outward part padded to four, then the inward three; else null."""
     text = upper_alphanumeric(postcode)
     outward = F.substring(text, 1, F.length(text) - 3)
-    return F.when(F.length(text).between(3, 7), F.concat(F.rpad(outward, 4, " "), F.substring(text, -3, 3)))
+    # A null part blanks the result. Inside a condition instead, the text would be cleaned anew at each mention.
+    null_if_wrong_length = F.when(F.length(text).between(3, 7), "")
+    return F.concat(F.rpad(outward, 4, " "), F.substring(text, -3, 3), null_if_wrong_length)
 
 
 def outward_postcode(cleaned: ColumnOrName) -> Column:

@@ -18,6 +18,8 @@ from panelwright.functions.rowwise import all_known, all_missing
 from panelwright.operators.skew import find_oversized_keys
 from panelwright.operators.unions import union_all
 
+MAX_FETCHED_ROWS = 20_000
+
 # Column names that both sides share, or a map from the lookup's column to the rows' column or expression.
 JoinKeys = str | Sequence[str] | Mapping[str, ColumnOrName]
 
@@ -44,12 +46,18 @@ def attach(
     Keys are always compared null-safely, which makes Spark shuffle the lookup afresh, so the join can be split.
     Unless ``nulls_match``, the lookup's null keys are dropped first.
     """
-    own_keys = on if isinstance(on, Mapping) else {name: name for name in as_names(on)}
+    own_keys = dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
     hidden = {name: f"_key_{i}" for i, name in enumerate(own_keys)}
-    usable = lookup if nulls_match else lookup.where(all_known(own_keys))
-    conditions = [as_column(own).eqNullSafe(F.col(hidden[name])) for name, own in own_keys.items()]
-    condition = all_of(conditions if where is None else [*conditions, where])
-    return rows.join(usable.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+    # Left in the condition, an expression would be worked out again for every comparison of the join's sort.
+    computed = {f"{hidden[name]}_own": own for name, own in own_keys.items() if isinstance(own, Column)}
+    conditions = [
+        as_column(own if isinstance(own, str) else f"{hidden[name]}_own").eqNullSafe(F.col(hidden[name]))
+        for name, own in own_keys.items()
+    ]
+    left = rows.withColumns(computed) if computed else rows
+    right = (lookup if nulls_match else lookup.where(all_known(own_keys))).withColumnsRenamed(hidden)
+    joined = left.join(right, all_of(conditions if where is None else [*conditions, where]), how)
+    return joined.drop(*hidden.values(), *computed)
 
 
 def with_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, *, nulls_match: bool = False) -> DataFrame:
@@ -62,10 +70,19 @@ def without_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, *, nulls_match
     return attach(rows, other.select(*as_names(on)).distinct(), on, how="left_anti", nulls_match=nulls_match)
 
 
+def fetch_if_small(lookup: DataFrame, max_rows: int = MAX_FETCHED_ROWS) -> DataFrame:
+    """Compute a lookup that is probably small now, and return it as constant rows if it is; else as it came.
+
+    Spark takes a summary of a large table to be large, and would shuffle the other side of a join before finding out.
+    """
+    fetched = lookup.limit(max_rows + 1).toArrow()
+    return lookup.sparkSession.createDataFrame(fetched) if fetched.num_rows <= max_rows else lookup
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, null being a key like any other, without gathering a group in one task."""
     totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return attach(rows, totals, keys, nulls_match=True)
+    return attach(rows, fetch_if_small(totals), keys, nulls_match=True)
 
 
 def merge_lookup(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import any_of
 from panelwright.functions.recode import first_match
-from panelwright.operators.joins import attach, with_group_totals, with_keys
+from panelwright.operators.joins import attach, with_keys
 from panelwright.operators.unions import union_all
 from panelwright.sources.delimited import check_files
 from panelwright.sources.intake import ERROR_TABLE, error_entries, file_states
@@ -36,8 +36,8 @@ def decide_files(files: DataFrame, file_log: DataFrame, first_day: date, last_da
     decided = attach(dated, file_states(file_log), "file_path").select(*dated.columns, decision.alias("decision"))
     usable = F.when(F.col("decision").isin("processed", "selected"), F.struct("upload_date", "file_path"))
     is_pick = (F.col("decision") == "selected") & (F.col("file_path") == F.col("latest.file_path"))
-    with_latest = with_group_totals(decided, ["dataset"], latest=F.max(usable))
-    return with_latest.withColumn("latest_only_pick", is_pick).drop("latest")
+    latest = decided.groupBy("dataset").agg(F.max(usable).alias("latest"))
+    return attach(decided, latest, "dataset").withColumn("latest_only_pick", is_pick).drop("latest")
 
 
 def reconcile_files(lines: DataFrame, file_log: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import multimode
 
 import pytest
 
 from panelwright.operators.donors import Similarity, donor_pools
 from panelwright.operators.imputation import Target, impute_by_mode, impute_from_donors
 from panelwright.plans import demographics, imputation
-from tests.support import by_key, day, moment, read_records, rows_of, table_of
+from tests.support import by_key, day, moment, read_records, records_of, rows_of, table_of
 
 
 def nearest(profile: tuple, donors: list[tuple[tuple, object]]) -> list:
@@ -189,3 +190,60 @@ def test_demographics_are_settled_imputed_and_then_kept(spark, warehouse, make_s
     )
     housemate = by_key(second, "participant_id", *columns, "date_of_birth")["housemate"]
     assert housemate == ("White", "mode", "Male", None, "donor", imputed_birth)
+
+
+def profiles_by_hand(data_dir: str) -> dict[str, dict]:
+    """Each participant's newest answers, their geography and their broad ethnicity as reported."""
+
+    def oldest_first(row: dict) -> tuple:
+        return row["survey_version"], row["visit_datetime"] or moment("0001-01-01"), row["row_id"]
+
+    answers = ("sex", "date_of_birth", "ethnicity", "work_status", "household_id")
+    people = defaultdict(lambda: dict.fromkeys(answers))
+    for row in sorted(read_records(data_dir, "survey_responses"), key=oldest_first):
+        if row["participant_id"] is not None:
+            people[row["participant_id"]].update({name: row[name] for name in answers if row[name] is not None})
+    samples = {sample["household_id"]: sample for sample in read_records(data_dir, "household_samples")}
+    rules = [rule for rule in read_records(data_dir, "coding_rules") if rule["rule_set"] == "ethnic_group"]
+    sides = {rule["match_text"]: "White" if rule["label"] == "White" else "Non-White" for rule in rules}
+    for person in people.values():
+        sample = samples.get(person["household_id"], {})
+        person.update(area=sample.get("area_code"), region=sample.get("region_code"))
+        person["side"] = "Non-White" if person["ethnicity"] is None else sides.get(person["ethnicity"])
+    return people
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_imputed_demographics_come_only_from_fitting_donors(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    people = profiles_by_hand(data_dir)
+    found = {row["participant_id"]: row for row in records_of(demographics.transform_demographics(spark, data_dir))}
+    assert found.keys() == people.keys()
+    for name, person in people.items():
+        person["final_side"] = found[name]["ethnicity_white"]
+    births = [((p["region"], p["work_status"]), p["date_of_birth"]) for p in people.values() if p["date_of_birth"]]
+
+    def known_among_equals(value: str, person: dict, *keys: str) -> list:
+        return [p[value] for p in people.values() if p[value] is not None and all(p[k] == person[k] for k in keys)]
+
+    for name, person in people.items():
+        row = found[name]
+        allowed_sides, allowed_sexes = {(person["side"], None)}, {(person["sex"], None)}
+        if person["side"] is None:
+            modes = multimode(known_among_equals("side", person, "household_id"))
+            if len(modes) == 1 and person["household_id"] is not None:
+                allowed_sides = {(modes[0], "mode")}
+            elif pool := known_among_equals("side", person, "area"):
+                allowed_sides = {(side, "donor") for side in pool}
+        if person["sex"] is None and (pool := known_among_equals("sex", person, "final_side", "region")):
+            allowed_sexes = {("Female" if sex == "Female" else "Male", "distribution") for sex in pool}
+        assert (row["ethnicity_white"], row["ethnicity_method"]) in allowed_sides
+        assert (row["sex"], row["sex_method"]) in allowed_sexes
+
+        if person["date_of_birth"]:
+            assert (row["date_of_birth"], row["birth_method"]) == (person["date_of_birth"], None)
+        else:
+            pool = nearest((person["region"], person["work_status"]), births)
+            assert row["birth_method"] == "donor"
+            assert row["date_of_birth"].year in {born.year for born in pool}
+            assert row["date_of_birth"].month in {born.month for born in pool}

@@ -58,6 +58,13 @@ def test_linking_both_ways_is_a_full_outer_join(left, right):
     assert rows_of(joins.link_both_ways(left, other, "k"), *columns) == rows_of(left.join(other, "k", "full"), *columns)
 
 
+def test_a_lookup_is_fetched_only_up_to_a_size(right):
+    assert joins.fetch_if_small(right, max_rows=3) is right
+    fetched = joins.fetch_if_small(right.distinct(), max_rows=4)
+    assert fetched.isLocal()
+    assert rows_of(fetched) == rows_of(right)
+
+
 def test_repeated_lookup_keys_are_refused(left, right):
     joins.require_unique_keys(right, ["k"], "Cohorts")
     with pytest.raises(ValueError, match=r"Cohorts repeats its key \(k\)"):
