@@ -19,6 +19,8 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, and yield to whatever a session sets itself.
 PREFERRED_SETTINGS = {
+    # Skew is judged by compressed size, and a heap of copies compresses far better than ordinary rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Filters on times can then skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Wide tables give generated methods that are too long for the JVM to compile; Spark then splits them instead.

@@ -61,3 +61,23 @@ def start(
     finally:
         for key in borrowed:
             spark.conf.unset(key)
+
+
+def start_updates(
+    aggregated: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    store: Callable[[DataFrame, int], None],
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand the groups that each batch has touched to ``store``, which writes ``table`` under the batch's number."""
+
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in warehouse.batches(table):
+            # The rows are stored already, but Spark needs the batch computed again to restore its state.
+            touched.write.format("noop").mode("append").save()
+        else:
+            store(touched, batch_id)
+
+    return start(aggregated, warehouse, table, handle, mode="update", every=every)

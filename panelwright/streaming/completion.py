@@ -1,4 +1,8 @@
-"""Keeping completion counts current as responses arrive."""
+"""Keeping completion counts current as responses arrive.
+
+The stream remembers every form that it has seen, and each batch adds its new ones to the stored counts. Forms are
+remembered by an aggregate rather than by ``dropDuplicates``, which would send all copies of a form to one task.
+"""
 
 from datetime import date
 
@@ -9,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelwright.functions.dates import period_start
 from panelwright.plans.completion import MEASURES, PERIOD_DAYS
 from panelwright.sources.warehouse import Warehouse
-from panelwright.streaming.batches import start
+from panelwright.streaming.batches import start_updates
 
 COUNTS_TABLE = "completion_counts"
 
@@ -20,21 +24,27 @@ FIRST_PERIOD = date(2022, 7, 5)
 FORM_COLUMNS = ("visit_id", "visit_datetime", "completion_status", "form_language")
 
 
-def count_by_period(responses: DataFrame) -> DataFrame:
-    """The distinct dated forms per period and language. Works on a table or on a stream."""
-    forms = responses.select(*FORM_COLUMNS).dropna(subset=["visit_datetime", "completion_status"]).dropDuplicates()
-    period = period_start("visit_datetime", F.lit(FIRST_PERIOD), PERIOD_DAYS).alias("period_start")
-    return forms.groupBy(period, "form_language").agg(
-        F.count("*").alias("responses"),
-        *(F.count_if(F.col("completion_status") == status).alias(f"{name}_count") for name, status in MEASURES.items()),
+def add_to_counts(forms: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Count distinct forms per period and language, on top of earlier counts if there are any."""
+    status = F.col("completion_status")
+    tallies = {"responses": F.lit(True), **{f"{name}_count": status == wanted for name, wanted in MEASURES.items()}}
+    entries = forms.select(
+        period_start("visit_datetime", F.lit(FIRST_PERIOD), PERIOD_DAYS).alias("period_start"),
+        "form_language",
+        *(applies.cast("bigint").alias(name) for name, applies in tallies.items()),
     )
+    everything = entries if counts is None else entries.unionByName(counts)
+    return everything.groupBy("period_start", "form_language").agg(*(F.sum(name).alias(name) for name in tallies))
 
 
 def follow_completion(responses: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Rewrite ``completion_counts``, which has a few rows per period, after every batch."""
+    # In a stream this is the time of the batch, which Spark logs and uses again if it replays the batch.
+    dated = responses.dropna(subset=["visit_datetime", "completion_status"]).withColumn("seen", F.current_timestamp())
+    forms = dated.groupBy(*FORM_COLUMNS).agg((F.min("seen") == F.max("seen")).alias("is_new"))
 
-    def handle(counts: DataFrame, _batch_id: int) -> None:
-        # A replayed batch must be computed again to restore the state; it then writes the same counts.
-        warehouse.overwrite(COUNTS_TABLE, counts)
+    def store(touched: DataFrame, batch_id: int) -> None:
+        counts = add_to_counts(touched.where("is_new"), warehouse.read_if_exists(COUNTS_TABLE))
+        warehouse.overwrite(COUNTS_TABLE, counts, batch=batch_id)
 
-    return start(count_by_period(responses), warehouse, COUNTS_TABLE, handle, mode="complete", every=every)
+    return start_updates(forms, warehouse, COUNTS_TABLE, store, every=every)

@@ -12,7 +12,7 @@ from panelwright.operators import fills
 from panelwright.operators.dedupe import keep_first
 from panelwright.operators.timeline import VISITS
 from panelwright.sources.warehouse import Warehouse
-from panelwright.streaming.batches import start
+from panelwright.streaming.batches import start_updates
 
 STATE_TABLE = "participant_state"
 LATEST_ANSWERS = ("sex", "work_status", "job_title")
@@ -36,16 +36,12 @@ def follow_participants(
 ) -> StreamingQuery:
     """Insert new participants into ``participant_state`` and update known ones after every batch."""
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in warehouse.batches(STATE_TABLE):
-            # The rows are stored already, but Spark needs the batch computed again to restore its state.
-            changed.write.format("noop").mode("append").save()
-            return
+    def store(changed: DataFrame, batch_id: int) -> None:
         warehouse.append(STATE_TABLE, changed.withColumn("version", F.lit(batch_id).cast("bigint")), batch=batch_id)
         if (batch_id + 1) % compact_every == 0:
             warehouse.overwrite(STATE_TABLE, _newest_versions(warehouse))
 
-    return start(participant_state(responses), warehouse, STATE_TABLE, handle, mode="update", every=every)
+    return start_updates(participant_state(responses), warehouse, STATE_TABLE, store, every=every)
 
 
 def current_participants(warehouse: Warehouse) -> DataFrame:
