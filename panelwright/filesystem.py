@@ -25,6 +25,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
         if not self.exists(folder):
@@ -44,9 +48,12 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         with self._create(path) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def join_headed_files(self, parts: Iterable[str], path: str) -> None:
         """Create a file, whole or not at all, from text files that start with the same line, which it gets once."""
