@@ -38,7 +38,7 @@ _STRIP_WORDS = 128
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that stands for a licence. A span must be ``similarity`` like it, and hold the words it ``requires``."""
+    """The wording of a licence. A span must be ``similarity`` like it, and hold the words that it ``requires``."""
 
     name: str
     label: str
@@ -91,7 +91,7 @@ def standard_templates() -> list[Template]:
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, *, text: str = "text") -> DataFrame:
-    """Add ``n_words`` and ``licenses``: each verified span's words (from 0, without the end), template, label and score.
+    """Add ``n_words`` and ``licenses``: each span's words (from 0, without the end), template, label and score.
 
     Spans are sorted by position, and may overlap: a notice holds the name of its licence. Null and empty texts have no
     words and no spans. Texts of any length are scanned whole, repeated rows get the same result, and columns with the

@@ -86,9 +86,10 @@ def drop_duplicates(
 
 def _classes_of_several(docs: DataFrame, likeness: Likeness, key: str, text: str) -> DataFrame:
     """``text_key, class_id, class_size, kept_text`` for each distinct text in a class of more than one row."""
-    rows = docs.select(as_column(key).alias("id"), content_key(utf8(text)).alias("text_key"), as_column(text).alias("text"))
+    rows = docs.select(as_column(key), content_key(utf8(text)), as_column(text)).toDF("id", "text_key", "text")
     sketched = measure_texts(rows, "text", "weight long, buckets array<long>", partial(_sketch, likeness=likeness))
-    distinct = sketched.groupBy("text_key", "weight", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+    copies = sketched.groupBy("text_key", "weight", "buckets")
+    distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     # The numbers are stored before anything uses them, so a repeated task cannot change them.
     texts = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 

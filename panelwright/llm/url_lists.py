@@ -1,4 +1,4 @@
-"""URL filtering against lists that change over time: each capture is judged by the entries in force when it was fetched.
+"""URL filtering against changing lists: each capture is judged by the entries in force when it was fetched.
 
 A list is a history of dated entries. They become intervals of validity, and an as-of join finds the interval that each
 capture falls into. The join sorts captures in among the intervals of their pattern, so its cost is the sum of the two
@@ -53,7 +53,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     history = Timeline.of(changes, ["list_name", "pattern"], ["valid_from"])
     ended = history.scan(changes, superseded_at=running.following("valid_from"))
     valid_to = F.least("superseded_at", "ruling.expires_at").alias("valid_to")
-    intervals = ended.select("list_name", "pattern", "host_depth", "path_depth", "ruling.action", "valid_from", valid_to)
+    intervals = ended.select(*changes.drop("ruling", "valid_from").columns, "ruling.action", "valid_from", valid_to)
     return intervals.where((F.col("action") != "remove") & _still_valid(F.col("valid_from"), F.col("valid_to")))
 
 
@@ -88,7 +88,7 @@ def apply_url_lists(
 
 
 def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pair each capture with the listed patterns that cover it. Those deeper than any listed one are not spelled out."""
+    """Pair each capture with the listed patterns that cover it. Deeper ones are not even spelled out."""
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).fillna(0).first()
     parts = captures.withColumns({"labels": _host_labels(F.col("url")), "segments": _path_segments(F.col("url"))})
     label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max(host_depth, 1))))

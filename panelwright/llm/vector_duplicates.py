@@ -92,7 +92,7 @@ def link_vectors(
     hashing: CrossPolytope = STANDARD,
     tile_values: int = 1 << 19,
 ) -> DataFrame:
-    """Add ``n_links`` to other rows, ``component_id`` (the smallest key that links reach) and ``kept`` (it is that key).
+    """Add ``n_links`` to other rows, ``component_id``, the smallest key that links reach, and ``kept`` for that key.
 
     No link is below the threshold. The standard hashing finds over 99% of pairs at 0.9, and more of closer ones.
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing, and those of different
@@ -157,7 +157,7 @@ def _hash_all(vectors: pa.Array, hashing: CrossPolytope) -> pa.Array:
 
 
 def _link(members: pa.RecordBatch, bounds: np.ndarray, threshold: float, hashing: CrossPolytope) -> pa.RecordBatch:
-    """For each member with links that count in its tile: the rows that they lead to, and a root of what they connect."""
+    """For each member with links that count in its tile: how many rows they lead to, and the root of its group."""
     (values, value_bounds), meetings = _unit_vectors(members["vector"]), Meetings(members)
     visited = members["buckets"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
     buckets, copies = members["bucket"].to_numpy(), members["copies"].to_numpy()

@@ -131,7 +131,8 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
     if not (opening := next(_by_bytes(((len(record), record) for record in records), _TRAINING_BYTES), None)):
         return
     try:
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, [own[:_TRAINING_BYTES] for own in opening], k=512, d=8)
+        samples = [record[:_TRAINING_BYTES] for record in opening]
+        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=512, d=8)
     except zstandard.ZstdError:
         # A handful of records is too few to learn from, and the format lets a file do without.
         dictionary = None

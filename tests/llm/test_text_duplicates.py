@@ -59,7 +59,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, likeness):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 9)]
     weights = list(map(plain_weights, texts))
     pairs = combinations(range(len(texts)), 2)
-    roots = components_of(len(texts), [(i, j) for i, j in pairs if plain_similarity(weights[i], weights[j]) > 0.8 - 1e-9])
+    links = [(i, j) for i, j in pairs if plain_similarity(weights[i], weights[j]) > 0.8 - 1e-9]
+    roots = components_of(len(texts), links)
     found = by_key(classify_duplicates(documents(spark, texts), likeness), "doc_id", "class_id", "class_size")
     assert found == {n: (root, roots.count(root)) for n, root in enumerate(roots)}
     assert roots[-1] == 170 and 20 < len(set(roots[:150])) < 100
@@ -73,7 +74,8 @@ def test_the_threshold_itself_links(spark):
 
 def test_short_long_and_missing_texts(spark):
     long = prose(0, 300_000)
-    texts = [None, "", "?!", "!?", "Two words", "two, WORDS", "two others", long, "x " + long, long[:900_000] + prose(1, 10**5)]
+    texts = [None, "", "?!", "!?", "Two words", "two, WORDS", "two others"]
+    texts += [long, "x " + long, long[:900_000] + prose(1, 10**5)]
     found = by_key(classify_duplicates(documents(spark, texts)), "doc_id", "class_id")
     assert list(found.values()) == [0, 0, 2, 3, 4, 4, 6, 7, 7, 9]
 

@@ -38,7 +38,8 @@ def test_document_labels_teach_it_to_find_the_sentence(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    ((score, offending),) = rows_of(score_toxicity(documents(spark, ["blorp. w1. snarfwit"]), model), "score", "offending")
+    scored = score_toxicity(documents(spark, ["blorp. w1. snarfwit"]), model)
+    ((score, offending),) = rows_of(scored, "score", "offending")
     assert len(offending) == 2
     assert 1 - score == pytest.approx(math.exp(-model.leak) * math.prod(1 - span["score"] for span in offending))
 

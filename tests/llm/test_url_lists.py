@@ -40,8 +40,8 @@ def test_an_interval_holds_its_start_and_not_its_end(spark):
 
 
 def test_patterns_cover_whole_labels_and_segments_and_the_narrowest_decides(spark):
-    listed = {"*.bad.example": "block", "bad.example/open/": "allow", "https://ok.example/a/b": "block", "0.0.1": "block"}
-    listed |= {"[::1]": "block", "tie.example": "allow"}
+    listed = {"*.bad.example": "block", "bad.example/open/": "allow", "https://ok.example/a/b": "block"}
+    listed |= {"0.0.1": "block", "[::1]": "block", "tie.example": "allow"}
     entries = [("a", *entry, 0, None) for entry in listed.items()] + [("b", "tie.example", "block", 0, None)]
     urls = {
         "HTTPS://user@Deep.Sub.BAD.example.:8080/x?q#f": True,

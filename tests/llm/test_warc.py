@@ -81,7 +81,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     found = by_key(resolve_revisits(records), "page_id", "payload", "record_type", "refers_to")
     last = {html or "": n for n, html in enumerate(htmls)}
     for n, html in enumerate(html or "" for html in htmls):
-        assert found[str(n)] == (html.encode(), *(("response", None) if last[html] == n else ("revisit", str(last[html]))))
+        role = ("response", None) if last[html] == n else ("revisit", str(last[html]))
+        assert found[str(n)] == (html.encode(), *role)
     with pytest.raises(FileExistsError):
         write_archives(pages, str(tmp_path / "a b"))
 
