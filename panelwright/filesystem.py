@@ -1,14 +1,19 @@
 """Small-file work on whatever file system Spark writes to: local disk, HDFS or an object store."""
 
+import hashlib
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+_IDENTIFYING_FIELDS = re.compile(r"\b(?:path|length|modification_time)=[^;]*")
+
 
 def parent_of(path: str) -> str:
     return posixpath.dirname(path) or "."
@@ -18,7 +23,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
+        self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -43,6 +48,12 @@ class FileSystem:
         """The bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def version(self, path: str) -> str:
+        """A digest of the names, sizes and modification times of a file, or of the entries of a folder."""
+        entries = self._java("scala.Predef").genericWrapArray(self._fs.listStatus(self._path(path))).mkString("\n")
+        described = sorted(_IDENTIFYING_FIELDS.findall(entry) for entry in entries.splitlines())
+        return hashlib.sha256(repr([described, self.size(path)]).encode()).hexdigest()
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -55,15 +66,25 @@ class FileSystem:
         with self._create(path) as stream:
             stream.write(bytearray(content))
 
-    def join_headed_files(self, parts: Iterable[str], path: str) -> None:
-        """Create a file, whole or not at all, from text files that start with the same line, which it gets once."""
-        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
+    def concatenate(self, parts: Sequence[str], path: str) -> None:
+        """Create a file, whole or not at all, from scratch files of one folder, of which the first is not empty.
+
+        A file system such as HDFS joins them by relinking their blocks. On any other, the bytes have to be copied.
+        """
+        first, *others = parts
+        if self._fs.hasPathCapability(self._path(first), _CAN_CONCATENATE):
+            others = [part for part in others if self.size(part)]
+            sources = self._gateway.new_array(self._path, len(others))
+            for number, part in enumerate(others):
+                sources[number] = self._path(part)
+            if others:
+                self._fs.concat(self._path(first), sources)
+            self.publish(first, path)
+            return
         with self._create(path) as target:
-            for number, part in enumerate(parts):
+            for part in parts:
                 with closing(self._fs.open(self._path(part))) as source:
-                    if number > 0:
-                        source.readLine()
-                    copy(source, target, COPY_BUFFER_BYTES, False)
+                    self._java("org.apache.hadoop.io.IOUtils").copyBytes(source, target, COPY_BUFFER_BYTES, False)
 
     def publish(self, finished: str, path: str) -> None:
         """Give a finished file or folder its final name. Nothing is ever replaced: ``path`` must not exist yet."""

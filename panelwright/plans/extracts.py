@@ -17,7 +17,7 @@ from panelwright.functions.text import null_if_empty, without_line_breaks
 from panelwright.operators.filters import apply_filters
 from panelwright.operators.sampling import deal_into, random_sample, stratified_sample
 from panelwright.session import run_together
-from panelwright.sources.exports import read_delimited, write_delimited
+from panelwright.sources.exports import ONE_FILE, read_delimited, write_delimited
 from panelwright.sources.rules import CodingRules
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
@@ -73,7 +73,7 @@ def export_coded_extract(
     chosen = apply_filters(tables[settings["input"]], settings.get("filters", ()))
     extract = coded_extract(chosen, settings["columns"], tables.rules, skip_missing=settings.get("skip_missing", False))
     path = f"{Warehouse(spark, warehouse_dir).new_export_folder('extract')}/{settings['file_name']}"
-    write_delimited(extract, path, separator=settings["separator"])
+    write_delimited(extract, path, separator=settings["separator"], layout=settings.get("layout", ONE_FILE))
     return read_delimited(spark, path, extract.schema, separator=settings["separator"])
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.filesystem import FileSystem
 from panelwright.operators.sampling import random_sample, stratified_sample
 from panelwright.plans import extracts
 from panelwright.sources.exports import read_delimited, write_delimited
@@ -56,13 +57,36 @@ def test_an_extract_of_a_missing_column_is_refused(spark, warehouse, small_dir):
     ).columns == ["row_id"]
 
 
-def test_a_large_export_stays_in_parts_and_nothing_is_replaced(spark, tmp_path):
-    rows, path = spark.range(0, 1000, numPartitions=3), tmp_path / "numbers.csv"
-    write_delimited(rows, str(path), max_single_file_bytes=100)
-    assert len(list(path.glob("part-*"))) == 3
+@pytest.mark.parametrize(("layout", "files"), [("file", 1), ("parts", 40)])
+def test_the_layout_alone_decides_the_files_and_nothing_is_replaced(spark, tmp_path, layout, files):
+    rows, path = spark.range(0, 1000, numPartitions=40).toDF('the "n", once'), tmp_path / "numbers.csv"
+    write_delimited(rows, str(path), layout=layout)
+    written = sorted(path.glob("part-*")) or [path]
+    assert len(written) == files
+    assert [row for file in written for row in read_csv(file)] == [{'the "n", once': str(n)} for n in range(1000)]
     assert rows_of(read_delimited(spark, str(path), rows.schema)) == rows_of(rows)
     with pytest.raises(FileExistsError):
-        write_delimited(rows, str(path))
+        write_delimited(rows, str(path), layout=layout)
+
+
+def test_a_file_system_that_can_concatenate_does_the_joining(spark, tmp_path):
+    class Relinking:
+        """The local file system, with concatenation as HDFS defines it: sources are appended and must not be empty."""
+
+        def __getattr__(self, name):
+            return (lambda *_: True) if name == "hasPathCapability" else getattr(local, name)
+
+        def concat(self, target, sources):
+            texts = [Path(part.toString()).read_text() for part in (target, *sources)]
+            assert all(texts)
+            Path(target.toString()).write_text("+".join(texts))
+
+    files = FileSystem(spark, str(tmp_path))
+    local, files._fs = files._fs, Relinking()
+    for name, text in {"a": "header", "b": "", "c": "rows"}.items():
+        (tmp_path / name).write_text(text)
+    files.concatenate([str(tmp_path / name) for name in "abc"], str(tmp_path / "joined"))
+    assert (tmp_path / "joined").read_text() == "header+rows"
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
