@@ -17,8 +17,7 @@ from panelwright.functions.recode import first_match, replace_where
 from panelwright.functions.rowwise import all_known, all_missing
 from panelwright.operators.skew import find_oversized_keys
 from panelwright.operators.unions import union_all
-
-MAX_FETCHED_ROWS = 20_000
+from panelwright.scratch import materialise
 
 # Column names that both sides share, or a map from the lookup's column to the rows' column or expression.
 JoinKeys = str | Sequence[str] | Mapping[str, ColumnOrName]
@@ -40,13 +39,19 @@ def attach(
     how: str = "left",
     nulls_match: bool = False,
     where: Column | None = None,
+    mostly_null: bool = False,
 ) -> DataFrame:
     """Add a lookup's other columns to the rows that have its keys, and that meet ``where`` if it is given.
 
     Keys are always compared null-safely, which makes Spark shuffle the lookup afresh, so the join can be split.
-    Unless ``nulls_match``, the lookup's null keys are dropped first.
+    Unless ``nulls_match``, the lookup's null keys are dropped first. If the rows' keys are ``mostly_null``, the rows
+    that cannot match go around a left join instead of being shuffled to one partition, at the price of a second scan.
     """
     own_keys = dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
+    if mostly_null and how == "left" and not nulls_match:
+        has_keys = all_known(own_keys.values())
+        matched = attach(rows.where(has_keys), lookup, on, where=where)
+        return matched.unionByName(rows.where(~has_keys), allowMissingColumns=True)
     hidden = {name: f"_key_{i}" for i, name in enumerate(own_keys)}
     # Left in the condition, an expression would be worked out again for every comparison of the join's sort.
     computed = {f"{hidden[name]}_own": own for name, own in own_keys.items() if isinstance(own, Column)}
@@ -70,19 +75,13 @@ def without_keys(rows: DataFrame, other: DataFrame, on: JoinKeys, *, nulls_match
     return attach(rows, other.select(*as_names(on)).distinct(), on, how="left_anti", nulls_match=nulls_match)
 
 
-def fetch_if_small(lookup: DataFrame, max_rows: int = MAX_FETCHED_ROWS) -> DataFrame:
-    """Compute a lookup that is probably small now, and return it as constant rows if it is; else as it came.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, null being a key like any other, without gathering a group in one task.
 
-    Spark takes a summary of a large table to be large, and would shuffle the other side of a join before finding out.
+    The totals are stored first. Spark would otherwise take them to be as large as the rows, and never broadcast them.
     """
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    return lookup.sparkSession.createDataFrame(fetched) if fetched.num_rows <= max_rows else lookup
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, null being a key like any other, without gathering a group in one task."""
     totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return attach(rows, fetch_if_small(totals), keys, nulls_match=True)
+    return attach(rows, materialise(totals), keys, nulls_match=True)
 
 
 def merge_lookup(
@@ -114,25 +113,6 @@ def merge_lookup(
     return attach(rows, lookup.withColumnsRenamed(hidden), keys).withColumns(merged).drop(*hidden.values())
 
 
-def recode_by_lookup(rows: DataFrame, column: str, lookup: DataFrame, *, old: str, new: str) -> DataFrame:
-    """Replace listed values through a lookup table of any size. A null replacement erases; unlisted values stay."""
-    replacements = lookup.select(old, F.struct(as_column(new).alias("value")).alias("_replacement"))
-    recoded = replace_where(column, F.col("_replacement").isNotNull(), F.col("_replacement.value"))
-    return attach(rows, replacements, {old: column}).withColumn(column, recoded).drop("_replacement")
-
-
-def join_on_mixed_keys(
-    left: DataFrame, right: DataFrame, *, strict: Sequence[str] = (), null_safe: Sequence[str] = (), how: str = "left"
-) -> DataFrame:
-    """Any kind of join in which nulls match in some keys and not in others. Each key appears once in the result."""
-    hidden = {name: f"_key_{i}" for i, name in enumerate([*strict, *null_safe])}
-    equal = [as_column(name) == F.col(hidden[name]) for name in strict]
-    alike = [as_column(name).eqNullSafe(F.col(hidden[name])) for name in null_safe]
-    joined = left.join(right.withColumnsRenamed(hidden), all_of(equal + alike), how)
-    either = {name: F.coalesce(as_column(name), other) for name, other in hidden.items() if other in joined.columns}
-    return joined.withColumns(either).drop(*hidden.values())
-
-
 def link_both_ways(left: DataFrame, right: DataFrame, key: str, *, side: str = "side") -> DataFrame:
     """A full outer join on one key, with a column that says where each row is from: ``both``, ``left`` or ``right``.
 

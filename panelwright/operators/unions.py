@@ -15,12 +15,6 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def align(tables: Sequence[DataFrame]) -> list[DataFrame]:
-    """Each table with the columns of all of them, in one order, so that they can be written one after another."""
-    template = union_all(tables).limit(0)
-    return [template.unionByName(table, allowMissingColumns=True) for table in tables]
-
-
 def require_same_types(tables: Sequence[DataFrame]) -> None:
     """Refuse tables in which one column has several types, which a union would convert without a word."""
     types = defaultdict(set)

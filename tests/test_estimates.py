@@ -11,7 +11,7 @@ from panelwright.plans import design_weights, design_weights_sql, estimates, sum
 from tests.support import assert_matches_sql, assert_same_rows, by_key, day, read_records, records_of, rows_of, table_of
 
 
-def test_raking_gives_the_same_in_memory_and_on_the_cluster(spark):
+def test_raking_scales_to_each_margin_in_turn(spark):
     rows = table_of(
         spark,
         "n int, a string, b string, w double",
@@ -21,11 +21,11 @@ def test_raking_gives_the_same_in_memory_and_on_the_cluster(spark):
         Margin(["a"], table_of(spark, "a string, target int", [("x", 60), ("y", 40), ("unused", 5)])),
         Margin(["b"], table_of(spark, "b string, target int", [("p", 70), ("q", 30), ("r", 9)])),
     ]
-    raked = [
-        rows_of(rake(rows, "w", margins, passes=2, name="raked", max_cells_in_memory=n), "n", "raked") for n in (99, 1)
-    ]
-    assert_same_rows(*raked)
-    weights = dict(raked[0])
+    weights = by_key(rake(rows, "w", margins, passes=1, name="raked"), "n", "raked")
+    assert weights == pytest.approx({1: 15 * 70 / 55, 2: 30, 3: 40 * 70 / 55, 4: 0})
+    first = weights[1] * 60 / (weights[1] + 30)
+    weights = by_key(rake(rows, "w", margins, passes=2, name="raked"), "n", "raked")
+    assert weights[1] == pytest.approx(first * 70 / (first + 40))
     assert (weights[1] + weights[3], weights[2], weights[4]) == pytest.approx((70, 30, 0))
 
 

@@ -39,30 +39,22 @@ def test_precedence_of_shared_columns(left, right, rule, expected):
     assert list(by_key(joins.merge_lookup(left, right, "k", precedence={"v": rule}), "n", "v").values()) == expected
 
 
-def test_recoding_through_a_table_can_erase(left, right):
-    recoded = joins.recode_by_lookup(left, "k", right.toDF("old", "new").where("old <> 'a'"), old="old", new="new")
-    assert by_key(recoded, "n", "k") == {1: "a", 2: None, 3: "a", 4: None}
-
-
-def test_mixed_keys_in_a_full_join(spark):
-    upper = table_of(spark, "a int, b int, x string", [(1, None, "pairs"), (None, 1, "stays apart")])
-    lower = table_of(spark, "a int, b int, y string", [(1, None, "pairs"), (None, 1, "stays apart")])
-    joined = joins.join_on_mixed_keys(upper, lower, strict=["a"], null_safe=["b"], how="full")
-    expected = [(1, None, "pairs", "pairs"), (None, 1, "stays apart", None), (None, 1, None, "stays apart")]
-    assert_same_rows(rows_of(joined), expected)
-
-
 def test_linking_both_ways_is_a_full_outer_join(left, right):
     other = right.union(right).withColumnRenamed("v", "w")
     columns = ("k", "n", "v", "w")
     assert rows_of(joins.link_both_ways(left, other, "k"), *columns) == rows_of(left.join(other, "k", "full"), *columns)
 
 
-def test_a_lookup_is_fetched_only_up_to_a_size(right):
-    assert joins.fetch_if_small(right, max_rows=3) is right
-    fetched = joins.fetch_if_small(right.distinct(), max_rows=4)
-    assert fetched.isLocal()
-    assert rows_of(fetched) == rows_of(right)
+def test_null_keys_can_go_around_the_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(100).withColumn("k", F.when(F.col("id") < 3, F.col("id")))
+    lookup = session.range(2).select(F.col("id").alias("k"), F.lit("found").alias("v"))
+    joined = joins.attach(rows, lookup, "k", mostly_null=True)
+    assert_same_rows(rows_of(joined), rows_of(joins.attach(rows, lookup, "k")))
+    joined.explain()
+    last_branch = capsys.readouterr().out.split("\n   +- ")[-1]
+    assert "null AS v" in last_branch and "Exchange" not in last_branch
 
 
 def test_repeated_lookup_keys_are_refused(left, right):
@@ -96,9 +88,7 @@ def test_adaptive_execution_splits_a_hot_key(spark, capsys, operator):
 def test_union_fills_missing_columns_and_refuses_conflicting_types(spark, left):
     other = table_of(spark, "extra date, n int", [(None, 9)])
     assert unions.union_all([left, other]).columns == ["n", "k", "v", "extra"]
-    assert [
-        rows_of(table)[-1] for table in unions.align([left, other])
-    ] == [(4, None, "own", None), (9, None, None, None)]
+    assert rows_of(unions.union_all([left, other]))[-2:] == [(4, None, "own", None), (9, None, None, None)]
     with pytest.raises(ValueError, match=r"n \(int / string\)"):
         unions.union_all([left, table_of(spark, "n string", [("9",)])])
     with pytest.raises(ValueError, match="no tables"):
