@@ -1,24 +1,26 @@
 """Matching swab results to responses as both arrive.
 
 Either side may come any time later, so nothing can ever be forgotten. A join between the two streams would keep all of
-that in its state store, with every row of a much-used barcode in one partition. Arrivals are therefore stored in a
-table, and each batch is matched against it by ordinary joins, which can broadcast a small batch and split a hot key.
+that in its state store, with every row of a much-used barcode in one partition. Arrivals are therefore stored as
+files, and each batch is matched against them by ordinary joins, which can broadcast a small batch and split a hot key.
+
+They are kept by periods as long as a swab's shelf life, so a row's partners lie in its own period or the next one to
+either side. A batch opens only those: one very late row adds three periods, and not the months in between.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelwright.functions.columns import any_of
 from panelwright.functions.dates import day_of, plus_days
-from panelwright.operators.aggregates import overall
 from panelwright.operators.joins import attach
 from panelwright.operators.unions import union_all
 from panelwright.plans.laboratory import SHELF_LIFE_DAYS, results_of
 from panelwright.sources.warehouse import Warehouse
 from panelwright.streaming.batches import start
+from panelwright.streaming.periods import PeriodStore
 
-ARRIVALS_TABLE = "swab_arrivals"
+ARRIVALS_STORE = "swab_arrivals"
 MATCHES_TABLE = "swab_matches"
 
 _SAMPLE_COLUMNS = ("row_id", "participant_id", "barcode", "samples_taken_datetime")
@@ -27,7 +29,12 @@ _TIMES = ("samples_taken_datetime", "received_at")
 
 
 def follow_swabs(
-    responses: DataFrame, lab_results: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    responses: DataFrame,
+    lab_results: DataFrame,
+    warehouse: Warehouse,
+    *,
+    every: str | None = None,
+    compact_every: int = PeriodStore.compact_every,
 ) -> StreamingQuery:
     """Append to ``swab_matches`` each pair of a sample and a result received within its shelf life, exactly once."""
     samples = responses.withColumnRenamed("swab_barcode", "barcode").select(*_SAMPLE_COLUMNS)
@@ -38,25 +45,23 @@ def follow_swabs(
             results.dropna(subset=["barcode", "received_at"]),
         ]
     )
+    day_number = F.unix_date(day_of(F.coalesce(*_TIMES)))
+    arrivals = arrivals.withColumn("period", F.floor(day_number / SHELF_LIFE_DAYS["swab"]))
+    store = PeriodStore(warehouse, ARRIVALS_STORE, arrivals.schema, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = warehouse.append(
-            ARRIVALS_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=batch_id
-        )
-        so_far = _within_reach(warehouse.read(ARRIVALS_TABLE), new)
-        earlier = so_far.where(F.col("batch_id") < batch_id)
-        warehouse.append(MATCHES_TABLE, _pairs(new, so_far).unionByName(_pairs(earlier, new)), batch=batch_id)
+        periods = {row.period for row in batch.persist().select("period").distinct().collect()}
+        try:
+            store.add(batch, periods, batch_id)
+            earlier = store.read({period + step for period in periods for step in (-1, 0, 1)}, batch_id)
+            matches = _pairs(batch, batch.unionByName(earlier)).unionByName(_pairs(earlier, batch))
+            warehouse.append(MATCHES_TABLE, matches, batch=batch_id)
+        finally:
+            batch.unpersist()
 
     return start(arrivals, warehouse, MATCHES_TABLE, handle, every=every)
 
 
-def _within_reach(arrivals: DataFrame, new: DataFrame) -> DataFrame:
-    """The arrivals near enough in time to pair with a new one. The scan can skip the files of all other periods."""
-    day, reach = day_of(F.coalesce(*_TIMES)), SHELF_LIFE_DAYS["swab"] + 1
-    first, last = overall(new, F.date_sub(F.min(day), reach), F.date_add(F.max(day), reach))
-    return arrivals.where(any_of(F.col(time).between(first, last) for time in _TIMES))
-
-
 def _pairs(with_samples: DataFrame, with_results: DataFrame) -> DataFrame:
     taken, received = F.col("samples_taken_datetime"), F.col("received_at")
     samples = with_samples.where(taken.isNotNull()).select(*_SAMPLE_COLUMNS)

@@ -12,6 +12,7 @@ from panelwright.sources.intake import ERROR_TABLE, LEDGER_TABLE
 from panelwright.sources.warehouse import Warehouse
 from panelwright.streaming import completion, participants, submissions, swabs
 from panelwright.streaming.batches import arriving_documents, arriving_rows
+from panelwright.streaming.periods import PeriodStore
 from tests.support import assert_same_rows, by_key, day, moment, rows_of
 
 
@@ -128,5 +129,27 @@ def test_swabs_match_whichever_side_comes_first(spark, warehouse, small_dir, tmp
     start().awaitTermination()
     responses.deliver(sample(4, "result first"))
     results.deliver(result("sample first"), result("together"), result("together", "2021-01-22 00:00:01"))
-    stop_and_restart(start, "append", swabs.ARRIVALS_TABLE)
+    stop_and_restart(start, "append", swabs.MATCHES_TABLE)
     assert rows_of(warehouse.read(swabs.MATCHES_TABLE), "row_id") == [(1,), (2,), (2,), (4,)]
+
+
+def test_a_very_late_swab_opens_only_its_own_periods(spark, warehouse, small_dir, tmp_path, responses, monkeypatch):
+    opened, read = [], PeriodStore.read
+
+    def noting_folders(store, periods, before_batch):
+        rows = read(store, periods, before_batch)
+        opened.append({Path(file).parent for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(PeriodStore, "read", noting_folders)
+    days = ["2021-01-01"] * 4 + ["2021-04-01", "2021-07-01", "2021-10-01", "2022-01-01"]
+    results = Inbox(spark, small_dir, "lab_results", tmp_path)
+    for n, when in enumerate(days):
+        responses.deliver({"row_id": n, "swab_barcode": str(n), "samples_taken_datetime": moment(when)})
+    swabs.follow_swabs(responses.stream(), results.stream(), warehouse, compact_every=3).awaitTermination()
+
+    received = {0: "2021-01-01", 1: "2021-01-22", 2: "2021-01-23", 3: "2021-01-10", 7: "2022-01-22"}
+    results.deliver(*({"barcode": str(n), "test_type": "swab", "received_at": moment(received[n])} for n in received))
+    swabs.follow_swabs(responses.stream(), results.stream(), warehouse, compact_every=3).awaitTermination()
+    assert rows_of(warehouse.read(swabs.MATCHES_TABLE), "row_id") == [(0,), (1,), (3,), (7,)]
+    assert sorted(folder.name.partition("-")[2] for folder in opened[-1]) == ["more", "whole"]
