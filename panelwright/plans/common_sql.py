@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several jobs' plain statements share. They expect the session's time zone to be UTC."""
 
+from panelwright.config import load_config
+
 PERSON = "PARTITION BY participant_id, CASE WHEN participant_id IS NULL THEN row_id END"
 HISTORY = f"{PERSON} ORDER BY visit_datetime NULLS FIRST, row_id"
 
@@ -72,6 +74,19 @@ def recoded(rule_set: str, value: str) -> str:
     return f"CASE WHEN {is_listed(rule_set, value)} THEN {label(rule_set, value)} ELSE {value} END"
 
 
+def patterns(rule_set: str) -> str:
+    """The labelled patterns of a set, with the packaged defaults for the labels that it lacks."""
+    defaults = ", ".join(
+        f"('{label}', '{rule['match_text']}', nullif('{rule.get('unless_text', '')}', ''))"
+        for label, rule in load_config(None, "default_patterns")[rule_set].items()
+    )
+    return f"""(
+        WITH given AS (SELECT label, match_text, unless_text FROM coding_rules WHERE rule_set = '{rule_set}')
+        FROM given WHERE label IS NOT NULL
+        UNION ALL FROM (VALUES {defaults}) defaults(label, match_text, unless_text) ANTI JOIN given USING (label)
+    )"""
+
+
 def top_hits(rule_set: str, texts: str) -> str:
     """For each ``text`` in a query, the rules of the highest priority that hit it."""
     return f"""(

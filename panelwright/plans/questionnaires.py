@@ -1,7 +1,7 @@
 """Loading each version of the questionnaire and harmonising its answers to common names and wordings.
 
-Files enter a raw table once. The harmonised table is rebuilt from the raw one on every run, so that a correction or
-withdrawal entered today also reaches records that were loaded months ago.
+Files enter a raw table once, and each run's delivery is appended to the harmonised table. When corrections or
+withdrawals change, only the earlier deliveries that hold the records concerned are harmonised again.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.answers import form_outcome, who_in_household
 from panelwright.functions.columns import is_true
-from panelwright.functions.dates import clock_time, first_known_with_source, plus_days
+from panelwright.functions.dates import clock_time, day_of, first_known_with_source, plus_days
 from panelwright.functions.identifiers import confirmed_barcode, home_visit_barcode
 from panelwright.functions.parsing import parse_date, parse_int, parse_iso_time
 from panelwright.functions.recode import keep_between, recode, recode_to_int, replace_where, yes_no
@@ -20,11 +20,15 @@ from panelwright.functions.rowwise import any_known, sum_known
 from panelwright.functions.text import sentence_case, upper_alphanumeric, with_prefix, without_line_breaks
 from panelwright.operators.corrections import apply_corrections, split_extracted
 from panelwright.operators.dedupe import collapse_copies
+from panelwright.operators.joins import attach, with_keys, without_keys
 from panelwright.operators.unions import union_all
 from panelwright.plans.study import FIRST_CASE, TEST_ID_MARK
+from panelwright.plans.work_status import codings_of
+from panelwright.scratch import materialise
 from panelwright.sources import layouts
 from panelwright.sources.delimited import LINE_KEY, Layout
-from panelwright.sources.intake import Intake, accepted_records
+from panelwright.sources.intake import Delivery, Intake, accepted_records
+from panelwright.sources.journal import Journal
 from panelwright.sources.landing import delivery_time
 from panelwright.sources.rules import CodingRules
 from panelwright.sources.submissions import SUBMISSIONS, answer_to
@@ -42,6 +46,12 @@ POSTAL_DAYS = 2
 
 WEB_SWAB_PREFIX = "SWT"
 
+HARMONISING_RULES = ("work_location", "work_status", "times")
+
+# Stored for later stages, beside the columns that the loading jobs return.
+FINER_CODINGS = ("status_detail", "status_summary")
+FORM_DETAILS = ("household_id", "window_start", "window_end", "completed_datetime", "samples_taken_datetime")
+
 
 def harmonise_v0(records: DataFrame, rules: CodingRules) -> DataFrame:
     return records.select(
@@ -60,7 +70,7 @@ def harmonise_v1(records: DataFrame, rules: CodingRules) -> DataFrame:
     return records.select(
         *VISIT_FIELDS,
         F.lit(1).alias("survey_version"),
-        recode("work_status", rules.value_map("work_status")).alias("work_status"),
+        *codings_of("work_status", rules),
         "job_title",
         # This version asked about the job only when it had changed.
         yes_no(any_known(["job_title", "work_sector"])).alias("job_changed"),
@@ -74,7 +84,7 @@ def harmonise_v2(records: DataFrame, rules: CodingRules) -> DataFrame:
     return records.select(
         *VISIT_FIELDS,
         F.lit(2).alias("survey_version"),
-        recode("work_status", rules.value_map("work_status")).alias("work_status"),
+        *codings_of("work_status", rules),
         F.upper("swab_barcode").alias("swab_barcode"),
         sum_known(outings, at_most=MOST_TIMES_OUTSIDE).alias("times_outside"),
         who_in_household("hospital_self", "hospital_household").alias("household_hospital"),
@@ -107,6 +117,10 @@ def harmonise_digital(records: DataFrame, _rules: CodingRules | None = None) ->
         F.col("visit.source").alias("visit_date_source"),
         replace_where("status", answered_but_never_sent, "Auto Completed").alias("completion_status"),
         confirmed_barcode("barcode", "barcode_correct", "barcode_entered").alias("swab_barcode"),
+        "household_id",
+        *(day_of(name).alias(name) for name in ("window_start", "window_end")),
+        F.col("completed").alias("completed_datetime"),
+        F.col("swab_taken").alias("samples_taken_datetime"),
     )
 
 
@@ -144,34 +158,77 @@ class Questionnaire:
     layout: Layout
     harmonise: Callable[[DataFrame, CodingRules], DataFrame]
 
-    def process(self, records: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-        """Correct raw records while they are still text. Returns the harmonised ones and the withdrawn ones."""
-        corrections = tables.corrections(self.layout.dataset)
-        kept, extracted = split_extracted(
-            apply_corrections(records, corrections, "visit_id", self.layout.names_by_heading)
-        )
-        return self.harmonise(self.layout.typed(kept), tables.rules), extracted
+    def process(self, records: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+        """Correct raw records while they are still text. Returns the harmonised and the withdrawn ones, by table."""
+        dataset = self.layout.dataset
+        corrected = apply_corrections(records, tables.corrections(dataset), "visit_id", self.layout.names_by_heading)
+        kept, extracted = split_extracted(corrected)
+        return {dataset: self.harmonise(self.layout.typed(kept), tables.rules), f"{dataset}_extracted": extracted}
 
     def ingest(self, tables: Tables, warehouse: Warehouse) -> DataFrame:
-        """Load new files, then rewrite the tables ``<dataset>`` and ``<dataset>_extracted``."""
-        dataset = self.layout.dataset
+        """Bring the tables ``<dataset>`` and ``<dataset>_extracted`` up to date, and return the first."""
         intake = Intake(warehouse, self.layout, tables)
-        intake.load_new()
-        harmonised, extracted = self.process(intake.all_records(), tables)
-        return warehouse.overwrite_all({dataset: harmonised, f"{dataset}_extracted": extracted})[0]
+        self._revise(intake.raw_table, tables, warehouse)
+        intake.load_new(lambda new: warehouse.append_all(self.process(new.records, tables), batch=new.batch))
+        return warehouse.read(self.layout.dataset)
 
     def harmonised(self, tables: Tables, warehouse: Warehouse) -> DataFrame:
         """The table that ``ingest`` wrote or, if it has not run on this warehouse, the same rows from the files."""
         dataset = self.layout.dataset
         if warehouse.exists(dataset):
             return warehouse.read(dataset)
-        return self.process(accepted_records(self.layout, tables.lines(dataset)), tables)[0]
+        return self.process(accepted_records(self.layout, tables.lines(dataset)), tables)[dataset]
+
+    def _revise(self, raw_table: str, tables: Tables, warehouse: Warehouse) -> None:
+        """Redo the deliveries that changed corrections touch, or all of them if the rules have changed.
+
+        What is in force is noted last, in ``<dataset>_corrections`` and a journal, so a stopped revision is repeated.
+        """
+        dataset, version = self.layout.dataset, tables.rules.version(*HARMONISING_RULES)
+        current, journal = tables.corrections(dataset), Journal(warehouse, dataset)
+        stale = warehouse.batches(raw_table)
+        if stale and (journal.last() or {}).get("rules_version") == version:
+            applied = warehouse.read(f"{dataset}_corrections")
+            changed = materialise(current.subtract(applied).union(applied.subtract(current)))
+            if changed.isEmpty():
+                return
+            concerned = changed.select(F.col("record_id").alias("visit_id"))
+            stale = _batches_of(with_keys(warehouse.read_with_batches(raw_table), concerned, "visit_id"))
+        for batch in stale:
+            for table, rows in self.process(warehouse.read_batch(raw_table, batch), tables).items():
+                if batch in warehouse.batches(table):
+                    warehouse.replace_batch(table, rows, batch)
+        warehouse.overwrite(f"{dataset}_corrections", current)
+        journal.record(rules_version=version)
 
 
 V0 = Questionnaire(layouts.SURVEY_V0, harmonise_v0)
 V1 = Questionnaire(layouts.SURVEY_V1, harmonise_v1)
 V2 = Questionnaire(layouts.SURVEY_V2, harmonise_v2)
 DIGITAL = Questionnaire(layouts.SURVEY_DIGITAL, harmonise_digital)
+DELIMITED_VERSIONS = (V0, V1, V2, DIGITAL)
+
+
+def ingest_submissions(tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Append the forms of new JSON files and return the table. Of copies, that in the first file by name stays."""
+    table = SUBMISSIONS.dataset
+
+    def store(delivery: Delivery) -> None:
+        forms = harmonise_submissions(delivery.records, tables.rules)
+        if not warehouse.exists(table):
+            warehouse.append(table, forms, batch=delivery.batch)
+            return
+        forms, answers = materialise(forms), forms.drop("file_path").columns
+        stored, arrived = warehouse.read_with_batches(table), forms.withColumnRenamed("file_path", "new_path")
+        copies = materialise(attach(stored, arrived, answers, how="inner", nulls_match=True))
+        known, displaced = copies.where("file_path < new_path"), copies.where("file_path > new_path")
+        warehouse.append(table, without_keys(forms, known, answers, nulls_match=True), batch=delivery.batch)
+        for batch in _batches_of(displaced):
+            rest = without_keys(warehouse.read_batch(table, batch), displaced, answers, nulls_match=True)
+            warehouse.replace_batch(table, rest, batch)
+
+    Intake(warehouse, SUBMISSIONS, tables).load_new(store)
+    return warehouse.read(table)
 
 
 def ingest_survey_v0(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -181,31 +238,28 @@ def ingest_survey_v0(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def ingest_survey_v1(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the second home-visit questionnaire: common work statuses, possible hours and upper-case countries."""
-    return V1.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return V1.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir)).drop(*FINER_CODINGS)
 
 
 def ingest_survey_v2(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the third home-visit questionnaire: outings as one number, and who in the household was in hospital."""
-    return V2.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return V2.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir)).drop(*FINER_CODINGS)
 
 
 def ingest_digital_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the delimited web questionnaire, give each form a visit time and close those answered but never sent."""
-    return DIGITAL.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return DIGITAL.ingest(Tables(spark, data_dir), Warehouse(spark, warehouse_dir)).drop(*FORM_DETAILS)
 
 
 def ingest_json_submissions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the JSON web questionnaire and rewrite the table of flat responses from all forms loaded so far."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    intake = Intake(warehouse, SUBMISSIONS, tables)
-    intake.load_new()
-    return warehouse.overwrite(SUBMISSIONS.dataset, harmonise_submissions(intake.all_records(), tables.rules))
+    """Load the JSON web questionnaire as flat responses, without feedback, test and repeated forms."""
+    return ingest_submissions(Tables(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def union_survey_versions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stack the four delimited versions into one table with the columns of all, and return its main columns."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    combined = union_all([version.harmonised(tables, warehouse) for version in (V0, V1, V2, DIGITAL)])
+    combined = union_all([version.harmonised(tables, warehouse) for version in DELIMITED_VERSIONS])
     return warehouse.overwrite("combined_responses", combined).select(
         *LINE_KEY,
         "survey_version",
@@ -218,3 +272,7 @@ def union_survey_versions(spark: SparkSession, data_dir: str, warehouse_dir: str
         "swab_barcode",
         "completion_status",
     )
+
+
+def _batches_of(rows: DataFrame) -> list[str]:
+    return sorted(row.batch for row in rows.select("batch").distinct().collect())

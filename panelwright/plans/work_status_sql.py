@@ -1,12 +1,12 @@
 """What the jobs that correct work status return, in plain SQL."""
 
-from panelwright.plans.common_sql import VISITS, age
+from panelwright.plans.common_sql import VISITS, age, patterns
 from panelwright.plans.demographics_sql import aged
 
-_HINTED = """hinted AS (
+_HINTED = f"""hinted AS (
     SELECT row_id, list(label) AS labels
     FROM (FROM survey_responses WHERE coalesce(job_title, job_role) IS NOT NULL)
-    JOIN (FROM coding_rules WHERE rule_set = 'work_hint' AND label IS NOT NULL)
+    JOIN {patterns("work_hint")}
       ON (regexp_matches(upper(job_title), match_text) OR regexp_matches(upper(job_role), match_text))
      AND (regexp_matches(upper(job_title), unless_text) OR regexp_matches(upper(job_role), unless_text)) IS NOT TRUE
     GROUP BY row_id
@@ -47,7 +47,9 @@ SELECT row_id, status AS work_status, if(status = 'Student' OR age < 16, 'Not ap
 FROM s6
 """
 
-DETAIL_WORK_STATUS = f"""
+
+def _detailed(visits: str) -> str:
+    return f"""
 WITH {_HINTED},
 facts AS (
     SELECT *, coalesce(labels, []) AS hints, coalesce(work_status IN ('Furloughed', 'Not working'), true) AS idle,
@@ -55,7 +57,7 @@ facts AS (
                 WHEN work_status IN ('Employed', 'Furloughed')
                 THEN if('self_employed' IN hints, 'Self-employed', 'Employed') END AS job,
            work_status = 'Furloughed' OR 'furlough' IN hints OR ('not_working' IN hints AND 'home' NOT IN hints) AS away
-    FROM {aged(VISITS)} LEFT JOIN hinted USING (row_id)
+    FROM {aged(visits)} LEFT JOIN hinted USING (row_id)
 )
 SELECT row_id,
        CASE WHEN 'retired' IN hints OR (age > 75 AND coalesce(work_status, job_title, job_role) IS NULL) THEN 'Retired'
@@ -71,3 +73,26 @@ SELECT row_id,
            AS status_summary
 FROM facts
 """
+
+
+DETAIL_WORK_STATUS = _detailed(VISITS)
+
+_CORRECTED = f"(SELECT v.* REPLACE (c.work_status AS work_status) FROM {VISITS} v JOIN corrected c USING (row_id))"
+
+RECONCILE_WORK_STATUS = f"""
+WITH corrected AS ({RECLASSIFY_WORK_STATUS}),
+settled AS (
+    SELECT *, CASE WHEN status_detail LIKE '%, working' THEN split_part(status_detail, ',', 1)
+                   WHEN status_detail LIKE '%, not working' THEN 'Furloughed'
+                   WHEN status_detail = 'Retired' THEN 'Not working'
+                   WHEN status_summary IN ('In full-time education', 'In child care') THEN 'Student'
+                   ELSE status_detail END AS status
+    FROM ({_detailed(_CORRECTED)})
+)
+SELECT row_id, status AS work_status, status_detail, status_summary,
+       CASE WHEN status = 'Student' THEN 'Not applicable'
+            WHEN status IN ('Furloughed', 'Not working')
+             AND (c.work_location IS NULL OR coalesce(job_title, job_role) IS NULL) THEN 'Not applicable'
+            ELSE c.work_location END AS work_location
+FROM settled JOIN corrected c USING (row_id) JOIN survey_responses USING (row_id)
+"""

@@ -61,11 +61,11 @@ class Intake:
         self._lines = partial(tables.lines, file_format.dataset)
         self._dataset = file_format.dataset
         self._verdict_table = f"{self._dataset}_files"
-        self._raw_table = f"{self._dataset}_raw"
+        self.raw_table = f"{self._dataset}_raw"
 
     def all_records(self) -> DataFrame:
         """The raw records of every file loaded so far."""
-        return self._warehouse.read(self._raw_table)
+        return self._warehouse.read(self.raw_table)
 
     def load_new(
         self,
@@ -135,7 +135,7 @@ class Intake:
         accepted = attach(lines, verdicts.where("is_valid"), "file_path", how="inner")
         records, _ = run_together(
             self._warehouse.spark,
-            lambda: write(self._raw_table, self._format.records(accepted), batch=batch),
+            lambda: write(self.raw_table, self._format.records(accepted), batch=batch),
             lambda: self._warehouse.append(ERROR_TABLE, error_entries(verdicts, run_id), batch=batch),
         )
         return Delivery(self._dataset, run_id, verdicts, records)

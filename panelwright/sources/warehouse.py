@@ -2,13 +2,15 @@
 
 Every write goes to a new numbered folder inside its table's folder, and counts once a small receipt file stands
 beside it. A table is its last overwrite plus the appends since. Hence a failed write leaves the table as it was, a
-job may replace a table that it is reading, and a write repeated under the same batch name does nothing. Earlier
-files are never deleted; ``superseded`` lists the ones that housekeeping may take. Each table has one writer at a time.
+job may replace a table that it is reading, and a write repeated under the same batch name does nothing unless it asks
+to replace that batch. Earlier files are never deleted; ``superseded`` lists the ones that housekeeping may take. Each
+table is written by one process at a time.
 """
 
 import json
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
@@ -31,6 +33,10 @@ WRITE_LOG_SCHEMA = "table_name string, write_number int, mode string, batch stri
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
 _RECEIPT = re.compile(rf"(\d+-({OVERWRITE}|{APPEND})(?:-(.+))?)\.json")
+_BATCH_IN_PATH = rf"/\d+-(?:{OVERWRITE}|{APPEND})-([^/]+)/[^/]+$"
+
+# Loaders that run side by side all append to the ledger and the error log.
+_table_locks: dict[str, threading.Lock] = {}
 
 
 class Write(NamedTuple):
@@ -87,7 +93,11 @@ class Warehouse:
         writes = [write for write in self.writes(table) if write.batch == str(batch)]
         if not writes:
             raise LookupError(f"Table {table} has no batch {batch}")
-        return self._load(writes)
+        return self._load(writes[-1:])
+
+    def read_with_batches(self, table: str) -> DataFrame:
+        """A table of appended batches, with the name of each row's batch as the column ``batch``."""
+        return self.read(table).withColumn("batch", F.regexp_extract("_metadata.file_path", _BATCH_IN_PATH, 1))
 
     def overwrite(
         self,
@@ -132,6 +142,11 @@ class Warehouse:
             rows = rows.select(*map(quoted, stored.columns))
         return self._write(table, rows, APPEND, batch)
 
+    def replace_batch(self, table: str, rows: DataFrame, batch: str | int) -> DataFrame:
+        """Put rows in the place of those that were appended under a batch name, without rewriting the others."""
+        columns = map(quoted, self.read_batch(table, batch).columns)
+        return self._write(table, rows.select(*columns), APPEND, batch, again=True)
+
     def append_all(self, tables: Mapping[str, DataFrame], *, batch: str | int | None = None) -> list[DataFrame]:
         """Append to several tables side by side, and return the added rows as stored."""
         appends = (partial(self.append, table, rows, batch=batch) for table, rows in tables.items())
@@ -169,9 +184,9 @@ class Warehouse:
         return None
 
     def superseded(self, table: str) -> list[str]:
-        """The folders whose rows a later overwrite has replaced."""
+        """The folders whose rows a later write has replaced."""
         writes = self.writes(table)
-        return [self._location(write) for write in writes[: len(writes) - len(_current(writes))]]
+        return [self._location(write) for write in sorted(set(writes) - set(_current(writes)))]
 
     def write_log(self) -> DataFrame:
         """One row for every finished write to any table."""
@@ -192,7 +207,13 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*map(self._location, writes))
 
     def _write(
-        self, table: str, rows: DataFrame, mode: str, batch: str | int | None, expected_rows: int | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        mode: str,
+        batch: str | int | None,
+        expected_rows: int | None = None,
+        again: bool = False,
     ) -> DataFrame:
         def fill(folder: str) -> str:
             rows.write.parquet(folder)
@@ -200,14 +221,21 @@ class Warehouse:
                 raise ValueError(f"Refusing to replace {table}: it should get {expected_rows} rows, not {written}")
             return folder
 
-        return self._commit(table, mode, batch, rows.schema, fill)
+        with _table_locks.setdefault(self._folder(table), threading.Lock()):
+            return self._commit(table, mode, batch, rows.schema, fill, again)
 
     def _commit(
-        self, table: str, mode: str, batch: str | int | None, schema: StructType, fill: Callable[[str], str]
+        self,
+        table: str,
+        mode: str,
+        batch: str | int | None,
+        schema: StructType,
+        fill: Callable[[str], str],
+        again: bool = False,
     ) -> DataFrame:
         """Offer ``fill`` the table's next folder, and write a receipt for the location that it returns."""
         batch = None if batch is None else _plain(str(batch))
-        if batch is not None and batch in self.batches(table):
+        if batch is not None and not again and batch in self.batches(table):
             return self.read_batch(table, batch)
         # Folders of failed writes have no receipt, but their numbers are taken.
         taken = filter(str.isdigit, (name.partition("-")[0] for name in self.files.names(self._folder(table))))
@@ -230,7 +258,7 @@ class Warehouse:
 
 def _current(writes: list[Write]) -> list[Write]:
     last_overwrite = max((i for i, write in enumerate(writes) if write.mode == OVERWRITE), default=0)
-    return writes[last_overwrite:]
+    return list({write.batch or write.path: write for write in writes[last_overwrite:]}.values())
 
 
 def _plain(name: str) -> str:

@@ -114,6 +114,41 @@ def test_a_later_withdrawal_reaches_records_loaded_before(spark, warehouse, make
     assert questionnaires.union_survey_versions(spark, make_study(), warehouse.root).count() == 1
 
 
+def test_only_new_or_corrected_deliveries_are_harmonised(spark, warehouse, make_study):
+    def load(files: str, **tables) -> tuple[dict, list[str]]:
+        header = "|".join(SURVEY_V1.names_by_heading)
+        lines = {f"survey_v1/{name}.txt": [header, f"1|P|{name}|||Retired|cok|||"] for name in files}
+        before = {table: len(warehouse.writes(table)) for table in warehouse.tables()}
+        loaded = questionnaires.ingest_survey_v1(spark, make_study(lines, **tables), warehouse.root)
+        writes = {table: warehouse.writes(table)[before.get(table, 0) :] for table in warehouse.tables()}
+        assert writes["survey_v1"] or not any(writes.values())
+        return by_key(loaded, "visit_id", "job_title"), [write.batch[-1] for write in writes["survey_v1"]]
+
+    edit = {"correction_id": 1, "dataset_name": "survey_v1", "record_id": "A", "operation": "edit"}
+    edit |= {"target_column": "Job_Title", "old_value": "cok", "new_value": "cook"}
+    assert load("A") == ({"A": "cok"}, ["1"])
+    assert load("A") == ({"A": "cok"}, [])
+    assert load("AB") == ({"A": "cok", "B": "cok"}, ["2"])
+    assert load("AB", corrections=[edit]) == ({"A": "cook", "B": "cok"}, ["1"])
+    assert load("AB") == ({"A": "cok", "B": "cok"}, ["1"])
+    assert set(rows_of(warehouse.read("survey_v1"), "work_status", "status_detail")) == {("Not working", "Retired")}
+    assert load("AB", coding_rules=[])[1] == ["1", "2"]
+    assert len(warehouse.superseded("survey_v1")) == 4
+
+
+def test_a_form_delivered_again_stays_under_its_first_file_by_name(spark, warehouse, make_study):
+    def forms(*people: str) -> list[str]:
+        return [json.dumps([{"survey_metadata": {"participant_id": person}} for person in people])]
+
+    files = {}
+    for name, people in (("m", "PQ"), ("z", "QR"), ("a", "P")):
+        files[f"submissions/{name}.json"] = forms(*people)
+        loaded = questionnaires.ingest_json_submissions(spark, make_study(files), warehouse.root)
+    expected = {person: f"submissions/{name}.json" for person, name in zip("PQR", "amz", strict=True)}
+    assert by_key(loaded, "participant_id", "file_path") == expected
+    assert [batch[-1] for batch in warehouse.batches("submissions")] == ["1", "2", "3", "1"]
+
+
 def test_an_old_extract_loaded_late_replaces_nothing(spark, warehouse, make_study):
     header = "|".join(PARTICIPANT_EXTRACT.names_by_heading)
     newer = {"participant_extract/a_20230101.txt": [header, "P1||||||1|"]}
