@@ -55,10 +55,3 @@ def single_label(labels: ColumnOrName, *, prefer: Iterable[tuple[str, Column]] =
     labels = as_column(labels)
     preferred = [(F.array_contains(labels, label) & condition, label) for label, condition in prefer]
     return first_match(*preferred, (F.array_size(labels) == 1, F.get(labels, 0)), otherwise=otherwise)
-
-
-def pattern_requiring(all_of: Iterable[str], none_of: Iterable[str] = ()) -> str:
-    """A pattern for texts that contain each of ``all_of``, in any order, and none of ``none_of``."""
-    wanted = "".join(f"(?=.*(?:{pattern}))" for pattern in all_of)
-    barred = "".join(f"(?!.*(?:{pattern}))" for pattern in none_of)
-    return f"(?s)^{wanted}{barred}"

@@ -80,12 +80,6 @@ def nan_to_null(column: ColumnOrName) -> Column:
     return F.nanvl(as_column(column), F.lit(None))
 
 
-def fill_missing(column: ColumnOrName, value: Any = 0) -> Column:
-    """A number, or ``value`` where it is null or NaN."""
-    column = as_column(column)
-    return F.when(column.isNull() | F.isnan(column), value).otherwise(column)
-
-
 def sum_known(columns: Columns, *, at_most: float | None = None) -> Column:
     """The sum of the non-null values, capped if asked; null if all are null."""
     columns = [as_column(column) for column in columns]

@@ -44,7 +44,6 @@ def test_row_arithmetic(spark):
         (None, None, [None, None, None, None]),
     ]
     assert_cases(spark, "a double, b double", results, cases)
-    assert_cases(spark, "a double", rowwise.fill_missing("a"), [(NAN, 0.0), (None, 0.0), (2.0, 2.0)])
 
 
 def test_value_maps(spark):

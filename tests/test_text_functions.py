@@ -99,9 +99,3 @@ def test_single_label(spark):
     label = patterns.single_label("labels", prefer=[("b", F.col("early"))], otherwise="unsure")
     cases = [(["a"], False, "a"), (["a", "b"], True, "b"), (["a", "b"], False, "unsure"), (None, True, "unsure")]
     assert_cases(spark, "labels array<string>, early boolean", label, cases)
-
-
-def test_patterns_with_and_without_exclusions(spark):
-    strict, lax = patterns.pattern_requiring(["CARE", "HOME"], ["CHILD"]), patterns.pattern_requiring(["CARE", "HOME"])
-    cases = [("HOME\nCARE", [True, True]), ("CHILD CARE AT HOME", [False, True]), ("CARE", [False, False])]
-    assert_cases(spark, "t string", F.array(F.col("t").rlike(strict), F.col("t").rlike(lax)), cases)

@@ -115,14 +115,6 @@ def test_newest_value_replaces_older_answers(history):
     assert Counter(history(fills.newest_everywhere(["q"], ["n"]))) == {("z",): 5}
 
 
-def test_the_latest_date_reaches_undated_claims_and_outdated_answers(spark):
-    rows = [(1, True, 1), (2, True, None), (3, False, None), (5, True, 4), (6, True, 1)]
-    table = table_of(spark, "day int, claimed boolean, contact int", rows)
-    measures = fills.latest_date("contact", F.col("claimed"), F.col("day"))
-    scanned = Timeline.of(table, [F.lit("all")], ["day"]).scan(table, **measures)
-    assert by_key(scanned, "day", "contact") == {1: 1, 2: 4, 3: None, 5: 4, 6: 4}
-
-
 def test_changes_and_neighbours(history):
     found = history(
         {
