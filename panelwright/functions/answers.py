@@ -38,12 +38,17 @@ MERGE_TYPE_TABLE = (
     ("New", False, False, "Permanent Orphan"),
 )
 
-# Whether the form was sent, whether it was started, the state of its window, and how far it got.
+# The recorded statuses of forms that were answered far enough for an unticked symptom to mean "No".
+ANSWERED_STATUSES = ("Submitted", "Completed", "Auto Completed", "Partially Completed")
+
+# Recorded status, whether the form was sent, whether it was started, the state of its window, and how far it got.
 FORM_PROGRESS_TABLE = (
-    (True, ANY, ANY, "Submitted"),
-    (False, True, "Closed", "Completed"),
-    (False, True, ("New", "Open"), "In progress"),
-    (False, False, "Open", "New"),
+    (ANY, True, ANY, ANY, "Submitted"),
+    ("Submitted", ANY, ANY, ANY, "Submitted"),
+    (("Completed", "Auto Completed"), ANY, ANY, ANY, "Completed"),
+    (ANY, False, True, "Closed", "Completed"),
+    (ANY, False, True, ("New", "Open"), "In progress"),
+    (ANY, False, False, "Open", "New"),
 )
 
 
@@ -107,9 +112,14 @@ def form_outcome(completed_at: ColumnOrName, flushed: ColumnOrName, identity_con
     )
 
 
-def form_progress(started_at: ColumnOrName, submitted_at: ColumnOrName, window_state: Column) -> Column:
-    """How far a web form got. One that was started but never sent counts as completed once its window has closed."""
-    facts = [as_column(submitted_at).isNotNull(), as_column(started_at).isNotNull(), window_state]
+def form_progress(
+    status: ColumnOrName, started_at: ColumnOrName, submitted_at: ColumnOrName, window_state: Column
+) -> Column:
+    """How far a web form got, by its recorded status or else by its times.
+
+    One that was started but never sent counts as completed once its window has closed.
+    """
+    facts = [status, as_column(submitted_at).isNotNull(), as_column(started_at).isNotNull(), window_state]
     return decision_table(facts, FORM_PROGRESS_TABLE)
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.columns import ColumnOrName, as_column, is_true
+from panelwright.functions.columns import ColumnOrName, as_column
 from panelwright.functions.rowwise import nan_to_null
 from panelwright.operators.joins import attach
+from panelwright.operators.skew import EXACT_TIMES
 from panelwright.operators.unions import union_all
 
 
@@ -17,15 +18,6 @@ def keep_first(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Co
     return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
-def keep_preferred_or_first(
-    rows: DataFrame, keys: Sequence[ColumnOrName], preferred: Column, order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """All preferred rows, and the first row of each group that has none, so that no group disappears."""
-    is_preferred = is_true(preferred)
-    leaders = keep_first(rows, keys, [is_preferred.desc(), *order])
-    return rows.where(is_preferred).unionByName(leaders.where(~is_preferred))
-
-
 def collapse_copies(rows: DataFrame, apart_from: str, *, count: str | None = None) -> DataFrame:
     """One row per set of rows that are equal in all but one column, with that column's least value and their number."""
     others = [as_column(name) for name in rows.columns if name != apart_from]
@@ -33,6 +25,17 @@ def collapse_copies(rows: DataFrame, apart_from: str, *, count: str | None = Non
     return collapsed.select(*map(as_column, rows.columns), *([F.col("_copies").alias(count)] if count else []))
 
 
+def digest_rows(rows: DataFrame, apart_from: str, keep: Sequence[str] = (), ignoring: Sequence[str] = ()) -> DataFrame:
+    """Only ``apart_from``, the columns to ``keep``, and the SHA-256 ``row_digest`` of the others that count."""
+    rest = F.to_json(F.struct(*map(as_column, rows.drop(apart_from, *keep, *ignoring).columns)), EXACT_TIMES)
+    return rows.select(*map(as_column, (apart_from, *keep)), F.unhex(F.sha2(rest, 256)).alias("row_digest"))
+
+
+def first_copies(rows: DataFrame, apart_from: str, keep: Sequence[str] = (), *, count: str) -> DataFrame:
+    """Like ``collapse_copies``, but returns only some columns. The others are shuffled as one digest."""
+    return collapse_copies(digest_rows(rows, apart_from, keep), apart_from, count=count).drop("row_digest")
+
+
 def collapse_near_copies(rows: DataFrame, measure: str, tolerance: float, *, count: str) -> DataFrame:
     """Among rows equal in all but ``measure``, merge those within the tolerance of the smallest measure into one.
 

@@ -22,10 +22,15 @@ SLICES_PER_PARTITION = 8
 # The slice number of the rows whose key is not cut.
 UNCUT = -1
 
+# The JSON options under which times keep their microseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _SAMPLED_ROWS_PER_SMALLEST_SLICE = 100
 _SAMPLED_ROWS_PER_CUT = 10
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class OversizedKeys(NamedTuple):
@@ -63,8 +68,8 @@ def slice_number(rows: DataFrame, oversized: OversizedKeys, order: Sequence[Colu
     sample = rows.where(is_oversized).select(place.alias("place")).sample(every / oversized.slice_rows, seed=1)
     picked = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: i % every == every - 1)
     found = sample.limit(2 * every * MAX_SLICES).agg(picked.alias("cuts"))
-    text, cut_count = found.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, _EXACT_TIMES))
+    text, cut_count = found.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts")).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, EXACT_TIMES))
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)

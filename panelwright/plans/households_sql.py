@@ -27,3 +27,8 @@ SELECT *, participant_count + absent_count + non_consenting_count + infant_count
        if(people_count >= 5, '5+', people_count::VARCHAR) AS size_group
 FROM counted
 """
+
+NUMBER_HOUSEHOLDS = """
+SELECT household_id, row_number() OVER (ORDER BY household_id) AS household_number
+FROM survey_responses WHERE household_id IS NOT NULL GROUP BY household_id
+"""

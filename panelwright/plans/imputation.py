@@ -16,14 +16,17 @@ from panelwright.operators.imputation import (
     impute_from_donors,
     imputed_values,
 )
+from panelwright.operators.validation import Range
 from panelwright.plans.study import LARGE_HOUSEHOLD
 from panelwright.scratch import materialise
 from panelwright.sources.tables import Tables
 from panelwright.sources.warehouse import Warehouse
 
+_SIZE_CHECKS = {"types": {"size_group": "int"}, "bounds": {"size_group": Range(1, LARGE_HOUSEHOLD)}}
+
 # Ethnic groups differ so much between areas that a donor must live in the recipient's own.
-ETHNICITY_DONORS = Similarity({"area_code": 5000, "size_group": 1, "work_status": 1}, max_distance=4999)
-BIRTH_DATE_DONORS = Similarity({"region_code": 1, "size_group": 1, "work_group": 1})
+ETHNICITY_DONORS = Similarity({"area_code": 5000, "size_group": 1, "work_status": 1}, max_distance=4999, **_SIZE_CHECKS)
+BIRTH_DATE_DONORS = Similarity({"region_code": 1, "size_group": 1, "work_group": 1}, **_SIZE_CHECKS)
 
 
 def with_donor_profile(participants: DataFrame) -> DataFrame:

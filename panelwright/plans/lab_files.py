@@ -59,6 +59,12 @@ def blank_insufficient_samples(records: DataFrame) -> DataFrame:
     return records.withColumn("net_signal", replace_where("net_signal", not_measured, None))
 
 
+def load_new_results(tables: Tables, warehouse: Warehouse) -> None:
+    """Append all swab and antibody files that this warehouse has not seen."""
+    Intake(warehouse, SWAB_RESULTS, tables).load_new(_appending(warehouse, SWAB_RESULTS, tidy_swab_results))
+    Intake(warehouse, BLOOD_RESULTS, tables).load_new(_appending(warehouse, BLOOD_RESULTS))
+
+
 def ingest_swab_results(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, instalments: Sequence[date] = SWAB_INSTALMENTS
 ) -> DataFrame:

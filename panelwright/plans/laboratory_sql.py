@@ -1,5 +1,8 @@
 """What the laboratory jobs return, in plain SQL."""
 
+from panelwright.plans.common_sql import HISTORY
+from panelwright.plans.register_files_sql import LOAD_VACCINE_CAPTURE
+
 
 def _linked(test_type: str, days: int, result: str) -> str:
     return f"""(
@@ -31,6 +34,26 @@ LINK_SWAB_RESULTS = f"SELECT {_LINK} FROM {_linked('swab', 21, 'swab_result')}"
 
 LINK_BLOOD_RESULTS = f"SELECT {_LINK}, value AS antibody_value FROM {_linked('blood', 28, _LEVEL)}"
 
+LINK_IMMUNITY_HISTORY = f"""
+WITH last_tests AS (
+    SELECT barcode AS blood_barcode, received_at, antibody_value >= 43 AND NOT isnan(antibody_value) AS positive
+    FROM lab_results WHERE test_type = 'blood'
+    QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY received_at DESC NULLS LAST, positive DESC NULLS LAST) = 1
+),
+doses AS (
+    SELECT participant_id, min(vaccine_date) FILTER (dose_number = 1) AS one,
+           min(vaccine_date) FILTER (dose_number = 2) AS two
+    FROM ({LOAD_VACCINE_CAPTURE}) GROUP BY participant_id
+)
+SELECT row_id,
+       coalesce(bool_or(positive AND received_at::DATE - samples_taken_datetime::DATE <= 28)
+                OVER ({HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS past_antibody_positive,
+       one AS captured_dose_1_date, two AS captured_dose_2_date,
+       list_sum([(one <= visit_datetime::DATE)::INT, (two <= visit_datetime::DATE)::INT])::INT
+           AS captured_doses_at_visit
+FROM survey_responses LEFT JOIN last_tests USING (blood_barcode) LEFT JOIN doses USING (participant_id)
+"""
+
 CHECK_SAMPLE_TRANSIT = """
 WITH pairs AS (
     SELECT row_id, barcode, l.received_at::TIMESTAMP AS received_at,

@@ -1,6 +1,6 @@
 """What the occupation jobs return, in plain SQL."""
 
-from panelwright.plans.common_sql import top_hits
+from panelwright.plans.common_sql import patterns, top_hits
 
 RESOLVE_OCCUPATION_CODES = """
 WITH o AS (SELECT upper(job_title) AS job_title, upper(job_role) AS job_role, code, origin FROM occupation_codes),
@@ -50,19 +50,25 @@ FROM jobs LEFT JOIN hits USING (text)
 """
 
 DERIVE_CARE_ROLES = f"""
-WITH derived AS (
-    SELECT row_id, coalesce(r.job_title, r.job_role) IS NULL AS no_text, social_care_area,
-           if(no_text, r.health_care_area, j.health_care_area) AS area,
-           if(no_text, care_home_work, if('residential_care' IN sectors, 'Yes', 'No')) AS care_home,
-           CASE WHEN no_text OR (r.health_care_area = j.health_care_area AND patient_contact IS NOT NULL)
-                THEN patient_contact
-                WHEN coalesce(area, social_care_area) IS NULL OR list_has_any(sectors, ['health_admin', 'domestic'])
-                THEN 'No' ELSE 'Yes' END AS contact,
+WITH jobs AS (
+    SELECT *, ARRAY(SELECT label FROM {patterns("job_contact")}
+                    WHERE regexp_matches(concat_ws(' ', job_title, job_role), match_text)
+                      AND regexp_matches(concat_ws(' ', job_title, job_role), unless_text) IS NOT TRUE) AS wording
+    FROM ({BUILD_JOB_SECTOR_LOOKUP})
+),
+derived AS (
+    SELECT row_id, social_care_area, if(sectors IS NULL, r.health_care_area, j.health_care_area) AS area,
+           if(sectors IS NULL, care_home_work, if('residential_care' IN sectors, 'Yes', 'No')) AS care_home,
+           CASE WHEN r.health_care_area = j.health_care_area AND patient_contact IS NOT NULL THEN patient_contact
+                WHEN list_has_any(sectors, ['health_admin', 'domestic']) OR 'no_contact' IN wording THEN 'No'
+                WHEN 'patient_facing' IN wording OR coalesce(j.health_care_area, social_care_area) NOT NULL THEN 'Yes'
+                WHEN sectors IS NOT NULL THEN 'No' ELSE patient_contact END AS contact,
            if(contact = 'Yes', ', facing', ', non-facing') AS facing
-    FROM survey_responses r LEFT JOIN ({BUILD_JOB_SECTOR_LOOKUP}) j
+    FROM survey_responses r LEFT JOIN jobs j
       ON upper(r.job_title) IS NOT DISTINCT FROM j.job_title AND upper(r.job_role) IS NOT DISTINCT FROM j.job_role
 )
 SELECT row_id, care_home AS care_home_work, contact AS patient_contact, coalesce(area || facing, 'No') AS health_care,
-       coalesce(social_care_area || facing, 'No') AS social_care
+       coalesce(social_care_area || facing, 'No') AS social_care,
+       if(area IS NULL, 'Not in health care', contact) AS patient_facing
 FROM derived
 """

@@ -108,7 +108,9 @@ def approx_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     by_scope = F.map_from_arrays(F.lit(list(scopes)), F.array(*scopes.values()))
     scoped = cells.select("*", F.explode(by_scope).alias("scope", "scope_value"))
-    return scoped.groupBy("scope", "scope_value").agg(
+    # The overall row exists even if there are no responses.
+    nobody = spark.sql("SELECT 'all' AS scope, 'all' AS scope_value, 0L AS responses")
+    return scoped.unionByName(nobody, allowMissingColumns=True).groupBy("scope", "scope_value").agg(
         F.sum("responses").alias("responses"),
         *(F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in ids),
     )

@@ -64,12 +64,14 @@ FROM r
 
 SUMMARISE_WEB_FORMS = f"""
 SELECT row_id,
-       CASE WHEN completed_datetime IS NOT NULL THEN 'Submitted'
+       CASE WHEN completed_datetime IS NOT NULL OR completion_status = 'Submitted' THEN 'Submitted'
+            WHEN completion_status IN ('Completed', 'Auto Completed') THEN 'Completed'
             WHEN form_start_datetime IS NULL THEN if(window_status = 'Open', 'New', NULL)
             WHEN window_status = 'Closed' THEN 'Completed'
             WHEN window_status IS NOT NULL THEN 'In progress' END AS form_progress,
        list_max(list_filter(
-           [symptom_fever, symptom_cough, symptom_smell, symptom_taste, symptom_fatigue, symptom_headache],
+           [symptom_fever, symptom_cough, symptom_smell, symptom_taste, symptom_fatigue, symptom_headache,
+            if(completion_status IN ('Submitted', 'Completed', 'Auto Completed', 'Partially Completed'), 'No', NULL)],
            lambda answer: answer IN ('Yes', 'No')
        )) AS any_symptom_now,
        CASE WHEN len(list_filter(had_symptoms, lambda entry: entry NOT LIKE 'None of these%')) > 0 THEN 'Yes'

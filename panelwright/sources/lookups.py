@@ -7,20 +7,29 @@ from pyspark.sql import DataFrame
 
 from panelwright.functions.columns import as_column
 from panelwright.operators.joins import attach
+from panelwright.sources.journal import Journal
 from panelwright.sources.warehouse import Warehouse
 
 
 def update_lookup(
-    warehouse: Warehouse, table: str, keys: DataFrame, classify: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, table: str, keys: DataFrame, classify: Callable[[DataFrame], DataFrame], rules_version: str
 ) -> DataFrame:
     """Classify the distinct rows of ``keys`` that ``table`` lacks, append them, and return the whole lookup.
 
-    Null equals null, so a key with a null in it is not classified again either.
+    Null equals null, so a key with a null in it is not classified again either. If the lookup was built under another
+    ``rules_version``, all of it is classified afresh.
     """
-    unseen = keys.distinct()
-    if (known := warehouse.read_if_exists(table)) is not None:
-        unseen = attach(unseen, known, keys.columns, how="left_anti", nulls_match=True)
-    warehouse.append(table, classify(unseen))
+    journal, known = Journal(warehouse, table), warehouse.read_if_exists(table)
+    built_under = (journal.last() or {}).get("rules_version")
+    if known is None:
+        warehouse.append(table, classify(keys.distinct()))
+    elif built_under in (None, rules_version):
+        unseen = attach(keys.distinct(), known, keys.columns, how="left_anti", nulls_match=True)
+        warehouse.append(table, classify(unseen))
+    else:
+        warehouse.overwrite(table, classify(known.select(*keys.columns).union(keys).distinct()))
+    if built_under != rules_version:
+        journal.record(rules_version=rules_version)
     return warehouse.read(table)
 
 

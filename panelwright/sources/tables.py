@@ -37,9 +37,16 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
-    def size(self, name: str) -> int:
-        """The bytes that a table takes up."""
-        return FileSystem(self.spark, self.data_dir).size(self.path(name))
+    def version(self, name: str) -> str:
+        """A digest that changes whenever a file of the table does."""
+        return FileSystem(self.spark, self.data_dir).version(self.path(name))
+
+    def inbox_version(self, dataset: str) -> str:
+        """The same for a dataset's landed files."""
+        if "inbox_lines" in self:
+            return self.version("inbox_lines")
+        files, folder = FileSystem(self.spark, self.data_dir), f"{self.data_dir}/inbox/{dataset}"
+        return files.version(folder) if files.exists(folder) else "no files"
 
     @property
     def responses(self) -> DataFrame:

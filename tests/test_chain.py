@@ -1,14 +1,18 @@
+import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelwright.config import load_config
 from panelwright.plans import stages
 from panelwright.plans.chain import run_chain
+from panelwright.sources import layouts
 from panelwright.sources.exports import read_delimited
 from panelwright.sources.journal import Journal
 from panelwright.sources.tables import Tables
-from tests.support import by_key, day, moment, rows_of
+from tests.support import by_key, day, moment, read_records, records_of, rows_of
 
 
 def chain(*steps: str, **settings) -> dict:
@@ -111,7 +115,7 @@ def test_the_analysis_table_brings_all_steps_together(spark, warehouse, make_stu
         occupation_codes=[{"job_title": "Ward Nurse!", "code": "2231", "origin": "coder"}],
         lab_results=[
             {"barcode": "OKS00002345", "test_type": "swab", "received_at": moment(when), "swab_result": result}
-            for when, result in (("2021-09-02", "Void"), ("2021-09-03", "Positive"))
+            for when, result in (("2021-09-02", "Void"), ("2021-09-03", "Positive"), ("2021-09-04", "Negative"))
         ],
         household_samples=[{"household_id": n, **sample} for n in (1, 2)],
         addresses=[{"address_id": n, "postcode": "ZZ1 1ZZ"} for n in range(8)],
@@ -123,8 +127,88 @@ def test_the_analysis_table_brings_all_steps_together(spark, warehouse, make_stu
         1: (2, 1, 1, "OKS00002345", None, None),
         3: (1, 2, 4, None, "Yes", "20sep2021"),
     }
-    assert by_key(table, "row_id", "swab_match_result") == {1: "Positive", 3: None}
+    assert by_key(table, "row_id", "swab_match_result", "swab_tests") == {1: ("Positive", 3), 3: (None, 0)}
     per_person = ("sex", "ethnicity_white", "job_title", "occupation_code", "age_group", "swab_weight")
     assert set(rows_of(table, *per_person)) == {("Female", "White", "WARD NURSE", "2231", "35-49", 4.0)}
     assert rows_of(warehouse.read("analysis_withdrawn"), "row_id") == [(4,)]
     assert rows_of(warehouse.read("analysis_invalid"), "row_id") == [(5,)]
+
+
+def test_a_stopped_run_starts_afresh_if_an_input_was_rewritten_at_the_same_size(spark, warehouse, make_study):
+    data_dir, steps = make_study(survey_responses=[{}]), {"fine": lambda rows: rows, "flaky": failing(1)}
+    with pytest.raises(ConnectionError):
+        run_chain(chain(*steps), steps, Tables(spark, data_dir), warehouse)
+    os.utime(f"{data_dir}/survey_responses.parquet", (1, 1))
+    run_chain(chain(*steps), steps, Tables(spark, data_dir), warehouse)
+    assert statuses(warehouse)[-4:] == ["run started", "stage finished", "stage finished", "run finished"]
+
+
+@pytest.fixture(scope="module")
+def analysis(spark, sample_dir) -> tuple[list[dict], list[int]]:
+    """The sample's analysis table, and the number of columns in each shuffle that made it with broadcasts off."""
+    session, widths, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def noting_shuffles(writer, path):
+        plan = session._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        widths.extend(map(int, re.findall(r"\) Exchange\nInput \[(\d+)]", plan)))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+        return records_of(stages.build_analysis_table(session, sample_dir)), widths
+
+
+def test_no_shuffle_carries_whole_responses(analysis, sample_dir):
+    _, widths = analysis
+    assert 20 < len(widths) and max(widths) < 0.7 * len(read_records(sample_dir, "survey_responses")[0])
+
+
+def test_the_analysis_table_does_not_contradict_itself(analysis):
+    allowed_details = {
+        None: {None},
+        "Employed": {"Employed, working"},
+        "Self-employed": {"Self-employed, working"},
+        "Furloughed": {"Employed, not working", "Self-employed, not working"},
+        "Not working": {"Not working", "Retired"},
+        "Student": {"Student", "In child care", "At school", "At college", "At university"},
+    }
+    for row in analysis[0]:
+        born, seen, status = row["date_of_birth"], row["visit_datetime"], row["work_status"]
+        assert row["age_at_visit"] == (born and seen and (seen.date() - born).days // 365.25)
+        assert (row["been_abroad"] == "Yes") == (row["travel_country"] is not None or row["return_date"] is not None)
+        assert row["status_detail"] in allowed_details.get(status, {status})
+        assert status != "Student" or row["work_location"] == "Not applicable"
+
+
+def test_the_analysis_table_has_households_and_the_answers_as_given(analysis, sample_dir):
+    rows, given = analysis[0], {row["row_id"]: row for row in read_records(sample_dir, "survey_responses")}
+    facts = ("household_number", "people_count", "size_group", "multigenerational", "rural_urban")
+    for name in (*facts, "outward_postcode", "captured_dose_1_date", "past_antibody_positive", "ever_person_facing"):
+        assert len({row[name] for row in rows} - {None}) > 1, name
+    for name in ("sex", "work_status", "job_title", "swab_barcode", "had_covid", "onset_date", "travel_country"):
+        assert all(row[f"{name}_raw"] == given[row["row_id"]][name] for row in rows)
+        assert any(row[f"{name}_raw"] != row[name] for row in rows), name
+
+
+def test_a_newly_landed_file_changes_the_final_table(spark, warehouse, make_study):
+    def file(layout, *records: str) -> list[str]:
+        return ["|".join(layout.names_by_heading), *records]
+
+    visit, cook = "1|P1|P1-a|2021-03-01T10:00:00Z||Retired|oks-2345||||", "2|P2|P2-a||||Cook|||"
+    first = {
+        "survey_v2/a_20210302.txt": file(layouts.SURVEY_V2, visit, "1|P1" + "|" * 9),
+        "survey_v1/a_20210302.txt": file(layouts.SURVEY_V1, cook),
+    }
+    later = first | {
+        "survey_v2/b_20210309.txt": file(layouts.SURVEY_V2, visit),
+        "swab_results/a_20210309.txt": file(layouts.SWAB_RESULTS, "OKS00002345|Positive|2021-03-03 09:00:00 UTC|||"),
+        "occupation_batches/a.csv": ["title,role,code", "cook,soup,5435"],
+    }
+    columns = ("visit_id", "duplicate_count", "status_detail", "swab_match_result", "occupation_code")
+    tables = [stages.analyse_landed_files(spark, make_study(files), warehouse.root) for files in (first, later)]
+    assert [by_key(table, *columns) for table in tables] == [
+        {"P1-a": (1, "Retired", None, "uncodeable"), "P2-a": (1, None, None, "uncodeable")},
+        {"P1-a": (2, "Retired", "Positive", "uncodeable"), "P2-a": (1, None, None, "5435")},
+    ]
+    assert rows_of(warehouse.read("landed_invalid"), "failures") == [(["missing_key"],)]

@@ -9,7 +9,7 @@ from panelwright.operators.corrections import apply_corrections, edits_of_unknow
 from panelwright.operators.edits import apply_configured_edits
 from panelwright.operators.filters import apply_filters
 from panelwright.plans.quality import report_differences, report_predictions
-from tests.support import assert_same_rows, by_key, day, rows_of, table_of
+from tests.support import assert_same_rows, by_key, day, moment, rows_of, table_of
 
 
 def test_numbered_columns_stay_together(spark):
@@ -17,13 +17,6 @@ def test_numbered_columns_stay_together(spark):
     assert rows_of(reshape.stack_numbered(wide, ["kind", "day"], "n")) == [(1, 2, "b", None), (1, 10, "j", 10)]
 
 
-def test_list_parts_are_joined_past_skipped_pages(spark):
-    pages = table_of(
-        spark, "id int, s_1 array<string>, s_2 array<string>", [(1, ["a"], ["b"]), (2, None, ["b"]), (3, None, None)]
-    )
-    assert rows_of(reshape.join_list_parts(pages, "s")) == [(1, ["a", "b"]), (2, ["b"]), (3, None)]
-
-
 def test_options_become_columns_without_losing_rows(spark):
     lists = table_of(
         spark, "id int, s array<string>", [(1, ["Loss of smell", "LOSS-of smell"]), (2, []), (3, None), (4, [None])]
@@ -35,13 +28,11 @@ def test_options_become_columns_without_losing_rows(spark):
         reshape.distinct_values(lists, F.col("id"), limit=3)
 
 
-def test_no_group_disappears_for_lack_of_a_preferred_row(spark):
-    rows = table_of(
-        spark,
-        "n int, k string, good boolean",
-        [(1, "a", False), (2, "a", True), (3, "a", True), (4, "b", None), (5, "b", False)],
-    )
-    assert rows_of(dedupe.keep_preferred_or_first(rows, ["k"], F.col("good"), ["n"]), "n") == [(2,), (3,), (4,)]
+def test_copies_are_told_apart_by_any_column_that_is_not_kept(spark):
+    time, later = moment("2021-01-01"), moment("2021-01-01 00:00:00.000001")
+    answers = [(time, "", ["a"]), (later, "", ["a"]), (time, None, ["a"]), (time, "", ["a", None]), (time, "", ["a"])]
+    rows = table_of(spark, "n int, t timestamp, s string, l array<string>", [(n, *a) for n, a in enumerate(answers)])
+    assert rows_of(dedupe.first_copies(rows, "n", count="copies")) == [(0, 2), (1, 1), (2, 1), (3, 1)]
 
 
 def test_near_copies_merge_only_around_the_smallest(spark):

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from panelwright.functions.patterns import PatternRule
 from panelwright.plans import occupations, vaccines, work_status
+from panelwright.sources.rules import CodingRules
 from tests.support import by_key, day, moment, read_records, records_of, rows_of, table_of
 
 
@@ -27,14 +29,26 @@ def test_stored_vaccine_labels_are_not_worked_out_again(spark, warehouse, make_s
     assert by_key(lookup, "vaccine_text", "labels") == {"OXFORD": ["kept"], "SPIKEVAX": ["Moderna"], "": None}
 
 
+def test_changed_rules_relabel_the_stored_texts(spark, warehouse, make_study):
+    def labels(label: str, *texts: str) -> dict:
+        rule = {"rule_id": 1, "rule_set": "vaccine_text", "match_text": "X", "label": label, "priority": 1}
+        data_dir = make_study(coding_rules=[rule], survey_responses=[{"vaccine_type_other": text} for text in texts])
+        return by_key(vaccines.build_vaccine_text_lookup(spark, data_dir, warehouse.root, []), "vaccine_text", "labels")
+
+    assert labels("old", "x1") == {"X1": ["old"]}
+    assert labels("new", "x2") == {"X1": ["new"], "X2": ["new"]}
+
+
+def test_a_label_without_any_pattern_is_reported_and_an_own_one_replaces_the_default(caplog):
+    own = PatternRule("school", "ACADEMY")
+    found = CodingRules([("work_hint", own)]).patterns("work_hint", needing=["school", "childcare", "unheard_of"])
+    assert [rule.label for rule in found] == ["school", "childcare"] and found[0] == own
+    assert "no pattern for unheard_of" in caplog.text
+
+
 def test_school_and_child_care_are_told_apart_by_the_school_year(spark, make_study):
-    hints = [
-        {"rule_id": n, "rule_set": "work_hint", "match_text": pattern, "label": label, "priority": 1}
-        for n, (pattern, label) in enumerate([("SCHOOL", "school"), ("NURSERY", "childcare")])
-    ]
     people = {"pre-school": 2018, "at nursery": 2019, "at school": 2005, "school cook": 1980, None: 1940}
     data_dir = make_study(
-        coding_rules=hints,
         participants=[
             {"participant_id": str(year), "date_of_birth": day(f"{year}-01-01"), "country": "England"}
             for year in people.values()
