@@ -94,3 +94,5 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     starts = bytes_of(texts)[1][:-1]
     for first, after in pairwise([*np.flatnonzero(starts_run(starts // max_bytes)), len(texts)]):
         yield texts.slice(first, after - first)
+    # Workers outlive their tasks, and Arrow would otherwise hold on to the most that any of them ever needed.
+    pa.default_memory_pool().release_unused()

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column, quoted
 from panelwright.llm.arrays import as_lists, bounds_of, distinct, ranges
 from panelwright.llm.fm_index import FmIndex
-from panelwright.llm.frames import beside_text, measure_texts, spare_name, unpack
+from panelwright.llm.frames import beside_text, measure_texts, spare_name, unpack, utf8
 from panelwright.llm.words import Words
 from panelwright.scratch import materialise
 
@@ -30,7 +30,7 @@ BLOCK_BYTES = 16 << 20
 # It counts as a word, so the words on either side of a cut cannot join up into a new occurrence.
 CUT_MARK = "\N{HORIZONTAL ELLIPSIS}"
 
-_SPAN_FIELDS = ("first_word", "end_word", "start", "end")
+_SPAN_FIELDS = ("first_word", "end_word", "start_byte", "end_byte")
 _FOUND = f"n_words long, items array<string>, spans array<struct<{', '.join(f'{f}: long' for f in _SPAN_FIELDS)}>>"
 _SHARD_BYTES = 2 << 20
 
@@ -92,7 +92,7 @@ def find_contamination(
     """Add ``n_words``, the ``items`` with a window in the text, the merged ``spans`` and their ``n_hit`` words.
 
     Items are ids as sorted, distinct strings: rows with one id are one item, and a row without an id hits words but is
-    not listed. A span has its words and its characters, both from 0 and without the end; spans that touch are one.
+    not listed. A span has its words and its UTF-8 bytes, both from 0 and without the end; spans that touch are one.
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. Texts of any length are
     searched whole, repeated rows are treated alike, and columns with the results' names are replaced.
     """
@@ -116,7 +116,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "
     """
     found = find_contamination(beside_text(docs, text), benchmark, **search)
     left = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
-    cut = F.arrow_udf(_without_spans, "string")(F.when(F.col("n_hit") > 0, F.col("text")), "spans")
+    # As the argument of a lambda, the text is turned into bytes once and not once per span.
+    cut = F.when(F.size("spans") > 0, F.transform(F.array(utf8("text")), _without_spans)[0])
     return left.select(F.col("row").withField(quoted(text), F.coalesce(cut, "text")).alias("row")).select("row.*")
 
 
@@ -145,8 +146,8 @@ def _merged_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Arra
     opens = np.ones(len(firsts), bool)
     opens[1:] = (firsts[1:] > ends[:-1]) | (text_of[1:] != text_of[:-1])
     firsts, ends, text_of = firsts[opens], ends[np.roll(opens, -1)], text_of[opens]
-    characters = (words.characters_before(edge, text_of) for edge in (words.starts[firsts], words.ends[ends - 1]))
-    spans = [firsts - words.bounds[text_of], ends - words.bounds[text_of], *characters]
+    spans = [edge - words.bounds[text_of] for edge in (firsts, ends)]
+    spans += [edge - words.byte_bounds[text_of] for edge in (words.starts[firsts], words.ends[ends - 1])]
     per_text = bounds_of(np.bincount(text_of, minlength=len(words.counts)))
     return as_lists(pa.StructArray.from_arrays(spans, _SPAN_FIELDS), per_text)
 
@@ -154,21 +155,20 @@ def _merged_spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Arra
 def _merge_with_earlier(found: DataFrame) -> DataFrame:
     """Unite the results of the latest block with those before it, by the rule of ``_merged_spans``."""
     both = F.concat("earlier_spans", "spans")
-    firsts = F.sort_array(F.transform(both, lambda span: span.dropFields("end_word", "end")))
-    ends = F.sort_array(F.transform(both, lambda span: span.dropFields("first_word", "start")))
+    firsts = F.sort_array(F.transform(both, lambda span: span.dropFields("end_word", "end_byte")))
+    ends = F.sort_array(F.transform(both, lambda span: span.dropFields("first_word", "start_byte")))
     opening = F.filter("firsts", lambda first, i: (i == 0) | (first.first_word > F.get("ends", i - 1).end_word))
     closing = F.filter("ends", lambda end, i: F.coalesce(end.end_word < F.get("firsts", i + 1).first_word, F.lit(True)))
-    spans = F.zip_with(opening, closing, lambda a, b: F.struct(a.first_word, b.end_word, a.start, b.end))
+    spans = F.zip_with(opening, closing, lambda a, b: F.struct(a.first_word, b.end_word, a.start_byte, b.end_byte))
     items = F.sort_array(F.array_union("earlier_items", "items"))
     edges = found.withColumns({"firsts": firsts, "ends": ends})
     merged = edges.withColumns({"spans": spans.cast(found.schema["spans"].dataType), "items": items})
     return merged.drop("earlier_items", "earlier_spans", "firsts", "ends")
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def cut(text: str, own: list[dict]) -> str:
-        kept = zip([0, *(span["end"] for span in own)], [*(span["start"] for span in own), len(text)], strict=True)
-        return CUT_MARK.join(text[start:end] for start, end in kept)
-
-    pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-    return pa.array([text and cut(text, own) for text, own in pairs], pa.string())
+def _without_spans(content: Column) -> Column:
+    """The bytes before, between and after the spans, as text with a mark at each cut."""
+    starts = F.array_prepend(F.col("spans.end_byte"), F.lit(0).cast("long"))
+    ends = F.array_append(F.col("spans.start_byte"), F.length(content).cast("long"))
+    kept = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+    return F.array_join(kept, CUT_MARK)

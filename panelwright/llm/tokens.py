@@ -22,7 +22,7 @@ from panelwright.llm.arrays import as_binary, bytes_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 500_000, 40
+_REMEMBERED_BYTES, _LONGEST_REMEMBERED = 20 << 20, 40
 _SPACE, _NEWLINE = b" \n"
 # In UTF-8, the two bytes of the Latin-1 letters start with this one; so do those of two signs, which end as below.
 _LATIN_LEAD, _SIGN_TAILS = 0xC3, (0x97, 0xB7)
@@ -54,7 +54,8 @@ class Encoder:
             and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
         )
         self._added = "|".join(rf"\Q{token['content']}\E" for token in parts["added_tokens"])
-        self._remembered: dict[bytes, bytes] = {}
+        self._has_added_words = any(token["content"].strip().isalpha() for token in parts["added_tokens"])
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds. A null text has none."""
@@ -71,21 +72,29 @@ class Encoder:
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         chunks = as_binary(data, edges).dictionary_encode()
-        recall = self._remembered.get
-        different = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([recall(chunk) or self._encode_new(chunk) for chunk in different], pa.large_binary())
-        packed, chunk_bounds = bytes_of(encoded.take(chunks.indices))
+        packed, chunk_bounds = bytes_of(self._recall_or_encode(chunks.dictionary).take(chunks.indices))
         return packed.view(ID_TYPE), chunk_bounds[np.searchsorted(edges, bounds)] // ID_TYPE.itemsize
 
-    def _encode_new(self, chunk: bytes) -> bytes:
-        if self._is_byte_level and _PLAIN_WORD.fullmatch(chunk) and chunk.strip().decode() not in self._added:
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. Two Arrow columns remember them in a quarter of a dictionary's memory."""
+        needed_at = pc.index_in(self._known_chunks, chunks)
+        recalled = needed_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), recalled)
+        new_chunks = chunks.take(unknown)
+        new_ids = pa.array(map(self._encode_chunk, new_chunks.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pa.concat_arrays([self._known_ids.filter(needed_at.is_valid()), new_ids])
+        if self._known_chunks.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(new_chunks), _LONGEST_REMEMBERED)
+            self._known_chunks = pa.concat_arrays([self._known_chunks, new_chunks.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(is_short)])
+        return ids.take(np.argsort(np.concatenate([recalled, unknown])))
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(chunk) and not self._has_added_words:
             ids = [token.id for token in self._model.tokenize(chunk.decode("latin-1").translate(_SPELLING))]
         else:
             ids = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= _MAX_REMEMBERED_BYTES and len(self._remembered) < _MAX_REMEMBERED:
-            self._remembered[chunk] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

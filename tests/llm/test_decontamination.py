@@ -24,8 +24,8 @@ def test_the_index_locates_exactly_the_occurrences(texts, phrase, sample_every):
     index = FmIndex(codes, bounds, sample_every)
     known = np.array([code if code in codes else -1 for code in phrase])
     found = index.locate(*index.search(known, np.array([0]), np.array([len(phrase)])))
-    starts = zip(bounds, texts, strict=False)
-    assert sorted(found) == [at + i for at, own in starts for i in range(len(own)) if own[i : i + len(phrase)] == phrase]
+    runs = [text[i : i + len(phrase)] for text in texts for i in range(len(text))]
+    assert sorted(found) == [place for place, run in enumerate(runs) if run == phrase]
 
 
 def plain_hits(text, items, size) -> tuple[set[int], set[str]]:
@@ -43,14 +43,16 @@ def test_hits_match_a_plain_search_for_any_size_of_block(spark, block_bytes):
     texts = [prose(n, n, vocabulary=4).replace("w3", "\xe9,") for n in range(60)] + [None, "", "?!"]
     items = [(n, prose(-n, 7, vocabulary=3).upper()) for n in range(5, 12)]
     items += [(2, "\xe9 \xe9 w0"), (2, "w1 \xe9 w1"), (3, "w1 \xe9 w1"), (None, "w2 \xe9 w2"), (4, None), (1, "-")]
-    result = find_contamination(documents(spark, texts), table_of(spark, ITEMS, items * 2), window=5, block_bytes=block_bytes)
+    benchmark = table_of(spark, ITEMS, items * 2)
+    result = find_contamination(documents(spark, texts), benchmark, window=5, block_bytes=block_bytes)
     found = by_key(result, "doc_id", "n_words", "n_hit", "items", "spans")
     for n, text in enumerate(texts):
         (hit, listed), (*counts, spans) = plain_hits(text, items, 5), found[n]
         assert counts == [len(words_of(text)), len(hit), sorted(listed)]
         assert [span["first_word"] for span in spans] == sorted(i for i in hit if i - 1 not in hit)
         for span in spans:
-            assert words_of(text[span["start"] : span["end"]]) == words_of(text)[span["first_word"] : span["end_word"]]
+            passage = text.encode()[span["start_byte"] : span["end_byte"]].decode()
+            assert words_of(passage) == words_of(text)[span["first_word"] : span["end_word"]]
 
 
 def test_ten_words_hit_and_nine_do_not_even_across_documents(spark):
