@@ -147,20 +147,11 @@ def _within_bytes(examples: DataFrame, max_documents: int, max_bytes: int) -> Da
 
 def _screen(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     """The features that toxic documents hold more often than their length explains, by a likelihood ratio."""
-    held, lengths = [], []
-    for side in (is_toxic, ~is_toxic):
-        found, length = [np.zeros(0, np.uint64)], 1
-        for words in map(Words, portions(texts.filter(side), PORTION_BYTES)):
-            hashes, numbers = np.unique(_features(words.vocabulary), return_inverse=True)
-            once_per_text = distinct(words.text_numbers[:, None] * len(hashes) + numbers[words.codes])
-            found.append(hashes[once_per_text % max(len(hashes), 1)])
-            length += len(words)
-        held.append(np.unique(np.concatenate(found), return_counts=True))
-        lengths.append(length)
-    (features, in_toxic), (clean_features, clean_counts) = held
+    features, in_toxic, toxic_words = _document_frequencies(texts.filter(is_toxic))
+    clean_features, clean_counts, clean_words = _document_frequencies(texts.filter(~is_toxic))
     in_clean = np.append(clean_counts, 0)[_find(clean_features, features)]
     # Rare features turn up in proportion to words, and common ones in proportion to documents.
-    expected = max(lengths[0] / sum(lengths), (is_toxic.sum() + 1) / (len(is_toxic) + 2))
+    expected = max((toxic_words + 1) / (toxic_words + clean_words + 2), (is_toxic.sum() + 1) / (len(is_toxic) + 2))
     share = in_toxic / (in_toxic + in_clean)
     ratio = in_toxic * np.log(share / expected) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
     evidence = np.where(share > expected, ratio, 0)
@@ -168,6 +159,18 @@ def _screen(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     return np.sort(features[best[evidence[best] >= _MIN_EVIDENCE]])
 
 
+def _document_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sorted features of some texts, how many texts hold each, and the number of words."""
+    features, counts, length = np.zeros(0, np.uint64), np.zeros(0), 0
+    for words in map(Words, portions(texts, PORTION_BYTES)):
+        hashes, numbers = np.unique(_features(words.vocabulary), return_inverse=True)
+        once_per_text = distinct(words.text_numbers[:, None] << 32 | numbers[words.codes]) % (1 << 32)
+        features, merged = np.unique(np.concatenate([features, hashes]), return_inverse=True)
+        counts = np.bincount(merged, np.concatenate([counts, np.bincount(once_per_text)]))
+        length += len(words)
+    return features, counts, length
+
+
 def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature and the sentence of each occurrence, and the text of each sentence that has any."""
     found, texts_before, words_before = [np.zeros((3, 0), np.int64)], 0, 0
