@@ -5,7 +5,7 @@ score is their noisy-or, ``1 - (1 - leak) * prod(1 - p)``. Fitting that score to
 toxic document compete to explain it, so the model also learns to point at the offending ones.
 
 Word weights are sparse and never negative, and a sentence without weighted words has probability zero. Harmless text
-therefore neither hides an insult nor adds up to one, however long it is.
+therefore neither hides an insult nor adds up to one, however long it is. A repeated sentence counts once.
 """
 
 from dataclasses import dataclass
@@ -32,7 +32,9 @@ SENTENCE_BIAS = -4.0
 MAX_FEATURES = 20_000
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
-_MIN_EVIDENCE, _SPARSITY, _STEPS, _LEARNING_RATE = 6.0, 0.3, 300, 0.3
+_MIN_EVIDENCE, _SPARSITY, _STEPS, _LEARNING_RATE = 4.5, 0.6, 300, 0.3
+# The share of sentences hidden in a step, and the trace that they leave so that harmless words are not blamed instead.
+_DROPOUT, _FAINT = 0.5, 0.01
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class ToxicityModel:
         word_weights = np.append(self.weights, 0)[_find(self.features, _features(words.vocabulary))].sum(axis=1)
         hazards = _hazard(np.add.reduceat(word_weights[words.codes], first))
         text_of = np.searchsorted(words.bounds, first, side="right") - 1
-        scores = -np.expm1(-self.leak - np.bincount(text_of, hazards, len(texts)))
+        scores = -np.expm1(-self.leak - np.bincount(text_of, hazards * _is_new(words, bounds), len(texts)))
 
         found = np.flatnonzero(-np.expm1(-self.leak - hazards) >= np.where(hazards > 0, threshold, np.inf))
         spans = {
@@ -110,21 +112,31 @@ def score_toxicity(
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
-    """Maximise the weighted likelihood of the labels under the noisy-or, less an L1 penalty, by projected Adam."""
+    """Maximise the weighted likelihood of the labels under the noisy-or, less an L1 penalty, by projected Adam.
+
+    Each step hides some sentences of the toxic texts. Otherwise one known insult would explain a text, and the others
+    in it would never be learned.
+    """
     features = _screen(texts, is_toxic)
     feature_of, sentence_of, text_of = _occurrences(texts, features)
     # The last parameter is the logarithm of the leak.
     parameters = np.append(np.zeros(len(features)), np.log(0.05))
     momentum, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    chance = np.random.default_rng(0)
+
+    def slopes(leak: float, hazards: np.ndarray) -> np.ndarray:
+        total = leak + np.bincount(text_of, hazards, len(texts))
+        return importance * np.where(is_toxic, np.exp(-total) / np.expm1(-total), 1)
+
     for step in range(1, _STEPS + 1):
         leak = np.exp(parameters[-1])
         evidence = np.bincount(sentence_of, parameters[feature_of], len(text_of))
-        hazard = leak + np.bincount(text_of, _hazard(evidence), len(texts))
-        by_text = importance * np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_sentence = by_text[text_of] / (1 + np.exp(-SENTENCE_BIAS - evidence))
+        hazards, is_hidden = _hazard(evidence), chance.random(len(text_of)) < _DROPOUT * is_toxic[text_of]
+        shown = np.where(is_hidden, _FAINT, 1)
+        by_sentence = shown * slopes(leak, hazards * shown)[text_of] / (1 + np.exp(-SENTENCE_BIAS - evidence))
         by_feature = np.bincount(feature_of, by_sentence[sentence_of], len(features)) + _SPARSITY
         # The leak's prior is worth half a toxic document among ten clean ones.
-        gradient = np.append(by_feature, leak * (by_text.sum() + 10) - 0.5)
+        gradient = np.append(by_feature, leak * (slopes(leak, hazards).sum() + 10) - 0.5)
         momentum += 0.1 * (gradient - momentum)
         variance += 0.1 * (gradient**2 - variance)
         parameters -= _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * momentum / (np.sqrt(variance) + 1e-9)
@@ -175,9 +187,9 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.
     """The feature and the sentence of each occurrence, and the text of each sentence that has any."""
     found, texts_before, words_before = [np.zeros((3, 0), np.int64)], 0, 0
     for words in map(Words, portions(texts, PORTION_BYTES)):
-        numbers = _find(features, _features(words.vocabulary))[words.codes]
-        place, kind = np.nonzero(numbers >= 0)
-        sentence = np.searchsorted(_sentence_bounds(words), place, side="right") + words_before
+        numbers, bounds = _find(features, _features(words.vocabulary))[words.codes], _sentence_bounds(words)
+        place, kind = np.nonzero((numbers >= 0) & np.repeat(_is_new(words, bounds), np.diff(bounds))[:, None])
+        sentence = np.searchsorted(bounds, place, side="right") + words_before
         found.append(np.stack([numbers[place, kind], sentence, words.text_numbers[place] + texts_before]))
         texts_before, words_before = texts_before + len(words.counts), words_before + len(words)
     feature_of, sentences, text_numbers = np.hstack(found)
@@ -191,6 +203,14 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return distinct(np.concatenate([words.bounds, after_mark]))
 
 
+def _is_new(words: Words, sentence_bounds: np.ndarray) -> np.ndarray:
+    """False for each sentence that has the same words as an earlier one of its text."""
+    marks = scramble(((words.text_numbers + 1) << 32 | words.codes).view(np.uint64))
+    is_new = np.zeros(len(sentence_bounds) - 1, bool)
+    is_new[np.unique(np.add.reduceat(marks, sentence_bounds[:-1]), return_index=True)[1]] = True
+    return is_new
+
+
 def _features(vocabulary: pa.Array) -> np.ndarray:
     """One row of feature hashes per word. A stem that the word is too short for is 0, which never gets a weight."""
     lengths = pc.binary_length(vocabulary).to_numpy()

@@ -44,6 +44,12 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert 1 - score == pytest.approx(math.exp(-model.leak) * math.prod(1 - span["score"] for span in offending))
 
 
+def test_a_repeated_sentence_counts_once_but_is_located_each_time(spark, model):
+    scored = score_toxicity(documents(spark, ["w1 blorp. ", "w1 blorp. " * 3]), model)
+    (once, _), (thrice, offending) = by_key(scored, "doc_id", "score", "offending").values()
+    assert once == thrice < 1 and len(offending) == 3
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = " ".join(sentences("long", 40_000))
     found = by_key(score_toxicity(documents(spark, [long, long + " blorp"]), model), "doc_id", "predicted")
