@@ -7,9 +7,14 @@ cosine, in double precision, reaches the threshold.
 
 Equal vectors are hashed once. A pair is counted only in the first bucket in which it meets, which both vectors' lists
 of buckets reveal. Tasks can therefore return counts and spanning links, and pairs are never listed.
+
+A crowd of almost equal vectors is not even compared. Vectors within half the threshold's angle of one centre form a
+*ball*, whose members are all linked by the triangle inequality, so only outsiders have to meet them.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
-from panelwright.llm.arrays import as_lists, bounds_of, distinct, scramble
+from panelwright.llm.arrays import as_lists, bounds_of, distinct, row_sums, scramble
 from panelwright.llm.components import connect, local_roots
 from panelwright.llm.frames import content_key, look_up, prepare_workers
 from panelwright.llm.tiles import Meetings, compare_in_tiles
+from panelwright.operators.joins import attach
 from panelwright.scratch import materialise
 
 # Only this many rotated coordinates compete, so the chance that a pair collides is the same in any dimension.
@@ -30,6 +36,8 @@ AXES = 64
 _VALUES_AT_ONCE = 1 << 16
 # What a vector weighs in a tile beyond its components, which bounds the number of short vectors in one.
 _VECTOR_WEIGHT = 960
+# Comparing this many vectors with each other costs less than looking for a ball among them.
+_CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -114,15 +122,10 @@ def link_vectors(
     hashed = {"node": F.monotonically_increasing_id(), "buckets": buckets("vector")}
     vectors = materialise(once.toDF("vector_key", "vector", "id", "copies").withColumns(hashed))
 
-    visits = vectors.select("node", "vector", F.posexplode("buckets").alias("probe", "bucket"))
-    at_home, weight = F.col("probe") % hashing.probes == 0, F.size("vector") + _VECTOR_WEIGHT
-    found = compare_in_tiles(
-        visits.select("bucket", "node", at_home.alias("active"), weight.alias("weight")),
-        vectors.select("node", "vector", "copies", "buckets"),
-        lambda members, bounds: _link(members, bounds, threshold, hashing),
-        "node long, root long, links long",
-        tile_values,
-    )
+    balls = materialise(_balls(vectors, threshold, hashing))
+    totals = balls.groupBy("ball").agg(F.sum("copies").alias("total"))
+    inside = attach(balls, totals, "ball").select("node", "ball", F.col("total") - F.col("copies"))
+    found = _links_across_balls(vectors, balls, threshold, hashing, tile_values).union(inside)
     found = materialise(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
     degrees, roots = found.groupBy("node").agg(F.sum("links").alias("links")), connect(found.select("node", "root"))
@@ -138,6 +141,49 @@ def link_vectors(
     return judged.withColumns(results | {"kept": component.eqNullSafe(as_column(key))})
 
 
+def _visits(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """One row for each ``bucket`` of each vector, which is ``at_home`` there or visiting."""
+    visits = vectors.select("*", F.posexplode("buckets").alias("probe", "bucket"))
+    return visits.withColumn("at_home", F.col("probe") % hashing.probes == 0)
+
+
+def _balls(vectors: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFrame:
+    """The vectors that are close to a centre drawn from their crowded homes, with that centre's number as ``ball``."""
+    homes = _visits(vectors, hashing).where("at_home").select("bucket", "node")
+    centres = homes.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("ball"), F.count("*").alias("n"))
+    offered = attach(homes, centres.where(F.col("n") > _CROWD), "bucket", how="inner")
+    chosen = offered.groupBy("node").agg(F.min_by("ball", F.xxhash64("ball")).alias("ball")).join(vectors, "node")
+    paired = attach(chosen, vectors.select("node", F.col("vector").alias("centre")), {"node": "ball"}, how="inner")
+
+    @F.arrow_udf("double")
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        (own, bounds), (theirs, _) = _unit_vectors(ones), _unit_vectors(others)
+        return pa.array(row_sums(own * theirs, bounds))
+
+    half_angle = math.cos(math.acos(threshold) / 2)
+    return paired.where(cosines("vector", "centre") > half_angle + 1e-9).select("node", "ball", "copies", "buckets")
+
+
+def _links_across_balls(
+    vectors: DataFrame, balls: DataFrame, threshold: float, hashing: CrossPolytope, tile_values: int
+) -> DataFrame:
+    """Compare within buckets. Those at home are active, or in a bucket that a ball crowds, all who are outside it."""
+    alone = -1 - F.col("node")
+    placed = vectors.join(balls.select("node", "ball"), "node", "left").withColumn("ball", F.coalesce("ball", alone))
+    crowds = _visits(balls, hashing).groupBy("bucket", "ball").count().where(F.col("count") > _CROWD)
+    largest = crowds.groupBy("bucket").agg(F.max(F.struct("count", "ball"))["ball"].alias("largest"))
+    members = attach(_visits(placed, hashing), materialise(largest), "bucket").select(
+        "bucket",
+        "node",
+        "at_home",
+        F.coalesce(F.col("ball") != F.col("largest"), "at_home").alias("active"),
+        (F.size("vector") + _VECTOR_WEIGHT).alias("weight"),
+    )
+    contents = placed.select("node", "vector", "copies", "buckets", "ball")
+    link = partial(_link, threshold=threshold, hashing=hashing)
+    return compare_in_tiles(members, contents, link, "node long, root long, links long", tile_values)
+
+
 def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The components of usable vectors scaled to length 1, and their bounds. No square can overflow or vanish."""
     values, sizes = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
@@ -160,15 +206,19 @@ def _link(members: pa.RecordBatch, bounds: np.ndarray, threshold: float, hashing
     """For each member with links that count in its tile: how many rows they lead to, and the root of its group."""
     (values, value_bounds), meetings = _unit_vectors(members["vector"]), Meetings(members)
     visited = members["buckets"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
-    buckets, copies = members["bucket"].to_numpy(), members["copies"].to_numpy()
+    buckets, copies, balls, at_home = (
+        members[name].to_numpy(zero_copy_only=False) for name in ("bucket", "copies", "ball", "at_home")
+    )
     links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
     for first, after in pairwise(bounds.tolist()):
         rows, columns = meetings.sides(first, after)
         tile = values[value_bounds[first] : value_bounds[after]].reshape(after - first, -1)
         close = (tile[rows - first] @ tile[columns - first].T >= threshold) & meetings.due(rows, columns)
         if close.any():
-            row, column = close.nonzero()
-            ones, others = _meeting_first_in(buckets[first], rows[row], columns[column], visited)
+            row, column = (close & (balls[rows, None] != balls[columns])).nonzero()
+            ones, others = np.where(at_home[rows[row]], [rows[row], columns[column]], [columns[column], rows[row]])
+            table = np.argmax((visited[first] == buckets[first]).any(axis=1))
+            ones, others = _meeting_first(ones[at_home[ones]], others[at_home[ones]], visited[:, : table + 1])
             np.add.at(links, ones, copies[others])
             np.add.at(links, others, copies[ones])
             roots[first:after] = first + local_roots(after - first, ones - first, others - first)
@@ -176,15 +226,14 @@ def _link(members: pa.RecordBatch, bounds: np.ndarray, threshold: float, hashing
     return found.filter(links > 0)
 
 
-def _meeting_first_in(
-    bucket: int, ones: np.ndarray, others: np.ndarray, visited: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of pairs that meet in the home of their first member, those that meet in no earlier table and no lower bucket."""
-    table = np.argmax(visited[ones[0], :, 0] == bucket)
-    for earlier in range(table):
-        own, theirs = visited[ones, earlier], visited[others, earlier]
+def _meeting_first(hosts: np.ndarray, guests: np.ndarray, visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs that meet at the host's home in the last table, those that meet in no earlier table or lower bucket."""
+    for table in range(visited.shape[1] - 1):
+        own, theirs = visited[hosts, table], visited[guests, table]
         new = ~((own == theirs[:, :1]) | (theirs == own[:, :1])).any(axis=1)
-        ones, others = ones[new], others[new]
-    their_homes = visited[others, table, :1]
-    new = ~((visited[ones, table] == their_homes) & (their_homes < bucket)).any(axis=1)
-    return ones[new], others[new]
+        hosts, guests = hosts[new], guests[new]
+        if not len(hosts):
+            return hosts, guests
+    own, their_homes = visited[hosts, -1], visited[guests, -1, :1]
+    new = ~((own == their_homes) & (their_homes < own[:, :1])).any(axis=1)
+    return hosts[new], guests[new]

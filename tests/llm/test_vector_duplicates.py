@@ -54,6 +54,15 @@ def test_every_pair_that_meets_is_verified_and_counted_once(spark, tile_values):
     assert linked(spark, vectors.tolist(), tile_values=tile_values) == expected
 
 
+def test_a_crowd_of_close_copies_is_counted_exactly_without_being_compared(spark):
+    (centre,), (outsider,) = pairs_at(0.9, 1, 64)
+    crowd = centre + np.random.default_rng(2).normal(size=(12_000, 64)) * 0.002
+    reaches = (unit(crowd) @ outsider >= 0.9) & meet(STANDARD.buckets(outsider[None]), STANDARD.buckets(unit(crowd)))
+    assert 3_000 < reaches.sum() < 9_000
+    found = linked(spark, [*crowd.tolist(), outsider.tolist()])
+    assert [row[:2] for row in found] == [(n_links, 0) for n_links in (*(11_999 + reaches), reaches.sum())]
+
+
 def test_nothing_below_the_threshold_is_linked(spark):
     (above, just_above), (below, just_below) = pairs_at(0.9 + 1e-12, 1, 64), pairs_at(0.9 - 1e-12, 5, 32)
     vectors = [vector.tolist() for group in (above, just_above, below, just_below) for vector in group]
