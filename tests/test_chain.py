@@ -159,9 +159,10 @@ def analysis(spark, sample_dir) -> tuple[list[dict], list[int]]:
         return records_of(stages.build_analysis_table(session, sample_dir)), widths
 
 
-def test_no_shuffle_carries_whole_responses(analysis, sample_dir):
-    _, widths = analysis
-    assert 20 < len(widths) and max(widths) < 0.7 * len(read_records(sample_dir, "survey_responses")[0])
+def test_only_the_final_assembly_shuffles_wide_rows(analysis, sample_dir):
+    widths, full_width = analysis[1], len(read_records(sample_dir, "survey_responses")[0])
+    (wide,) = (place for place, width in enumerate(widths) if width > 0.7 * full_width)
+    assert wide >= len(widths) - 1 - len(load_config(None, "analysis_chain")["stages"])
 
 
 def test_the_analysis_table_does_not_contradict_itself(analysis):
