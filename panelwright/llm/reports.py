@@ -7,6 +7,7 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.filesystem import FileSystem
 from panelwright.llm import warc
 from panelwright.llm.decontamination import find_contamination
 from panelwright.llm.frames import content_key, utf8
@@ -21,6 +22,7 @@ from panelwright.scratch import materialise, scratch_path
 from panelwright.sources.tables import Tables
 
 SHARDS = 24
+_ROW_GROUP_BYTES = 128 << 20
 
 # The licence names whose every occurrence the licence report counts.
 BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
@@ -31,16 +33,25 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
+def read_documents(tables: Tables) -> DataFrame:
+    """The table ``documents``. A single small file may be one row group, so its rows are dealt out to all cores."""
+    docs, path = tables["documents"], tables.path("documents")
+    if len(docs.inputFiles()) == 1 and FileSystem(tables.spark, path).size(path) <= _ROW_GROUP_BYTES:
+        return docs.repartition(tables.spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and point at its offending sentences."""
     tables = Tables(spark, data_dir)
     model = train_toxicity(tables["documents"], tables["labels"].where(~held_out()))
-    return score_toxicity(tables["documents"], model).select("doc_id", held_out(), "score", "predicted", "offending")
+    scored = score_toxicity(read_documents(tables), model)
+    return scored.select("doc_id", held_out(), "score", "predicted", "offending")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and give each piece's place and the checksum of its ids."""
-    pieces = cut_into_pieces(Tables(spark, data_dir)["documents"])
+    pieces = cut_into_pieces(read_documents(Tables(spark, data_dir)))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -83,7 +94,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels_of(found: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
 
-    return scan_licenses(Tables(spark, data_dir)["documents"]).select(
+    return scan_licenses(read_documents(Tables(spark, data_dir))).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -97,7 +108,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of exact and near copies, and mark the one that represents the class."""
-    classified = classify_duplicates(Tables(spark, data_dir)["documents"])
+    classified = classify_duplicates(read_documents(Tables(spark, data_dir)))
     kept = F.col("class_id").eqNullSafe(F.col("doc_id")).alias("kept")
     return classified.select("doc_id", "class_id", "class_size", kept)
 
@@ -109,7 +120,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document from its text alone."""
-    docs = Tables(spark, data_dir)["documents"]
+    docs = read_documents(Tables(spark, data_dir))
     identified = identify_languages(docs, train_languages(docs.where(~held_out())))
     return identified.select("doc_id", held_out(), "lang_pred", "score", "code_bits")
 
@@ -117,7 +128,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word window of the benchmark, and digest the items concerned."""
     tables = Tables(spark, data_dir)
-    return find_contamination(tables["documents"], tables["benchmark"]).select(
+    return find_contamination(read_documents(tables), tables["benchmark"]).select(
         "doc_id",
         "n_words",
         "n_hit",

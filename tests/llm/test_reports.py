@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from panelwright.llm import reports, reports_sql
+from tests.conftest import given_tables
 from tests.llm.support import words_of
 from tests.support import assert_matches_sql, by_key, read_records, records_of
 
@@ -24,8 +25,8 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
     assert_matches_sql(reports.archived_pages(spark, sample_dir), sample_dir, reports_sql.ARCHIVED_PAGES)
 
 
-def test_held_out_toxicity_is_caught(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_toxicity_is_caught(spark):
+    data_dir = given_tables("sf0.1")
     scores = by_key(reports.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
     labels = [label for label in read_records(data_dir, "labels") if zlib.crc32(b"%d" % label["doc_id"]) % 4 == 2]
     outcomes = Counter((label["toxic"], scores[label["doc_id"]]) for label in labels)
