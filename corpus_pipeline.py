@@ -16,7 +16,7 @@ from panelwright.llm.decontamination import remove_contamination
 from panelwright.llm.frames import beside_text, spare_name
 from panelwright.llm.language import identify_languages, train_languages
 from panelwright.llm.packing import cut_into_pieces, pack_pieces
-from panelwright.llm.reports import held_out
+from panelwright.llm.reports import held_out, read_documents
 from panelwright.llm.text_duplicates import drop_duplicates
 from panelwright.llm.toxicity import score_toxicity, train_toxicity
 from panelwright.scratch import scratch_path
@@ -77,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written to a new folder of its name in ``output_dir``, or else to scratch space in the shared folder.
     """
-    docs, folder = Tables(spark, sf_dir)["documents"], output_dir or scratch_path(spark)
+    docs, folder = read_documents(Tables(spark, sf_dir)), output_dir or scratch_path(spark)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
