@@ -27,7 +27,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones calls toxic. Null and empty texts have no offending word."""
+    """Drop the documents that a model of the labelled ones calls toxic. Null and empty texts have no offending word.
+
+    Texts of any length are read whole, and repeated rows go or stay together.
+    """
     model = train_toxicity(docs, Tables(spark, sf_dir)["labels"].where(~held_out()))
     return score_toxicity(beside_text(docs), model).where(F.col("predicted") == 0).select("row.*")
 
@@ -35,7 +38,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or in which no language is as likely as all others together.
 
-    If no document states its language, there is nothing to learn, and only the first two rules apply.
+    If no document states its language, there is nothing to learn, and only the first two rules apply. Texts of any
+    length are read whole, an even tie of two languages stays, and repeated rows go or stay together.
     """
     models = train_languages(docs.where(~held_out()))
     if not models.trees:
@@ -44,12 +48,19 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, repeated rows included, keep one row with the smallest ``doc_id``."""
+    """Of each group of exact and near copies, repeated rows included, keep one row with the smallest ``doc_id``.
+
+    Null and empty texts are copies of each other, a null id stays only if its group has no other, and texts of any
+    length are compared whole.
+    """
     return drop_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of texts and correct their ``n_chars``. A document that was nothing else goes."""
+    """Cut benchmark passages out of texts and correct their ``n_chars``. A document that was nothing else goes.
+
+    Null, empty and clean texts stay as they are. Texts of any length are searched whole, and repeated rows alike.
+    """
     before = spare_name(docs, "hash_before")
     cleaned = remove_contamination(docs.withColumn(before, F.xxhash64("text")), Tables(spark, sf_dir)["benchmark"])
     if "n_chars" in docs.columns:
@@ -59,7 +70,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence of at most 2,048."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence of at most 2,048.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and repeated rows are each packed.
+    """
     return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
