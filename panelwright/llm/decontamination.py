@@ -94,7 +94,8 @@ def find_contamination(
     Items are ids as sorted, distinct strings: rows with one id are one item, and a row without an id hits words but is
     not listed. A span has its words and its UTF-8 bytes, both from 0 and without the end; spans that touch are one.
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. Texts of any length are
-    searched whole, repeated rows are treated alike, and columns with the results' names are replaced.
+    searched whole, repeated rows are treated alike, and columns with the results' names are replaced. No documents give
+    no rows.
     """
     found = beside_text(docs, text)
     items = benchmark.select(as_column(item).cast("string"), as_column(item_text).cast("string")).toDF("item", "text")

@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
@@ -42,7 +43,7 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
             with zipfile.ZipFile(packed, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            path = f"{scratch_path(spark)}-{package.name}.zip"
+            path = f"{scratch_path(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
             FileSystem(spark, path).write_bytes(path, packed.getvalue())
             spark.sparkContext.addPyFile(path)
             _supplied_contexts.add(spark.sparkContext)

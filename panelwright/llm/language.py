@@ -142,7 +142,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, *, text: str = "
 
     A text that is null or has no letter is ``und`` with score 0 and null bits; so is every text if no language was
     learned. Ties go to the name that sorts first. Texts of any length are coded whole, repeated rows are judged alike,
-    and columns with the results' names are replaced.
+    and columns with the results' names are replaced. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return measure_texts(docs, text, RESULTS, lambda texts: shared.value.judge(texts), _PORTION_BYTES)

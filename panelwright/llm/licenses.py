@@ -95,7 +95,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     Spans are sorted by position, and may overlap: a notice holds the name of its licence. Null and empty texts have no
     words and no spans. Texts of any length are scanned whole, repeated rows get the same result, and columns with the
-    results' names are replaced. The templates are broadcast, so more than ``MAX_TEMPLATE_WORDS`` are refused.
+    results' names are replaced. The templates are broadcast, so more than ``MAX_TEMPLATE_WORDS`` are refused. An empty
+    table gives no rows.
     """
     templates = list(standard_templates() if templates is None else templates)
     if not templates or not all(template.words for template in templates):

@@ -44,7 +44,7 @@ def cut_into_pieces(
 
     A longer document is cut into pieces of ``capacity`` ids, of which the first may be shorter. ``ids`` holds
     little-endian unsigned 32-bit integers. A null or empty text is the one id ``end_id``. Null and repeated keys are
-    passed on as they are, and other columns are left out.
+    passed on as they are, and other columns are left out. An empty table gives no rows.
     """
     definition = prepare_workers(docs.sparkSession).sparkContext.broadcast(read_tokenizer(tokenizer_file))
     texts = docs.select(as_column(key).alias("key"), utf8(text).alias("text"))

@@ -38,10 +38,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0. Rows with an equal ``group`` share a shard.
 
-    Slots have no gaps and follow a hash of ``key``, so a shard is shuffled, and in the same way in every run. Null is
-    a group like any other, and a null or negative ``size`` counts as 0. Repeated rows each get a slot. A group larger
+    Slots have no gaps and follow a hash of ``key``, so a shard is shuffled, and in the same way in every run. Null is a
+    group like any other, and a null or negative ``size`` counts as 0. Repeated rows each get a slot. A group larger
     than a fair share gets a shard to itself, and with fewer groups than shards some stay empty. Columns with the
     results' names are replaced. ``rows`` is read three times; for long texts, pass their ``content_key`` as the group.
+    Groups of equal size are taken in the order of a hash. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

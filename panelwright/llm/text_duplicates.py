@@ -57,7 +57,8 @@ def classify_duplicates(
 
     Null counts as the empty text, and a text without words is in a class only with its exact copies. A text of fewer
     words than a shingle is one shingle; longer ones are used whole. Repeated rows each count. A null key is never the
-    ``class_id`` unless the class has no other. Columns with the results' names are replaced.
+    ``class_id`` unless the class has no other. Columns with the results' names are replaced. A similarity equal to the
+    threshold links. An empty table gives no rows.
     """
     classes = _classes_of_several(docs, likeness, key, text).drop("kept_text")
     classified = look_up(docs, content_key(utf8(text)), classes, "text_key")

@@ -105,7 +105,8 @@ def score_toxicity(
 
     A sentence offends if it would reach the threshold by itself; ``start`` and ``end`` count characters from 0. Null
     and empty texts score the leak, which is the share of toxic documents that no word explains. Repeated rows are
-    scored alike, and columns with the results' names are replaced.
+    scored alike, and columns with the results' names are replaced. A score equal to the threshold is toxic. An empty
+    table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return measure_texts(docs, text, RESULTS, lambda texts: shared.value.judge(texts, threshold))

@@ -64,7 +64,8 @@ def apply_url_lists(
 
     The first entry decides. They are sorted by most host labels, then most path segments, then blocking before
     allowing, then list name. A capture without a host or a time has no entries and is not blocked, and so is every
-    capture under empty lists. Repeated rows are judged alike, and columns with the results' names are replaced.
+    capture under empty lists. Repeated rows are judged alike, and columns with the results' names are replaced. A URL
+    may be of any length, and no captures give no rows.
     """
     intervals = materialise(validity_intervals(entries))
     capture = F.struct(as_column(url).alias("url"), as_column(fetched_at).cast("timestamp").alias("at"))
