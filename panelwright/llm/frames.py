@@ -44,8 +44,9 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
                 for module in package.rglob("*.py"):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             path = f"{scratch_path(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
-            FileSystem(spark, path).write_bytes(path, packed.getvalue())
-            spark.sparkContext.addPyFile(path)
+            files = FileSystem(spark, path)
+            files.write_bytes(path, packed.getvalue())
+            spark.sparkContext.addPyFile(files.qualified(path))
             _supplied_contexts.add(spark.sparkContext)
     return spark
 
