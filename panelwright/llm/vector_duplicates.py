@@ -33,6 +33,10 @@ from panelwright.scratch import materialise
 # Only this many rotated coordinates compete, so the chance that a pair collides is the same in any dimension.
 AXES = 64
 
+_AXES_TRIED = 4
+_VERTICES = 2 * np.arange(AXES, dtype=np.int32)[:, None]
+# The Hadamard matrix of order 8, which does three levels of the transform at once.
+_BUTTERFLY = np.float32(-1) ** np.bitwise_count(np.arange(8)[:, None] & np.arange(8))
 _VALUES_AT_ONCE = 1 << 16
 # What a vector weighs in a tile beyond its components, which bounds the number of short vectors in one.
 _VECTOR_WEIGHT = 960
@@ -44,11 +48,15 @@ _CROWD = 64
 class CrossPolytope:
     """A family of hash tables. Each further hash per table makes buckets 128 times emptier, and needs more tables."""
 
-    tables: int = 12
-    hashes_per_table: int = 3
+    tables: int = 20
+    hashes_per_table: int = 4
     probes: int = 6
     seed: int = 0
 
+    def __post_init__(self):
+        if not 1 <= self.probes <= _AXES_TRIED**self.hashes_per_table:
+            raise ValueError(f"A table has from 1 to {_AXES_TRIED**self.hashes_per_table} buckets to probe")
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The keys of the buckets of vectors of one dimension, by vector, table and probe. Probe 0 is the home."""
         count, dimension = vectors.shape
@@ -68,13 +76,13 @@ class CrossPolytope:
             rotated = vectors
             for flips in signs:
                 rotated = hadamard(rotated * flips)
-            rotated = np.ascontiguousarray(rotated[:AXES].T)
-            axes = np.argsort(-np.abs(rotated), axis=1)[:, : self.probes]
-            nearest = np.take_along_axis(rotated, axes, axis=1)
-            behind, vertices = (np.abs(nearest[:, :1]) - np.abs(nearest)) ** 2, 2 * axes + (nearest < 0)
+            # The lowest bits of a magnitude are given over to its signed axis, so that one sort orders both.
+            marked = np.abs(rotated[:AXES]).view(np.int32) & -2 * AXES | _VERTICES | (rotated[:AXES] < 0)
+            nearest = np.sort(np.ascontiguousarray(marked.T), axis=1)[:, : -_AXES_TRIED - 1 : -1].copy()
+            behind = (nearest.view(np.float32)[:, :1] - nearest.view(np.float32)) ** 2
             costs = (costs[:, :, None] + behind[:, None]).reshape(count, -1)
-            keys = (keys[:, :, None] + vertices.astype(np.uint64)[:, None]).reshape(count, -1)
-            best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
+            keys = (keys[:, :, None] + (nearest % (2 * AXES)).astype(np.uint64)[:, None]).reshape(count, -1)
+            best = np.argsort(costs, axis=1)[:, : self.probes]
             costs, keys = np.take_along_axis(costs, best, axis=1), scramble(np.take_along_axis(keys, best, axis=1))
         return keys.view(np.int64)
 
@@ -85,9 +93,9 @@ STANDARD = CrossPolytope()
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two, in ``n log n`` steps."""
     size, count = columns.shape
-    for level in range(size.bit_length() - 1):
-        halves = columns.reshape(-1, 2, count << level)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
+    for stride in (len(_BUTTERFLY) ** level for level in range(math.ceil(math.log2(size) / 3))):
+        radix = min(len(_BUTTERFLY), size // stride)
+        columns = _BUTTERFLY[:radix, :radix] @ columns.reshape(-1, radix, stride * count)
     return columns.reshape(size, count) * size**-0.5
 
 
@@ -105,7 +113,8 @@ def link_vectors(
     No link is below the threshold. The standard hashing finds over 99% of pairs at 0.9, and more of closer ones.
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing, and those of different
     lengths not with each other. Repeated rows link with each other. A null key is never a ``component_id`` unless the
-    component has no other. Columns with the results' names are replaced. ``tile_values`` affects only memory.
+    component has no other. Columns with the results' names are replaced. ``tile_values`` affects only memory. An empty
+    table gives no rows.
     """
     prepare_workers(rows.sparkSession)
     values = as_column(vector).cast("array<double>")
