@@ -143,26 +143,37 @@ def test_a_stopped_run_starts_afresh_if_an_input_was_rewritten_at_the_same_size(
     assert statuses(warehouse)[-4:] == ["run started", "stage finished", "stage finished", "run finished"]
 
 
+def shuffle_widths(plan: str) -> list[int]:
+    """The number of columns in each shuffle of a formatted plan. A struct counts for the columns that it packs."""
+    packed = {name: fields.count("#") for fields, name in re.findall(r"struct\(([^()]*)\) AS (\w+#\d+)", plan)}
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: \[(.*)]", plan)
+    return [sum(packed.get(name, 1) for name in names.split(", ")) for names in shuffled]
+
+
 @pytest.fixture(scope="module")
-def analysis(spark, sample_dir) -> tuple[list[dict], list[int]]:
-    """The sample's analysis table, and the number of columns in each shuffle that made it with broadcasts off."""
+def analysis(spark, sample_dir) -> tuple[list[dict], list[list[int]]]:
+    """The sample's analysis table, and the widths of the shuffles in each write that made it with broadcasts off."""
     session, widths, write = spark.newSession(), [], DataFrameWriter.parquet
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
 
     def noting_shuffles(writer, path):
+        session._jvm.SparkSession.setActiveSession(session._jsparkSession)
         plan = session._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
-        widths.extend(map(int, re.findall(r"\) Exchange\nInput \[(\d+)]", plan)))
+        widths.append(shuffle_widths(plan))
         write(writer, path)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", noting_shuffles)
-        return records_of(stages.build_analysis_table(session, sample_dir)), widths
+        rows = records_of(stages.build_analysis_table(session, sample_dir))
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    return rows, widths
 
 
-def test_only_the_final_assembly_shuffles_wide_rows(analysis, sample_dir):
-    widths, full_width = analysis[1], len(read_records(sample_dir, "survey_responses")[0])
-    (wide,) = (place for place, width in enumerate(widths) if width > 0.7 * full_width)
-    assert wide >= len(widths) - 1 - len(load_config(None, "analysis_chain")["stages"])
+def test_only_the_final_assembly_shuffles_whole_rows_and_only_once(analysis, sample_dir):
+    rows, (*earlier, assembly) = analysis
+    assert max(sum(earlier, [])) < 0.7 * len(read_records(sample_dir, "survey_responses")[0])
+    assert sum(width - 1 for width in assembly) == len(rows[0]) - 1
 
 
 def test_the_analysis_table_does_not_contradict_itself(analysis):
