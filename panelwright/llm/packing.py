@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from panelwright.functions.columns import as_column
 from panelwright.llm.arrays import as_binary, bounds_of, portions, ranges
@@ -69,7 +69,8 @@ def pack_pieces(pieces: DataFrame, *, key: str = "doc_id", capacity: int = CAPAC
     seats = pieces.sparkSession.createDataFrame(_seats(best_two_fit(histogram, capacity)))
     seats, run = F.broadcast(seats.select(F.struct("*").alias(seat))), F.col(seat)
 
-    ranked = rank_within(stored, "length", [as_column(key), F.col("piece")], rank, map(as_column, stored.columns))
+    ties = [as_column(field.name) for field in stored.schema if isinstance(field.dataType, AtomicType)]
+    ranked = rank_within(stored, "length", [as_column(key), F.col("piece")], rank, ties)
     in_run = (run.length == F.col("length")) & (run.first_rank <= F.col(rank)) & (F.col(rank) < run.end_rank)
     turn = F.col(rank) - run.first_rank
     place = {

@@ -93,6 +93,6 @@ def test_empty_and_invalid_input(spark):
 
 def test_repeated_rows_null_keys_and_clashing_columns(spark):
     docs = with_clashes(table_of(spark, "doc_id long, text string", [(1, "a"), (1, "a"), (None, "a")]), "length")
-    packed = pack_pieces(with_clashes(cut_into_pieces(docs), "offset", "_rank"))
+    packed = pack_pieces(with_clashes(cut_into_pieces(docs), "offset", "_rank").selectExpr("*", "map(1, 2) AS tags"))
     assert_clashes_survive(packed)
     assert rows_of(packed, "sequence_id", "offset", "length") == [(0, 0, 2), (0, 2, 2), (0, 4, 2)]
