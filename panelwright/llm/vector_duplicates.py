@@ -48,7 +48,7 @@ _CROWD = 64
 class CrossPolytope:
     """A family of hash tables. Each further hash per table makes buckets 128 times emptier, and needs more tables."""
 
-    tables: int = 20
+    tables: int = 24
     hashes_per_table: int = 4
     probes: int = 6
     seed: int = 0
