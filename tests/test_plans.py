@@ -49,5 +49,10 @@ def test_picking_one_row_per_group_starts_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of("weighted_positivity"))
 
 
-def test_filters_reach_the_scan(plan_of):
+def test_transit_pairs_are_joined_once(plan_of):
+    assert "lab_results" not in plan_of("check_sample_transit")
+
+
+def test_filters_reach_the_scan(plan_of, monkeypatch):
+    monkeypatch.setattr("panelwright.plans.laboratory.materialise", lambda rows: rows)
     assert "EqualTo(test_type,swab)" in plan_of("check_sample_transit")
