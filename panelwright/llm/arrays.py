@@ -3,6 +3,8 @@
 A ragged array is a flat array of values with *bounds*: row ``i`` owns ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -94,5 +96,11 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     starts = bytes_of(texts)[1][:-1]
     for first, after in pairwise([*np.flatnonzero(starts_run(starts // max_bytes)), len(texts)]):
         yield texts.slice(first, after - first)
-    # Workers outlive their tasks, and Arrow would otherwise hold on to the most that any of them ever needed.
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would otherwise keep the most that any task ever needed."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
