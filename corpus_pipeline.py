@@ -42,7 +42,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     length are read whole, an even tie of two languages stays, and repeated rows go or stay together.
     """
     models = train_languages(docs.where(~held_out()))
-    if not models.trees:
+    if not models.observed:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(beside_text(docs), models).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 

@@ -8,6 +8,9 @@ context, all remaining bytes are equally likely. The counts are frozen: coding a
 
 The tree is held as sorted integer keys. A string of bytes is a 1 bit followed by those bytes, so the context of a gram
 is its key shifted right by one byte.
+
+Every counted gram is kept. Trees that are too large for one broadcast stay in a table, in a form whose parts add up to
+the same code lengths, and the texts are read once for each block of parts.
 """
 
 from collections.abc import Iterator
@@ -17,13 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import as_column
-from panelwright.llm.arrays import bytes_of, find_sorted, portions, ranges, row_sums
-from panelwright.llm.frames import measure_texts, prepare_workers
-from panelwright.scratch import materialise
+from panelwright.llm.arrays import as_lists, bytes_of, find_sorted, portions, ranges, row_sums
+from panelwright.llm.frames import content_key, look_up, measure_texts, prepare_workers, rank_within, unpack, utf8
+from panelwright.scratch import materialise, scratch_path
 
 UNDETERMINED = "und"
 RESULTS = "lang_pred string, score double, code_bits double"
@@ -44,7 +48,6 @@ class ContextTree:
     gram_bits: np.ndarray
     contexts: np.ndarray
     escape_bits: np.ndarray
-    observed: float
 
     @classmethod
     def from_counts(cls, order: int, grams: np.ndarray, counts: np.ndarray) -> "ContextTree":
@@ -57,7 +60,7 @@ class ContextTree:
         left = 1 - ruled_out / shares[find_sorted(contexts, _without_oldest(contexts))]
         left[0] = 1 - kinds[0] / 256
         gram_bits, escape_bits = np.log2(shares[context_of] / counts), np.log2(shares / kinds * left)
-        return cls(order, grams, gram_bits, contexts, escape_bits, totals[0])
+        return cls(order, grams, gram_bits, contexts, escape_bits)
 
     def bits(self, full_grams: np.ndarray) -> np.ndarray:
         """The exact code length of the last byte of each gram of ``order + 1`` bytes."""
@@ -72,12 +75,45 @@ class ContextTree:
         return bits
 
 
+@dataclass(frozen=True)
+class TreePart:
+    """Some of the terms of a tree. The ``bits`` of all its parts add up to those of the ``ContextTree``.
+
+    A byte pays the escape of every known context before it. Each known gram that ends in it then corrects that: it
+    takes back its context's escape and the cost of the next shorter gram, and charges its own.
+    """
+
+    order: int
+    grams: np.ndarray
+    corrections: np.ndarray
+    contexts: np.ndarray
+    escape_bits: np.ndarray
+
+    @classmethod
+    def from_terms(cls, order: int, terms: pa.Table) -> "TreePart":
+        """Build the part from rows of ``_terms``, sorted by gram."""
+        escapes = terms.filter(terms["escape"].is_valid())
+        contexts, escape_bits = escapes["gram"].to_numpy() >> 8, escapes["escape"].to_numpy()
+        return cls(order, terms["gram"].to_numpy(), terms["correction"].to_numpy(), contexts, escape_bits)
+
+    def bits(self, full_grams: np.ndarray) -> np.ndarray:
+        """What this part adds to the code length of the last byte of each gram of ``order + 1`` bytes."""
+        bits = np.zeros(len(full_grams))
+        for size in range(1, self.order + 2):
+            keys = _last_bytes(full_grams, size)
+            gram, context = find_sorted(self.grams, keys), find_sorted(self.contexts, keys >> 8)
+            bits[gram >= 0] += self.corrections[gram[gram >= 0]]
+            bits[context >= 0] += self.escape_bits[context[context >= 0]]
+        return bits
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """A context tree for each learned language, in the order of their names."""
+    """What is broadcast at one time: a context tree, or a part of one, for each language, in the order of the names."""
 
     order: int
-    trees: dict[str, ContextTree]
+    trees: dict[str, ContextTree] | dict[str, TreePart]
+    observed: dict[str, int]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns). Each distinct gram is looked up once."""
@@ -96,58 +132,160 @@ class LanguageModels:
         """The columns of ``RESULTS`` for some texts."""
         if not self.trees:
             return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-        lengths = self.code_lengths(texts)
-        # The code starts by naming the language, which costs fewer bits for one that there is more of.
-        named = lengths - np.log2([tree.observed for tree in self.trees.values()])
-        best = named.argmin(axis=1)
-        posterior = 1 / np.exp2(named.min(axis=1, keepdims=True) - named).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        return [
-            pc.if_else(has_letter, pa.array(list(self.trees)).take(best), UNDETERMINED),
-            pc.if_else(has_letter, posterior, 0.0),
-            pc.if_else(has_letter, lengths[np.arange(len(texts)), best], None),
-        ]
+        return _judge(self.code_lengths(texts), _has_letter(texts), self.observed)
+
+
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Trees with more than ``max_grams`` grams in all: their terms, in numbered parts, and each language's totals."""
+
+    order: int
+    terms: DataFrame
+    observed: dict[str, int]
+    sizes: dict[str, int]
+    max_grams: int
+
+    def blocks(self) -> Iterator[LanguageModels]:
+        """Fetch every part of every tree once, at most ``max_grams`` grams at a time."""
+        parts, room = {}, self.max_grams
+        for name, size in self.sizes.items():
+            for part, first in enumerate(range(0, size, self.max_grams)):
+                needed = min(size - first, self.max_grams)
+                if needed > room:
+                    yield self._fetch(parts)
+                    parts, room = {}, self.max_grams
+                parts[name], room = part, room - needed
+        yield self._fetch(parts)
+
+    def judge_distinct(self, docs: DataFrame, text: str) -> DataFrame:
+        """The content ``key`` and the columns of ``RESULTS`` for each distinct text. No text is shuffled."""
+        spark, observed = docs.sparkSession, self.observed
+        texts, path = docs.select(content_key(utf8(text)).alias("key"), utf8(text).alias("text")), scratch_path(spark)
+        column_of = {name: column for column, name in enumerate(observed)}
+        for block in self.blocks():
+            shared, columns = spark.sparkContext.broadcast(block), F.lit([column_of[name] for name in block.trees])
+            measure = partial(_measure_block, shared)
+            measured = measure_texts(texts, "text", "has_letter boolean, bits array<double>", measure, _PORTION_BYTES)
+            own = F.arrays_zip(columns.alias("column"), "bits").alias("sums")
+            measured.select("key", "has_letter", own).dropDuplicates(["key"]).write.mode("append").parquet(path)
+            shared.destroy()
+
+        def judge(sums: pa.Array, has_letter: pa.Array) -> pa.Array:
+            lengths, (columns, bits) = np.zeros((len(sums), len(observed))), sums.flatten().flatten()
+            rows = np.repeat(np.arange(len(sums)), sums.value_lengths().to_numpy())
+            np.add.at(lengths, (rows, columns.to_numpy()), bits.to_numpy())
+            results = _judge(lengths, has_letter, observed)
+            return pa.StructArray.from_arrays(results, ["lang_pred", "score", "code_bits"])
+
+        # Sorted, so that rounding does not depend on the order in which the rows arrive.
+        sums = F.sort_array(F.flatten(F.collect_list("sums"))).alias("sums")
+        gathered = spark.read.parquet(path).groupBy("key", "has_letter").agg(sums)
+        judged = F.arrow_udf(judge, RESULTS).asNondeterministic()("sums", "has_letter")
+        return unpack(gathered.select("key", judged.alias("judged")), "judged")
+
+    def _fetch(self, parts: dict[str, int]) -> LanguageModels:
+        wanted = self.terms.sparkSession.createDataFrame(pa.table({"language": [*parts], "part": [*parts.values()]}))
+        terms = self.terms.join(F.broadcast(wanted), ["language", "part"]).drop("part")
+        trees = {name: TreePart.from_terms(self.order, own) for name, own in _by_language(terms)}
+        return LanguageModels(self.order, trees, {name: self.observed[name] for name in trees})
 
 
 def train_languages(
     docs: DataFrame, *, text: str = "text", language: str = "lang", order: int = 4, max_grams: int = 4_000_000
-) -> LanguageModels:
+) -> LanguageModels | StoredLanguageModels:
     """Count the byte contexts of all documents that have a text and a language. Repeated rows count each time.
 
-    The trees keep the grams that make up at least a fixed share of their language, chosen so that all trees together
-    hold at most ``max_grams`` however large the corpus is. Rarer grams are coded through escapes like unseen ones.
+    Every gram is kept, however rare. ``max_grams`` bounds only how many are fetched and broadcast at one time, and
+    changes no result beyond rounding. The models' ``observed`` has the bytes that each language was learned from.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
     prepare_workers(docs.sparkSession)
     labelled = docs.select(as_column(language).cast("string"), as_column(text).cast("string")).toDF("language", "text")
     counted = labelled.dropna().mapInArrow(partial(_count_grams, order=order), "language string, gram long, n long")
-    full = materialise(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")))
-
-    sizes = full.groupBy("language").agg(F.sum("n").alias("size"))
-    min_share = (order + 1) * sizes.count() / max_grams
+    full = counted.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     endings = F.array(*(F.col("gram") % 256**size + 256**size for size in range(1, order + 2)))
     grams = full.withColumn("gram", F.explode(endings)).groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    kept = grams.join(sizes, "language").where(F.col("n") >= F.col("size") * min_share).drop("size")
-
-    table, trees = kept.toArrow().sort_by("gram"), {}
-    for name in sorted(table["language"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["language"], name))
-        trees[name] = ContextTree.from_counts(order, own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
-
-
-def identify_languages(docs: DataFrame, models: LanguageModels, *, text: str = "text") -> DataFrame:
+    grams = materialise(grams)
+
+    # Each byte is counted once for each size of gram.
+    totals = sorted(grams.groupBy("language").agg(F.count("*"), F.sum("n")).collect())
+    sizes, observed = {name: size for name, size, _ in totals}, {name: n // (order + 1) for name, _, n in totals}
+    if sum(sizes.values()) > max_grams:
+        ranked = rank_within(materialise(_terms(grams, order)), "language", [F.col("gram")], "rank")
+        terms = ranked.withColumn("part", F.floor(F.col("rank") / max_grams)).drop("rank")
+        return StoredLanguageModels(order, materialise(terms), observed, sizes, max_grams)
+    trees = {
+        name: ContextTree.from_counts(order, own["gram"].to_numpy(), own["n"].to_numpy())
+        for name, own in _by_language(grams)
+    }
+    return LanguageModels(order, trees, observed)
+
+
+def identify_languages(
+    docs: DataFrame, models: LanguageModels | StoredLanguageModels, *, text: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and the text's length in that language, ``code_bits``.
 
     A text that is null or has no letter is ``und`` with score 0 and null bits; so is every text if no language was
     learned. Ties go to the name that sorts first. Texts of any length are coded whole, repeated rows are judged alike,
     and columns with the results' names are replaced. An empty table gives no rows.
     """
+    if isinstance(models, StoredLanguageModels):
+        return look_up(docs, content_key(utf8(text)), models.judge_distinct(docs, text), "key")
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return measure_texts(docs, text, RESULTS, lambda texts: shared.value.judge(texts), _PORTION_BYTES)
 
 
+def _judge(lengths: np.ndarray, has_letter: pa.Array, observed: dict[str, int]) -> list:
+    """The columns of ``RESULTS``, from the bits of each text (rows) in each language (columns)."""
+    # The code starts by naming the language, which costs fewer bits for one that there is more of.
+    named = lengths - np.log2(list(observed.values()))
+    best = named.argmin(axis=1)
+    posterior = 1 / np.exp2(named.min(axis=1, keepdims=True) - named).sum(axis=1)
+    return [
+        pc.if_else(has_letter, pa.array(list(observed)).take(best), UNDETERMINED),
+        pc.if_else(has_letter, posterior, 0.0),
+        pc.if_else(has_letter, lengths[np.arange(len(lengths)), best], None),
+    ]
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _measure_block(block: Broadcast, texts: pa.Array) -> list:
+    lengths = block.value.code_lengths(texts)
+    return [_has_letter(texts), as_lists(lengths.ravel(), np.arange(len(texts) + 1) * lengths.shape[1])]
+
+
+def _by_language(grams: DataFrame) -> Iterator[tuple[str, pa.Table]]:
+    """Fetch each language's rows, sorted by gram, in the order of the names."""
+    table = grams.toArrow()
+    for name in sorted(table["language"].unique().to_pylist()):
+        yield name, table.filter(pc.equal(table["language"], name)).sort_by("gram")
+
+
+def _terms(grams: DataFrame, order: int) -> DataFrame:
+    """The terms of ``TreePart``: each gram's ``correction``, and on the first gram of each context, its ``escape``."""
+    gram, n, kinds, share = map(F.col, ("gram", "n", "kinds", "share"))
+    # A context has at most 256 grams, and a gram is the parent of at most 256.
+    context = Window.partitionBy("language", F.shiftright(gram, 8))
+    counted = grams.withColumns({"kinds": F.count("*").over(context), "share": F.sum(n + 1).over(context)})
+    parents = counted.select("language", gram.alias("parent"), n.alias("parent_n"), share.alias("parent_share"))
+    shorter = (F.when(gram >= 256 ** (size + 1), gram % 256**size + 256**size) for size in range(order, -1, -1))
+    paired = counted.withColumn("parent", F.coalesce(*shorter)).join(parents, ["language", "parent"], "left")
+    # The empty context has no parent; its escape also pays for the choice among the bytes that it has not seen.
+    left = F.coalesce(1 - F.sum("parent_n").over(context) / F.col("parent_share"), F.greatest(256 - kinds, F.lit(1)))
+    escape, parent_bits = F.log2(share / kinds * left), F.log2(F.col("parent_share") / F.col("parent_n"))
+    return paired.select(
+        "language",
+        "gram",
+        (F.log2(share / n) - escape - F.coalesce(parent_bits, F.lit(0.0))).alias("correction"),
+        F.when(gram == F.min(gram).over(context), escape).alias("escape"),
+    )
+
+
 def _full_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte with the ``order`` bytes before it, in runs of bounded length, and the texts' bounds in each run."""
     data, bounds = bytes_of(texts)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelwright.llm.language import identify_languages, train_languages
+from panelwright.llm.language import StoredLanguageModels, identify_languages, train_languages
 from tests.llm.support import assert_clashes_survive, documents, with_clashes
 from tests.support import by_key, rows_of, table_of
 
@@ -22,15 +22,15 @@ def speak(language: str, seed: int, length: int) -> str:
 TRAINING = [(speak(language, n, 40), language) for language in SYLLABLES for n in range(20)] + [("k", "aa")] * 2
 
 
-def plain_code_length(text: str, language: str) -> float:
+def plain_code_length(text: str, language: str, training=TRAINING, order: int = ORDER) -> float:
     """Method C with exclusion, byte by byte."""
 
     def steps(one: str):
-        data = b"\xff" * ORDER + one.encode()
-        return [([data[i - k : i] for k in range(ORDER, -1, -1)], data[i]) for i in range(ORDER, len(data))]
+        data = b"\xff" * order + one.encode()
+        return [([data[i - k : i] for k in range(order, -1, -1)], data[i]) for i in range(order, len(data))]
 
     seen = defaultdict(Counter)
-    for contexts, byte in (step for known, own in TRAINING if own == language for step in steps(known)):
+    for contexts, byte in (step for known, own in training if own == language for step in steps(known)):
         for context in contexts:
             seen[context][byte] += 1
     bits = 0.0
@@ -62,11 +62,36 @@ def test_code_lengths_are_exact(models):
 
 @pytest.mark.parametrize("max_grams", [400, 1_000_000])
 def test_probabilities_sum_to_one_in_every_context(spark, max_grams):
-    trees = train_languages(table_of(spark, SCHEMA, TRAINING), order=ORDER, max_grams=max_grams).trees.values()
-    assert sum(len(tree.grams) for tree in trees) <= max_grams
-    for tree in trees:
+    models = train_languages(table_of(spark, SCHEMA, TRAINING), order=ORDER, max_grams=max_grams)
+    blocks = list(models.blocks()) if isinstance(models, StoredLanguageModels) else [models]
+    assert all(sum(len(tree.grams) for tree in block.trees.values()) <= max_grams for block in blocks)
+    for language in SYLLABLES:
+        parts = [block.trees[language] for block in blocks if language in block.trees]
         for context in (b"kal", b"sch", b"zzk", b"zzz", b"\xff\xff\xff"):
-            assert np.exp2(-tree.bits(int.from_bytes(context) * 256 + np.arange(256))).sum() == pytest.approx(1)
+            bits = sum(part.bits(int.from_bytes(context) * 256 + np.arange(256)) for part in parts)
+            assert parts and np.exp2(-bits).sum() == pytest.approx(1)
+
+
+def test_a_gram_seen_once_in_a_large_corpus_counts(spark):
+    training = [(speak(language, 0, 250_000) + " quiz", language) for language in SYLLABLES]
+    expected = [[plain_code_length("ka quiz", language, training, order=4) for language in SYLLABLES]]
+    models = train_languages(table_of(spark, SCHEMA, training))
+    np.testing.assert_allclose(models.code_lengths(pa.array(["ka quiz"])), expected)
+
+
+@pytest.mark.parametrize("max_grams", [100, 400])
+def test_models_beyond_one_broadcast_are_exact_too(spark, max_grams):
+    training = [*TRAINING, ("same", "zz"), ("same", "yy")]
+    models = train_languages(table_of(spark, SCHEMA, training), order=ORDER, max_grams=max_grams)
+    texts = {speak("aa", 99, 30) + "\U0001f600 new\0": "aa", speak("bb", 98, 30): "bb", "same": "yy"}
+    docs = documents(spark, [*texts, "same", None, "", "12"])
+    found = by_key(identify_languages(docs, models), "doc_id", "lang_pred", "score", "code_bits")
+    for n, (text, language) in enumerate(texts.items()):
+        score, bits = 0.5 if text == "same" else 1, plain_code_length(text, language, training)
+        assert found[n] == (language, pytest.approx(score, abs=1e-3), pytest.approx(bits, rel=1e-12))
+    assert [found[n] for n in range(3, 7)] == [found[2], *[("und", 0, None)] * 3]
+    assert isinstance(models, StoredLanguageModels)
+    assert identify_languages(documents(spark, []), models).collect() == []
 
 
 def test_unseen_texts_get_their_language_from_their_whole_length(spark, models):
