@@ -3,37 +3,36 @@
 Every rolling k-gram of words in a document is joined to the places where a template has it. A match at word ``i`` of
 the document and word ``j`` of the template is a vote for the diagonal ``i - j``. A verbatim copy puts all its votes on
 one diagonal, and each word that is added or left out moves the rest to a neighbouring one, so close diagonals are
-merged into a band. A band with enough votes is verified by aligning its real words with the template's.
+merged into a band. A band with enough votes is verified by aligning the document's words around it with the template's.
 
-Votes carry the few words that follow them. Verification therefore needs no second look at the corpus, and no text is
-shuffled.
+Only the texts that may have such a band are shuffled for that, and copies of a text are verified once.
 """
 
 import math
 import tomllib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import cached_property, partial
 from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from panelwright.llm.arrays import as_lists, bounds_of, portions, ranges
-from panelwright.llm.frames import PORTION_BYTES, content_key, look_up, measure_texts, prepare_workers, utf8
+from panelwright.llm.arrays import as_lists, portions, ranges
+from panelwright.llm.frames import PORTION_BYTES, content_key, look_up, measure_texts, prepare_workers, sieve, utf8
 from panelwright.llm.words import Words
+from panelwright.scratch import materialise
 
 GRAM_SIZES = (1, 2, 4)
 NOTICE_SIMILARITY = 0.75
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# The most words that one edit may add or drop, and how many words each vote carries.
-_MAX_SHIFT, _CARRIED_WORDS = 8, 16
 _STRIP_WORDS = 128
+_SPANS = "key binary, first_word long, end_word long, template string, label string, score double"
 
 
 @dataclass(frozen=True)
@@ -56,31 +55,32 @@ class Template:
 
     @property
     def max_shift(self) -> int:
-        """Stays below the template's length, so that two copies in a row are not merged."""
-        return min(_MAX_SHIFT, int(min(2 - 2 * self.similarity, 0.5) * len(self.words)))
+        """The most words that a span can gain and still be similar enough. It can lose only fewer."""
+        return math.ceil(2 * len(self.words) * (1 - self.similarity) / self.similarity)
 
     def min_votes(self) -> int:
         """All k-grams for a verbatim template; else half as many as survive edits that fall at random."""
         grams = len(self.words) - self.gram_size + 1
         return grams if self.similarity == 1 else math.ceil(grams * self.similarity**self.gram_size / 2)
 
-    def verify(self, votes: list[dict]) -> dict | None:
-        """The span of a band's votes and its similarity, twice the aligned words over all words, if it is enough."""
-        seen = {vote["word"] + i: word for vote in votes for i, word in enumerate(vote["following"])}
-        first, last = min(vote["word"] for vote in votes), max(votes, key=lambda vote: (vote["word"], vote["place"]))
-        span = [seen.get(i, "") for i in range(first, last["word"] + len(self.words) - last["place"])]
-        *blocks, _ = SequenceMatcher(None, span, self.words, autojunk=False).get_matching_blocks()
-        if not blocks:
-            return None
-        start, end = blocks[0].a, blocks[-1].a + blocks[-1].size
-        score = 2 * sum(block.size for block in blocks) / (end - start + len(self.words))
-        has_required = not self.requires or f" {self._required} " in f" {' '.join(span[start:end])} "
-        found = {"first_word": first + start, "end_word": first + end, "score": score}
-        return found if score >= self.similarity and has_required else None
+    def spans_in(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The start, end and similarity of each copy in a run of word hashes. Of overlapping ones, the best counts."""
+        unsearched = [(0, len(words))]
+        while unsearched:
+            first, after = unsearched.pop()
+            if found := _best_span(words[first:after], self._hashes, self.similarity):
+                start, end, score = first + found[0], first + found[1], found[2]
+                if not len(self._required) or _best_span(words[start:end], self._required, 1):
+                    yield start, end, score
+                unsearched += [(first, start), (end, after)]
 
     @cached_property
-    def _required(self) -> str:
-        return " ".join(_words_of(self.requires))
+    def _hashes(self) -> np.ndarray:
+        return Words(pa.array([self.text])).hashes
+
+    @cached_property
+    def _required(self) -> np.ndarray:
+        return Words(pa.array([self.requires])).hashes
 
 
 def standard_templates() -> list[Template]:
@@ -101,19 +101,18 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     templates = list(standard_templates() if templates is None else templates)
     if not templates or not all(template.words for template in templates):
         raise ValueError("Give at least one template, and none without words")
+    if not all(0 < template.similarity <= 1 for template in templates):
+        raise ValueError("A template's similarity must be above 0 and at most 1")
     if sum(len(template.words) for template in templates) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_WORDS} template words at a time")
     prepare_workers(docs.sparkSession)
     texts = docs.select(content_key(utf8(text)).alias("key"), utf8(text).alias("text"))
-    bands = _merge_diagonals(_votes(texts, templates))
-
-    def verify(numbers: pa.Array, votes: pa.Array) -> pa.Array:
-        spans = (templates[n].verify(own) for n, own in zip(numbers.to_pylist(), votes.to_pylist(), strict=True))
-        return pa.array(spans, pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "score": pa.float64()}))
+    bands = materialise(_merge_diagonals(_votes(texts, templates)))
 
-    verified = F.arrow_udf(verify, "first_word long, end_word long, score double").asNondeterministic()
-    spans = bands.withColumn("span", verified("number", "votes")).where(F.col("span.score").isNotNull())
-    span = F.struct("span.first_word", "span.end_word", "template", "label", "span.score")
+    candidates, _ = sieve(texts, F.col("key"), bands.select("key"))
+    verify = partial(_verify, templates=templates, schema=to_arrow_schema(StructType.fromDDL(_SPANS)))
+    spans = candidates.distinct().join(bands.hint("shuffle_hash"), "key").mapInArrow(verify, _SPANS)
+    span = F.struct("first_word", "end_word", "template", "label", "score")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("licenses"))
 
     counted = measure_texts(docs, text, "n_words long", lambda part: [Words(part).counts])
@@ -124,42 +123,104 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
 def _votes(texts: DataFrame, templates: list[Template]) -> DataFrame:
     """One row for each ``word`` of a text at which the k-gram at some ``place`` of a template starts."""
     sizes = sorted({template.gram_size for template in templates})
-    strips = texts.mapInArrow(partial(_strips, sizes=sizes), "key binary, first long, grams array<long>, words string")
-    grams = strips.select("key", "first", "words", F.posexplode("grams").alias("slot", "gram"))
+    strips = texts.mapInArrow(partial(_strips, sizes=sizes), "key binary, first long, grams array<long>")
+    grams = strips.select("key", "first", F.posexplode("grams").alias("slot", "gram"))
     places = texts.sparkSession.createDataFrame(pa.concat_tables(map(_places, range(len(templates)), templates)))
-    offset = F.floor(F.col("slot") / len(sizes)).cast("int")
-    following = F.slice(F.split("words", " "), offset + 1, _CARRIED_WORDS)
     matched = grams.join(F.broadcast(places), "gram")
-    return matched.withColumns({"word": F.col("first") + offset, "following": following})
+    return matched.withColumn("word", F.col("first") + F.floor(F.col("slot") / len(sizes)))
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """Bands of neighbouring diagonals in which enough of the template's k-grams have a vote.
+    """Each text's ``bands`` of neighbouring diagonals in which enough of a template's k-grams have a vote.
 
     Copies of a text share its key, so their votes collapse before the first shuffle.
     """
-    template = ["number", "template", "label", "max_shift", "min_votes"]
+    template = ["number", "max_shift", "min_votes"]
     diagonal = (F.col("word") - F.col("place")).alias("diagonal")
-    vote = F.struct("word", "place", "following")
-    diagonals = votes.groupBy("key", *template, diagonal).agg(F.collect_set(vote).alias("votes"))
+    diagonals = votes.groupBy("key", *template, diagonal).agg(F.collect_set("place").alias("places"))
     ascending = Window.partitionBy("key", "number").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("max_shift")
     banded = diagonals.withColumn("band", F.count_if(is_apart).over(ascending))
-    bands = banded.groupBy("key", *template, "band").agg(F.flatten(F.collect_list("votes")).alias("votes"))
-    return bands.where(F.size(F.array_distinct("votes.place")) >= F.col("min_votes"))
+    bands = banded.groupBy("key", *template, "band").agg(
+        F.min("diagonal").alias("lowest"),
+        F.max("diagonal").alias("highest"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
+    )
+    strong = bands.where(F.col("votes") >= F.col("min_votes"))
+    return strong.groupBy("key").agg(F.collect_list(F.struct("number", "lowest", "highest")).alias("bands"))
+
+
+def _verify(
+    batches: Iterator[pa.RecordBatch], templates: list[Template], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The spans among the words that each text's bands can reach."""
+    for batch in batches:
+        rows = zip(batch["key"].to_pylist(), batch["bands"].to_pylist(), strict=True)
+        for texts in portions(batch["text"], PORTION_BYTES):
+            words, spans = Words(texts), []
+            for own in np.split(words.hashes, words.bounds[1:-1]):
+                key, bands = next(rows)
+                for template, first, after in _reaches(bands, templates):
+                    for start, end, score in template.spans_in(own[first:after]):
+                        span = key, first + start, first + end, template.name, template.label, score
+                        spans.append(dict(zip(schema.names, span, strict=True)))
+            yield pa.RecordBatch.from_pylist(spans, schema)
+
+
+def _reaches(bands: list[dict], templates: list[Template]) -> list[tuple[Template, int, int]]:
+    """The words that a span through each band can cover. Where two bands could give the same span, they are joined."""
+    reaches = []
+    for number, lowest, highest in sorted((band["number"], band["lowest"], band["highest"]) for band in bands):
+        shift = templates[number].max_shift
+        first, after = max(lowest - shift, 0), highest + len(templates[number].words) + shift
+        if shift and reaches and reaches[-1][0] == number and first < reaches[-1][2]:
+            first = reaches.pop()[1]
+        reaches.append((number, first, after))
+    return [(templates[number], first, after) for number, first, after in reaches]
+
+
+def _best_span(words: np.ndarray, wanted: np.ndarray, similarity: float) -> tuple[int, int, float] | None:
+    """The start, end and similarity, twice the aligned words over all words, of the best span, if that is enough.
+
+    A ratio is maximised by Dinkelbach's method: find the best alignment when each word of the span costs the best
+    ratio so far, until that brings no better one.
+    """
+    if np.array_equal(words, wanted):
+        return 0, len(words), 1.0
+    if 2 * len(words) / (len(words) + len(wanted)) < similarity:
+        return None
+    # Gains are whole numbers: the ratio is kept as cost / scale, and starts just below the similarity asked for.
+    places, best, scale = np.arange(len(words) + 1), None, 2 * len(wanted)
+    cost = max(math.floor(similarity * scale) - 1, 0)
+    while cost < scale:
+        # Complex numbers are ordered by their real part first, so the imaginary part can carry the span's start.
+        paths = places * (cost + 1j)
+        for word in wanted:
+            if len(hits := np.flatnonzero(words == word)):
+                paths[hits + 1] = np.maximum(paths[hits + 1], paths[hits] + 2 * scale)
+                np.maximum.accumulate(paths, out=paths)
+        gains = paths.real - places * cost
+        # The middle one of equally good spans halves what is left to search among many copies in a row.
+        ends = np.flatnonzero(gains == gains.max())
+        end = int(ends[(len(ends) - 1) // 2])
+        start = int(paths[end].imag)
+        aligned, total = (int(paths[end].real) - start * cost) // scale, end - start + len(wanted)
+        if aligned * scale <= cost * total:
+            break
+        best, cost, scale = (start, end, aligned / total), aligned, total
+    return best if best and best[2] >= similarity else None
 
 
 def _places(number: int, template: Template) -> pa.Table:
     words = Words(pa.array([template.text]))
     places = words.windows(template.gram_size)
     columns = {"gram": words.run_hashes(template.gram_size)[places].view(np.int64), "place": places}
-    own = {"number": number, "template": template.name, "label": template.label}
-    own |= {"max_shift": template.max_shift, "min_votes": template.min_votes()}
+    own = {"number": number, "max_shift": template.max_shift, "min_votes": template.min_votes()}
     return pa.table(columns | {name: pa.repeat(value, len(places)) for name, value in own.items()})
 
 
 def _strips(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """Cut texts into short rows: the hashes of every size at each word, and the words, reaching into the next strip."""
+    """Cut texts into short rows that hold the hashes of every size at each word."""
     for batch in batches:
         done = 0
         for texts in portions(batch["text"], PORTION_BYTES):
@@ -167,15 +228,12 @@ def _strips(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.
             strips = -(-words.counts // _STRIP_WORDS)
             text_of, first = np.repeat(np.arange(len(texts)), strips), ranges(0 * strips, strips) * _STRIP_WORDS
             starts = words.bounds[text_of] + first
-            reach = np.minimum(words.counts[text_of] - first, _STRIP_WORDS + _CARRIED_WORDS)
-            spelled = as_lists(words.vocabulary.take(words.codes[ranges(starts, reach)]), bounds_of(reach))
             hashes = np.stack([words.run_hashes(size) for size in sizes], axis=1).view(np.int64)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(done + text_of),
                     "first": first,
                     "grams": as_lists(hashes.ravel(), np.append(starts, len(words)) * len(sizes)),
-                    "words": pc.binary_join(spelled, b" ").view(pa.string()),
                 }
             )
             done += len(texts)

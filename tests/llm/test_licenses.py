@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwright.llm.licenses import Template, scan_licenses, standard_templates
+from panelwright.llm.words import Words
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes, words_of
 from tests.support import by_key, rows_of
 
@@ -43,6 +46,44 @@ def test_edits_spread_over_diagonals_that_merge_into_one_span(spark):
     assert span == (1, 1 + len(edited), "mit-grant", pytest.approx(2 * (len(words) - 6) / (len(words) + len(edited))))
 
 
+def test_one_edit_may_be_as_long_as_the_similarity_allows(spark):
+    words = TEMPLATES["mit-grant"].words
+    # These altered notices are made up for the test.
+    longer = [[*words[:24], *["added"] * n, *words[24:]] for n in (9, 20, 32, 33)]
+    shorter = [[*words[:15], *words[15 + n :]] for n in (9, 19, 20)]
+    found = spans_in(spark, [" ".join(["before", *own, "after"]) for own in longer + shorter])
+    for own, spans in zip(longer + shorter, found, strict=True):
+        score = 2 * min(len(own), len(words)) / (len(own) + len(words))
+        assert spans == ([(1, 1 + len(own), "mit-grant", score)] if score >= 0.75 else [])
+
+
+def test_words_far_from_any_vote_are_aligned_and_a_band_may_hold_several_copies(spark):
+    words = TEMPLATES["mit-grant"].words
+    # These altered notices are made up for the test.
+    frayed = ["changed" if n < 24 and n % 4 == 3 else word for n, word in enumerate(words)]
+    alone, crowded = spans_in(spark, [" ".join(frayed), " ".join(words[:31] * 2 + words)])
+    assert alone == [(0, 49, "mit-grant", (49 - 6) / 49)]
+    assert [span[:2] for span in crowded] == [(0, 31), (31, 62), (62, 111)]
+
+
+def test_no_span_is_more_similar_than_the_best_one_found():
+    def similarity(span) -> float:
+        aligned = [0] * (len(wanted) + 1)
+        for word in span:
+            before = aligned.copy()
+            for n, own in enumerate(wanted):
+                aligned[n + 1] = max(aligned[n], before[n + 1], before[n] + (word == own))
+        return 2 * aligned[-1] / (len(span) + len(wanted))
+
+    template = Template("own", "x", "a b c a d b e", similarity=0.6)
+    wanted = Words(pa.array([template.text])).hashes.tolist()
+    for seed in range(200):
+        words = random.Random(seed).choices([*wanted, 0], k=14)
+        best = max(similarity(words[start:end]) for end in range(15) for start in range(end))
+        scores = [score for _, _, score in template.spans_in(np.array(words, np.uint64))]
+        assert max(scores, default=None) == (best if best >= 0.6 else None)
+
+
 def test_copies_in_a_row_stay_apart_and_scraps_are_rejected(spark):
     words = TEMPLATES["mit-grant"].words
     reordered = [word for i in range(len(words) // 5, -1, -1) for word in words[5 * i : 5 * i + 5]]
