@@ -1,11 +1,13 @@
 """Small-file work on whatever file system Spark writes to: local disk, HDFS or an object store."""
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._context = spark.sparkContext
         self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,7 +72,8 @@ class FileSystem:
     def concatenate(self, parts: Sequence[str], path: str) -> None:
         """Create a file, whole or not at all, from scratch files of one folder, of which the first is not empty.
 
-        A file system such as HDFS joins them by relinking their blocks. On any other, the bytes have to be copied.
+        A file system such as HDFS joins them by relinking their blocks. On a shared mount, Spark tasks each write one
+        part at its offset. Only where neither is possible, as on an object store, does this process copy the bytes.
         """
         first, *others = parts
         if self._fs.hasPathCapability(self._path(first), _CAN_CONCATENATE):
@@ -81,6 +85,11 @@ class FileSystem:
                 self._fs.concat(self._path(first), sources)
             self.publish(first, path)
             return
+        if self._fs.getUri().getScheme() == "file":
+            joined = f"{self.temporary_folder(parent_of(first))}/joined"
+            if self._join_in_tasks(parts, joined):
+                self.publish(joined, path)
+                return
         with self._create(path) as target:
             for part in parts:
                 with closing(self._fs.open(self._path(part))) as source:
@@ -110,6 +119,47 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def _join_in_tasks(self, parts: Sequence[str], joined: str) -> bool:
+        """Have tasks fill a new file on a mount with the parts, and say whether it then holds exactly their bytes.
+
+        Some mounts refuse writes at an offset, or keep only one writer's, so the file is read back once all are done.
+        """
+        target, *sources = (self._fs.makeQualified(self._path(path)).toUri().getPath() for path in (joined, *parts))
+        *offsets, total = accumulate(map(self.size, parts), initial=0)
+
+        # Local functions are sent to the workers whole, so that those need no copy of this library.
+        def chunks(source: str) -> Iterator[bytes]:
+            with open(source, "rb") as part:
+                while chunk := part.read(COPY_BUFFER_BYTES):
+                    yield chunk
+
+        def write(source: str, offset: int) -> bool:
+            try:
+                with open(target, "r+b") as file:
+                    file.seek(offset)
+                    file.writelines(chunks(source))
+            except OSError:
+                return False
+            return True
+
+        def is_written(source: str, offset: int) -> bool:
+            with open(target, "rb") as file:
+                file.seek(offset)
+                return all(file.read(len(chunk)) == chunk for chunk in chunks(source))
+
+        try:
+            with open(target, "xb") as empty:
+                empty.truncate(total)
+        except OSError:
+            return False
+        tasks = min(len(parts), self._context.defaultParallelism)
+        places = self._context.parallelize(list(zip(sources, offsets, strict=True)), tasks)
+        return (
+            all(places.map(lambda place: write(*place)).collect())
+            and all(places.map(lambda place: is_written(*place)).collect())
+            and os.path.getsize(target) == total
+        )
+
     @contextmanager
     def _create(self, path: str):
         with self.draft(path) as hidden, closing(self._fs.create(self._path(hidden), False)) as stream:

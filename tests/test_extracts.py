@@ -89,6 +89,22 @@ def test_a_file_system_that_can_concatenate_does_the_joining(spark, tmp_path):
     assert (tmp_path / "joined").read_text() == "header+rows"
 
 
+def test_on_a_mount_the_tasks_join_the_parts(spark, tmp_path, monkeypatch):
+    folder, contents = tmp_path / "with space", {"a": b"header", "b": b"", "c": bytes(range(251)) * 9000, "d": b"end"}
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    monkeypatch.setattr(FileSystem, "_create", lambda *_: pytest.fail("One process copied all the bytes"))
+    FileSystem(spark, str(folder)).concatenate([f"file:{folder / name}" for name in contents], str(folder / "joined"))
+    assert (folder / "joined").read_bytes() == b"".join(contents.values())
+
+
+def test_a_mount_that_cannot_write_at_offsets_still_gets_the_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "_join_in_tasks", lambda *_: False)
+    write_delimited(spark.range(0, 100, numPartitions=4), str(tmp_path / "numbers.csv"))
+    assert (tmp_path / "numbers.csv").read_text().split() == ["id", *map(str, range(100))]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_each_stratum_gives_fifty_responses_or_all_it_has(request, spark, warehouse, tables):
     data_dir = request.getfixturevalue(tables)
