@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from panelwright.config import load_config
 from panelwright.plans import stages
-from panelwright.plans.chain import run_chain
+from panelwright.plans.chain import Layers, run_chain
+from panelwright.session import cautious_broadcasts
 from panelwright.sources import layouts
 from panelwright.sources.exports import read_delimited
 from panelwright.sources.journal import Journal
@@ -143,6 +145,38 @@ def test_a_stopped_run_starts_afresh_if_an_input_was_rewritten_at_the_same_size(
     assert statuses(warehouse)[-4:] == ["run started", "stage finished", "stage finished", "run finished"]
 
 
+def test_no_stored_stage_is_broadcast_to_join_it_with_another(spark, capsys):
+    tables = [spark.range(9).withColumn(name, F.col("id") + 1) for name in ("given", "cleaned", "derived")]
+    Layers("id", tables, {"id": 2, "given": 0, "cleaned": 1, "derived": 2}).select().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_lookup_that_is_only_small_on_disk_is_not_broadcast(spark, warehouse, make_study, capsys):
+    warehouse.overwrite("notes", spark.range(200_000).selectExpr("id AS row_id", "repeat('x', 100) AS note"))
+
+    def add_notes(rows, warehouse):
+        joined = rows.join(warehouse.read("notes"), "row_id", "left")
+        joined.collect()
+        joined.explain()
+        return joined
+
+    tables = Tables(spark, make_study(survey_responses=[{}]))
+    assert rows_of(run_chain(chain("add_notes"), {"add_notes": add_notes}, tables, warehouse)) == [(1, "x" * 100)]
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("given", "lowered"), [(None, "327680"), ("64MB", "2097152"), ("-1", "-1")])
+def test_broadcast_limits_are_lowered_and_put_back(spark, given, lowered):
+    session = spark.newSession()
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    if given:
+        session.conf.set(estimated, given)
+    limit = session.conf.get(estimated)
+    with cautious_broadcasts(session):
+        assert (session.conf.get(estimated), session.conf.get(measured)) == (lowered, limit)
+    assert (session.conf.get(estimated, None), session.conf.get(measured, None)) == (given, None)
+
+
 def shuffle_widths(plan: str) -> list[int]:
     """The number of columns in each shuffle of a formatted plan. A struct counts for the columns that it packs."""
     packed = {name: fields.count("#") for fields, name in re.findall(r"struct\(([^()]*)\) AS (\w+#\d+)", plan)}
