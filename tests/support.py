@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,6 +97,36 @@ def assert_cases(spark: SparkSession, schema: str, expression: Column, cases: li
     assert [(*case[:-1], found[n]) for n, case in enumerate(cases)] == cases
 
 
+def shuffled_cells(frame: DataFrame) -> int:
+    """Run a plan, and count the rows times the columns of all its shuffles."""
+    frame.collect()
+    cells, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            cells += node.output().size() * node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return cells
+
+
+@contextmanager
+def cells_shuffled_by_writes() -> Iterator[list[int]]:
+    """A list that gets the ``shuffled_cells`` of each Parquet write within the block."""
+    cells, write = [], DataFrameWriter.parquet
+
+    def noting_shuffles(writer, path):
+        cells.append(shuffled_cells(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+        yield cells
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -93,3 +93,15 @@ def test_union_fills_missing_columns_and_refuses_conflicting_types(spark, left):
         unions.union_all([left, table_of(spark, "n string", [("9",)])])
     with pytest.raises(ValueError, match="no tables"):
         unions.union_all([])
+
+
+@pytest.mark.parametrize("words", [1, joins.KEY_FILTER_WORDS])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_going_around_a_join_loses_no_match_however_full_the_filter(spark, monkeypatch, words, nulls_match):
+    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", words)
+    rows = table_of(spark, "k int", [(k,) for k in (*range(-50, 50), 7, None)])
+    lookup = table_of(spark, "k bigint, v int", [(k, n) for n, k in enumerate((*range(-49, 99, 7), 7, None))])
+    assert_same_rows(
+        rows_of(joins.attach(rows, lookup, "k", nulls_match=nulls_match, few_match=True)),
+        rows_of(joins.attach(rows, lookup, "k", nulls_match=nulls_match)),
+    )
