@@ -1,5 +1,6 @@
 """Comparing two versions of a table, record by record. Keys must be unique; unpaired records are left out."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,14 @@ from panelwright.functions.columns import as_column, require_columns
 from panelwright.functions.identifiers import joined_id
 from panelwright.functions.rowwise import differs
 from panelwright.operators.dedupe import keep_first
+from panelwright.session import run_together
 
 # Says, from a cell's base and revised values, whether its change is of an expected kind.
 Prediction = Callable[[Column, Column], Column]
 
+# One task pairs about this many cells of the two versions together, however large they are.
+CELLS_PER_TASK = 10_000_000
+
 
 def compared_columns(base: DataFrame, revised: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in base.columns if name in revised.columns and name not in keys]
@@ -75,5 +80,11 @@ def score_predictions(
 
 
 def _pairs(base: DataFrame, revised: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    record = F.struct(*map(as_column, columns))
-    return base.select(*keys, record.alias("_base")).join(revised.select(*keys, record.alias("_revised")), list(keys))
+    spark, record = base.sparkSession, F.struct(*map(as_column, columns))
+    cells = sum(run_together(spark, base.count, revised.count)) * (len(keys) + len(columns))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(cells / CELLS_PER_TASK))
+    before, after = (
+        version.select(*keys, record.alias(name)).repartition(tasks, *keys)
+        for name, version in (("_base", base), ("_revised", revised))
+    )
+    return before.join(after.hint("merge"), list(keys))

@@ -127,6 +127,16 @@ def test_differences_are_counted_for_every_column(warehouse, versions):
     assert warehouse.tables() == ["report_difference_counts", "report_difference_examples"]
 
 
+def test_larger_versions_are_compared_in_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(comparison, "CELLS_PER_TASK", 400, raising=False)
+    for size in (1_000, 4_000):
+        base, revised = (spark.range(size).withColumn("v", F.col("id") + step) for step in (0, 1))
+        cells = comparison.differing_cells(base, revised, ["id"])
+        per_task = by_key(cells.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count").values()
+        assert sum(per_task) == size
+        assert max(per_task) < 150
+
+
 def test_predictions_are_scored_on_changes_between_known_values(warehouse, versions):
     predictions = {"text__y": lambda base, revised: revised == "y", "same__up": lambda base, revised: revised > base}
     scores = report_predictions(warehouse, *versions, ["id"], predictions)
