@@ -1,5 +1,6 @@
 import os
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -172,7 +173,10 @@ def test_broadcast_limits_are_lowered_and_put_back(spark, given, lowered):
     if given:
         session.conf.set(estimated, given)
     limit = session.conf.get(estimated)
-    with cautious_broadcasts(session):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(cautious_broadcasts(session))
+        second.enter_context(cautious_broadcasts(session))
+        first.close()
         assert (session.conf.get(estimated), session.conf.get(measured)) == (lowered, limit)
     assert (session.conf.get(estimated, None), session.conf.get(measured, None)) == (given, None)
 
