@@ -2,8 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -99,32 +99,50 @@ def assert_cases(spark: SparkSession, schema: str, expression: Column, cases: li
 
 def shuffled_cells(frame: DataFrame) -> int:
     """Run a plan, and count the rows times the columns of all its shuffles."""
+    shuffles = _executed_nodes(frame, "Exchange")
+    return sum(node.output().size() * node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a plan, and count the rows that it reads from Parquet files."""
+    return sum(node.metrics().apply("numOutputRows").value() for node in _executed_nodes(frame, "Scan parquet"))
+
+
+def cells_shuffled_by_writes() -> AbstractContextManager[list[int]]:
+    """A list that gets the ``shuffled_cells`` of each Parquet write within the block."""
+    return _measured_writes(shuffled_cells)
+
+
+def rows_scanned_by_writes() -> AbstractContextManager[list[int]]:
+    """A list that gets the ``scanned_rows`` of each Parquet write within the block."""
+    return _measured_writes(scanned_rows)
+
+
+def _executed_nodes(frame: DataFrame, kind: str) -> Iterator:
     frame.collect()
-    cells, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    pending = [frame._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
-        if node.nodeName() == "Exchange":
-            cells += node.output().size() * node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().strip() == kind:
+            yield node
         elif node.nodeName() == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending += [node.children().apply(i) for i in range(node.children().size())]
-    return cells
 
 
 @contextmanager
-def cells_shuffled_by_writes() -> Iterator[list[int]]:
-    """A list that gets the ``shuffled_cells`` of each Parquet write within the block."""
-    cells, write = [], DataFrameWriter.parquet
+def _measured_writes(measure: Callable[[DataFrame], int]) -> Iterator[list[int]]:
+    figures, write = [], DataFrameWriter.parquet
 
-    def noting_shuffles(writer, path):
-        cells.append(shuffled_cells(writer._df))
+    def measure_and_write(writer, path):
+        figures.append(measure(writer._df))
         write(writer, path)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", noting_shuffles)
-        yield cells
+        patch.setattr(DataFrameWriter, "parquet", measure_and_write)
+        yield figures
 
 
 def _plain(value):

@@ -105,3 +105,13 @@ def test_going_around_a_join_loses_no_match_however_full_the_filter(spark, monke
         rows_of(joins.attach(rows, lookup, "k", nulls_match=nulls_match, few_match=True)),
         rows_of(joins.attach(rows, lookup, "k", nulls_match=nulls_match)),
     )
+
+
+@pytest.mark.parametrize("words", [1, joins.KEY_FILTER_WORDS])
+def test_a_split_by_several_keys_keeps_each_row_once_and_misses_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", words)
+    rows = table_of(spark, "a int, b int", [(a, b) for a in (*range(9), None) for b in (*range(9), None)])
+    other = table_of(spark, "k bigint", [(k,) for k in range(7, 30)])
+    candidates, others = joins.split_by_keys(rows, other, {"k": "a"}, {"k": "b"})
+    assert rows_of(candidates.union(others)) == rows_of(rows)
+    assert rows_of(others) and not rows_of(others.where("a >= 7 OR b >= 7"))
