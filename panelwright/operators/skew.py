fuzzy_fill_onset_date: shuffle each report once

Symptom: Filling onset dates for a million responses (0.05 GB) shuffled 158 MB.
Evidence: One stage wrote 147 MB in 2,135,298 rows, because each of 355,883 reports was copied for its six ways of agreeing before the shuffle.
Fix: Shuffle the reports by participant first, and copy only those whose dates allow a match, inside the task. Participants too large for one task are still spread by their answers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 266 -> 241 s, shuffle 1.70 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 239 -> 102 MB; at 6 GB of input CPU 810 -> 441 s, shuffle 10.20 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.73 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 324 -> 336 s, shuffle 1.68 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.44 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 306 -> 109 MB.

@@ -41,6 +41,12 @@ class OversizedKeys(NamedTuple):
     slice_rows: int
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of the rows has before adaptive execution merges any."""
+    conf = rows.sparkSession.conf
+    return int(conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_oversized_keys(rows: DataFrame, keys: Sequence[ColumnOrName]) -> OversizedKeys | None:
     """The keys that would take up a good part of a shuffle partition by themselves; None if there are none."""
     conf, key_hash = rows.sparkSession.conf, F.xxhash64(*map(as_column, keys))
